@@ -187,7 +187,8 @@ def cover_circles(
         centres.select(id_col, lat, lon, ix_lo.alias("_ix_lo"), ix_hi.alias("_ix_hi"),
                        r["iy_lo"].alias("_iy_lo"), r["iy_hi"].alias("_iy_hi"))
         .withColumn("_iy", F.explode(F.sequence("_iy_lo", "_iy_hi")))
-        .withColumn("_ix", F.pmod(F.explode(F.sequence("_ix_lo", "_ix_hi")), F.lit(1 << nx)))
+        .withColumn("_ix", F.explode(F.sequence("_ix_lo", "_ix_hi")))
+        .withColumn("_ix", F.pmod(F.col("_ix"), F.lit(1 << nx)))
     )
     b = cell_bounds(F.col("_ix"), F.col("_iy"), precision)
     width = 360.0 / (1 << nx)
