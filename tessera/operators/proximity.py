@@ -131,6 +131,7 @@ def radius_join(
     centre_prefix: str = "poi_",
     distance_col: str = "distance_m",
     broadcast_centres: bool | None = None,
+    extra_keys: list[str] | None = None,
 ) -> DataFrame:
     """Every (centre, point) pair within ``radius_m`` metres, exactly once.
 
@@ -139,6 +140,8 @@ def radius_join(
     keep theirs.  ``distance_col`` holds the haversine distance.
 
     ``broadcast_centres``: None checks the cover size, True/False force it.
+    ``extra_keys`` are columns of both sides that must also be equal (they
+    join as part of the key, e.g. a name key).
     """
     p = precision or join_precision(radius_m)
     c_lat, c_lon = f"{centre_prefix}latitude", f"{centre_prefix}longitude"
@@ -154,7 +157,7 @@ def radius_join(
     )
     dist = haversine_m(F.col(point_lat), F.col(point_lon), F.col(c_lat), F.col(c_lon))
     return (
-        keyed.join(cover, "_cell")
+        keyed.join(cover, ["_cell", *(extra_keys or [])])
         .withColumn(distance_col, dist)
         .where(F.col(distance_col) <= F.lit(float(radius_m)))
         .drop("_cell")
