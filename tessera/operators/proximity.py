@@ -38,6 +38,8 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 def join_precision(radius_m: float, finest: int = 8) -> int:
     """Finest geohash precision whose cells are at least ``radius_m`` tall."""
+    if math.degrees(radius_m / EARTH_RADIUS_M) >= GLOBAL_DEGREES:
+        return 1
     for p in range(finest, 0, -1):
         _, ny = grid_bits(p)
         height_m = math.radians(180.0 / (1 << ny)) * EARTH_RADIUS_M
@@ -46,12 +48,21 @@ def join_precision(radius_m: float, finest: int = 8) -> int:
     return 1
 
 
+# Radii of at least this angle use a whole-sphere cover at precision 1.
+GLOBAL_DEGREES = 45.0
+
+
 def _check_radius(radius_m: float) -> float:
-    if radius_m < 0 or math.degrees(radius_m / EARTH_RADIUS_M) >= 45.0:
-        raise ValueError(f"radius must be in [0 m, 5,003 km), got {radius_m}")
+    if radius_m < 0:
+        raise ValueError(f"radius must not be negative, got {radius_m}")
     return math.degrees(radius_m / EARTH_RADIUS_M)
 
 
+def is_global(radius_m: float) -> bool:
+    """True when a circle of this radius is joined against every cell."""
+    return _check_radius(radius_m) >= GLOBAL_DEGREES
+
+
 def _cell_key(ix: Column, iy: Column, precision: int) -> Column:
     _, ny = grid_bits(precision)
     return ix * F.lit(1 << ny) + iy
@@ -61,6 +72,8 @@ def point_keys(lat: Column, lon: Column, radius_m: float, precision: int) -> Col
     """Array of join keys of a point: its cell, plus a cap key near a pole."""
     ddeg = _check_radius(radius_m)
     cell = _cell_key(cell_ix(lon, precision), cell_iy(lat, precision), precision)
+    if ddeg >= GLOBAL_DEGREES:
+        return F.array(cell)
     edge = 90.0 - 2 * ddeg - 2 * _PAD_DEG
     return (
         F.when(lat >= F.lit(edge), F.array(cell, F.lit(NORTH_CAP).cast("long")))
@@ -88,8 +101,14 @@ def _cover_ranges(lat: Column, lon: Column, radius_m: float, precision: int) ->
 
 
 def cover_keys(lat: Column, lon: Column, radius_m: float, precision: int) -> Column:
-    """Array of join keys of a centre: its bounding-box cells, or one cap key."""
-    nx, _ = grid_bits(precision)
+    """Array of join keys of a centre: its bounding-box cells, or one cap key.
+
+    A radius of 45 degrees or more reaches most of the sphere; such
+    centres take every cell of the (coarse) grid instead.
+    """
+    nx, ny = grid_bits(precision)
+    if _check_radius(radius_m) >= GLOBAL_DEGREES:
+        return F.sequence(F.lit(0).cast("long"), F.lit((1 << (nx + ny)) - 1).cast("long"))
     r = _cover_ranges(lat, lon, radius_m, precision)
     cells = F.flatten(
         F.transform(

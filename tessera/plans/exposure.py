@@ -242,3 +242,10 @@ def poi_validation(spark: SparkSession, data_dir: str, precision: int = 7) -> Da
         point_reject_reason().alias("reject_reason"),
         F.when(valid_point(), geohash("latitude", "longitude", precision)).alias("geo_hash"),
     )
+
+
+def poi_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each valid POI's five nearest other valid POIs, over the poles and antimeridian."""
+    from tessera.operators.knn import k_nearest
+
+    return k_nearest(valid_pois(spark, data_dir), k)
