@@ -163,6 +163,9 @@ def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, stagin
     the same rows and a failed merge leaves the store as it was.
     """
     load = S.with_tile_prefix(keyed_positions(new_rows, precision), prefix_len).withColumn("_stored", F.lit(0))
+    if not S.store_exists(spark, root):
+        S.write_hourly_store(latest_of(load, ["_stored"]), root, prefix_len)
+        return
     touched = load.select(*S.PARTITION_KEYS).distinct()
     current = S.read_hourly_store(spark, root).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
     both = current.withColumn("_stored", F.lit(1)).unionByName(load)
