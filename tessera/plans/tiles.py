@@ -138,3 +138,18 @@ def tile_stratified_sample(
     keyed = _tiled(spark, data_dir, precision).withColumn("_key", F.rand(seed))
     rn = F.row_number().over(Window.partitionBy("geo_hash").orderBy("_key"))
     return keyed.withColumn("_rn", rn).where(F.col("_rn") <= k).select("geo_hash", *cols)
+
+
+def approx_tile_devices(spark: SparkSession, data_dir: str, precision: int = 6, rsd: float = 0.01) -> DataFrame:
+    """Exact signals and HyperLogLog++ distinct devices per precision-6 tile and UTC day.
+
+    The sketch merges map-side, so a hot tile-day costs one small sketch
+    per task; the estimate is capped by the exact signal count.
+    """
+    return (
+        _tiled(spark, data_dir, precision)
+        .withColumn("date", utc_date("utc_timestamp"))
+        .groupBy("geo_hash", "date")
+        .agg(F.count(F.lit(1)).alias("signal_count"), F.approx_count_distinct("device_id", rsd).alias("_est"))
+        .select("geo_hash", "date", "signal_count", F.least("_est", "signal_count").alias("approx_devices"))
+    )

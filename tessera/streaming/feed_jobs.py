@@ -225,7 +225,7 @@ def stream_poi_exposure(spark: SparkSession, data_dir: str, out_dir: str | None
     pois = valid_pois(spark, data_dir)
     _run(start_poi_exposure(spark, data_dir, pois, out, glob=FEED_GLOB))
     scores = spark.read.parquet(f"{out}/scores")
-    return scores.select("poi_id", utc_date(F.col("_day") * F.lit(DAY_MS)).alias("date"), "signal_count", "device_count")
+    return scores.select("poi_id", utc_date(F.col("_day").cast("long") * F.lit(DAY_MS)).alias("date"), "signal_count", "device_count")
 
 
 # -- device sessions -----------------------------------------------------------------------
