@@ -6,8 +6,9 @@ nx = ceil(5p/2) bits and latitude ny = floor(5p/2).  The cell indices
 and each 5-bit group is one character of the base-32 alphabet.
 
 Everything is long arithmetic inside whole-stage codegen: no Python UDF.
-The interleave uses the classic "spread bits" masks; the base-32 digits
-come from ``conv`` followed by a fixed character translation.
+Each character packs one run of longitude-index bits and one run of
+latitude-index bits, so it is a single lookup in a 32-character table
+derived from the interleave rule; expression size stays linear and small.
 """
 
 from __future__ import annotations
@@ -17,20 +18,6 @@ from pyspark.sql import functions as F
 
 # Standard geohash base-32 alphabet (digits, then letters without a, i, l, o).
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
-# conv() writes base-32 digits as 0-9 then A-V; these map onto ALPHABET.
-_CONV_LETTERS = "ABCDEFGHIJKLMNOPQRSTUV"
-_HASH_LETTERS = ALPHABET[10:]
-
-# Masks for spreading a 32-bit value to the even bits of a 64-bit value.
-_SPREAD = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
-
 def grid_bits(precision: int) -> tuple[int, int]:
     """(nx, ny): longitude and latitude bit counts of a precision."""
     if not 1 <= precision <= 12:
@@ -62,38 +49,65 @@ def cell_iy(lat, precision: int) -> Column:
     return F.least(raw, F.lit((1 << ny) - 1)).cast("long")
 
 
-def _spread(x: Column) -> Column:
-    for shift, mask in _SPREAD:
-        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
-    return x
-
-
-def _compact(x: Column) -> Column:
-    """Inverse of ``_spread``: gather the even bits of x into its low half."""
-    x = x.bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in [
-        (1, 0x3333333333333333),
-        (2, 0x0F0F0F0F0F0F0F0F),
-        (4, 0x00FF00FF00FF00FF),
-        (8, 0x0000FFFF0000FFFF),
-        (16, 0x00000000FFFFFFFF),
-    ]:
-        x = x.bitwiseOR(F.shiftright(x, shift)).bitwiseAND(F.lit(mask))
-    return x
+def _char_layout(precision: int) -> list[tuple[int, int, int, int, bool]]:
+    """Per character: (ix shift, ix bits, iy shift, iy bits, starts with longitude).
 
-
-def _interleave(ix: Column, iy: Column, precision: int) -> Column:
+    Character k holds interleaved bits 5k..5k+4; even positions are
+    longitude bits, so each character takes one contiguous run of ix bits
+    and one of iy bits.
+    """
     nx, ny = grid_bits(precision)
-    if nx == ny:
-        return F.shiftleft(_spread(ix), 1).bitwiseOR(_spread(iy))
-    return _spread(ix).bitwiseOR(F.shiftleft(_spread(iy), 1))
+    out = []
+    for k in range(precision):
+        lon_first = (5 * k) % 2 == 0
+        mx, my = (3, 2) if lon_first else (2, 3)
+        ax = (5 * k + (0 if lon_first else 1)) // 2  # first ix bit, counted from the top
+        ay = (5 * k + (1 if lon_first else 0)) // 2
+        out.append((nx - ax - mx, mx, ny - ay - my, my, lon_first))
+    return out
+
+
+def _interleave5(x: int, y: int, mx: int, my: int, lon_first: bool) -> int:
+    bits, xi, yi = [], mx - 1, my - 1
+    for pos in range(5):
+        if (pos % 2 == 0) == lon_first:
+            bits.append((x >> xi) & 1)
+            xi -= 1
+        else:
+            bits.append((y >> yi) & 1)
+            yi -= 1
+    return int("".join(map(str, bits)), 2)
+
+
+def _encode_table(mx: int, my: int, lon_first: bool) -> str:
+    """Geohash character for every (ix chunk, iy chunk), indexed x * 2^my + y."""
+    return "".join(ALPHABET[_interleave5(x, y, mx, my, lon_first)] for x in range(1 << mx) for y in range(1 << my))
+
+
+def _decode_tables(mx: int, my: int, lon_first: bool) -> tuple[list[int], list[int]]:
+    """ix chunk and iy chunk of every character value 0..31."""
+    xs, ys = [0] * 32, [0] * 32
+    for x in range(1 << mx):
+        for y in range(1 << my):
+            v = _interleave5(x, y, mx, my, lon_first)
+            xs[v], ys[v] = x, y
+    return xs, ys
 
 
 def encode_cells(ix, iy, precision: int) -> Column:
-    """Geohash text of cell indices (null when either index is null)."""
-    z = _interleave(_col(ix), _col(iy), precision)
-    digits = F.conv(z.cast("string"), 10, 32)
-    return F.lpad(F.translate(digits, _CONV_LETTERS, _HASH_LETTERS), precision, "0")
+    """Geohash text of cell indices (null when either index is null).
+
+    Each character is one lookup in a 32-character table keyed by its
+    run of ix bits and its run of iy bits.
+    """
+    ix, iy = _col(ix), _col(iy)
+    chars = []
+    for sx, mx, sy, my, lon_first in _char_layout(precision):
+        cx = F.shiftright(ix, sx).bitwiseAND(F.lit((1 << mx) - 1))
+        cy = F.shiftright(iy, sy).bitwiseAND(F.lit((1 << my) - 1))
+        idx = cx * F.lit(1 << my) + cy + F.lit(1)
+        chars.append(F.substring(F.lit(_encode_table(mx, my, lon_first)), idx.cast("int"), F.lit(1)))
+    return F.concat(*chars)
 
 
 def geohash(lat, lon, precision: int = 7) -> Column:
@@ -111,13 +125,15 @@ def decode_cells(gh, precision: int) -> tuple[Column, Column]:
     Text that is not a geohash of that length decodes to nulls.
     """
     gh = _col(gh)
-    nx, ny = grid_bits(precision)
     ok = gh.rlike(f"^[0-9b-hjkmnp-z]{{{precision}}}$")
-    z = F.conv(F.translate(gh, _HASH_LETTERS, _CONV_LETTERS), 32, 10).cast("long")
-    if nx == ny:
-        ix, iy = _compact(F.shiftright(z, 1)), _compact(z)
-    else:
-        ix, iy = _compact(z), _compact(F.shiftright(z, 1))
+    ix, iy = F.lit(0).cast("long"), F.lit(0).cast("long")
+    for k, (sx, mx, sy, my, lon_first) in enumerate(_char_layout(precision)):
+        v1 = F.instr(F.lit(ALPHABET), F.substring(gh, k + 1, 1))
+        xs, ys = _decode_tables(mx, my, lon_first)
+        x_part = F.element_at(F.array(*[F.lit(x) for x in xs]), v1).cast("long")
+        y_part = F.element_at(F.array(*[F.lit(y) for y in ys]), v1).cast("long")
+        ix = ix.bitwiseOR(F.shiftleft(x_part, sx))
+        iy = iy.bitwiseOR(F.shiftleft(y_part, sy))
     return F.when(ok, ix), F.when(ok, iy)
 
 

@@ -39,20 +39,25 @@ def tile_neighbors(tiles: DataFrame, precision: int = 7, col: str = "geo_hash")
     """
     nx, ny = grid_bits(precision)
     ix, iy = decode_cells(F.col(col), precision)
-    offsets = F.array(
-        *[
-            F.struct(F.lit(i).alias("position"), F.lit(d).alias("direction"), F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-            for i, (d, dx, dy) in enumerate(DIRECTIONS)
-        ]
+    names = F.array(*[F.lit(d) for d, _, _ in DIRECTIONS])
+    dxs = F.array(*[F.lit(dx) for _, dx, _ in DIRECTIONS])
+    dys = F.array(*[F.lit(dy) for _, _, dy in DIRECTIONS])
+    decoded = tiles.select(col, ix.alias("_ix"), iy.alias("_iy"))
+    # The neighbour cells are built from the decoded indices inside the
+    # exploded array, so each tile is decoded once, before the explode.
+    cells = F.transform(
+        F.sequence(F.lit(0), F.lit(7)),
+        lambda i: F.struct(
+            F.pmod(F.col("_ix") + F.element_at(dxs, i + 1), F.lit(1 << nx)).alias("x"),
+            (F.col("_iy") + F.element_at(dys, i + 1)).alias("y"),
+        ),
     )
-    exploded = tiles.select(col, ix.alias("_ix"), iy.alias("_iy"), F.explode(offsets).alias("_o"))
-    nix = F.pmod(F.col("_ix") + F.col("_o.dx"), F.lit(1 << nx))
-    niy = F.col("_iy") + F.col("_o.dy")
-    return exploded.where(niy.between(0, (1 << ny) - 1)).select(
+    exploded = decoded.select(col, F.posexplode(cells).alias("position", "_c"))
+    return exploded.where(F.col("_c.y").between(0, (1 << ny) - 1)).select(
         col,
-        F.col("_o.position").alias("position"),
-        F.col("_o.direction").alias("direction"),
-        encode_cells(nix, niy, precision).alias("neighbor"),
+        F.col("position"),
+        F.element_at(names, F.col("position") + 1).alias("direction"),
+        encode_cells(F.col("_c.x"), F.col("_c.y"), precision).alias("neighbor"),
     )
 
 
