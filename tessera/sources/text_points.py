@@ -17,8 +17,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers come from the position within each file, so each file is
     read whole by one task (``wholetext``) and split on executors.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("source_file"), "value"
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.regexp_replace("value", "\n$", "").alias("value")
     )
     lines = files.select("source_file", F.posexplode(F.split("value", "\n")).alias("_pos", "line"))
     return lines.select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
