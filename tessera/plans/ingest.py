@@ -8,6 +8,8 @@ wrote, so a job restarted after a stop neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,13 +198,18 @@ def compact_store(spark: SparkSession, root: str, new_root: str, table: str | No
         S.publish(spark, table, new_root)
 
 
+def store_table_name(out: str) -> str:
+    """Catalog name of the store table published for a job folder."""
+    return "hourly_store_" + re.sub(r"\W", "_", out.rstrip("/").rsplit("/", 1)[-1])
+
+
 def hourly_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact a store copy of the hourly positions and read it back through the catalog."""
     out = _out(spark, out_dir, "hourly_store_compaction")
     existing = load_table(spark, data_dir, "hourly_positions")
     S.write_partitioned(S.with_tile_prefix(existing.drop("tile_prefix")).select(*S.HOURLY_COLUMNS), f"{out}/store",
                         ["geo_hash", "utc_timestamp", "device_id"], partitions=64)
-    table = f"hourly_store_{out.rsplit('/', 1)[-1]}"
+    table = store_table_name(out)
     S.publish(spark, table, f"{out}/store")
     compact_store(spark, f"{out}/store", f"{out}/compacted", table)
     return spark.table(table).select(*S.HOURLY_COLUMNS)
