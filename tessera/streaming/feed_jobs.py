@@ -193,7 +193,7 @@ def stream_tile_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str |
 # -- POI exposure per day ------------------------------------------------------------------
 
 
-def start_poi_exposure(spark: SparkSession, source_dir: str, pois: DataFrame, out: str, radius_m: float = 60.0,
+def start_poi_exposure(spark: SparkSession, source_dir: str, out: str, pois: DataFrame, radius_m: float = 60.0,
                        glob: str = "*.parquet", available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Daily POI scores ``{out}/scores`` kept current as events arrive.
@@ -223,7 +223,7 @@ def stream_poi_exposure(spark: SparkSession, data_dir: str, out_dir: str | None
     """Per POI and UTC day: distinct feed events and devices within 60 m, after the stream drains."""
     out = _out(spark, out_dir, "stream_poi_exposure")
     pois = valid_pois(spark, data_dir)
-    _run(start_poi_exposure(spark, data_dir, pois, out, glob=FEED_GLOB))
+    _run(start_poi_exposure(spark, data_dir, out, pois, glob=FEED_GLOB))
     scores = spark.read.parquet(f"{out}/scores")
     return scores.select("poi_id", utc_date(F.col("_day").cast("long") * F.lit(DAY_MS)).alias("date"), "signal_count", "device_count")
 
