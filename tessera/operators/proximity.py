@@ -5,15 +5,19 @@ every centre is expanded to the grid cells its circle can reach (its
 *cover*) and each point carries its own cell, so the join is an equi-join
 on a long cell key followed by an exact haversine filter.
 
-* The grid precision follows the radius: the finest precision whose cell
-  is at least ``r`` tall, so a cover is about 3 x 3 cells away from the
-  poles.
+* The grid precision follows the radius: the finest precision whose
+  cover stays within about 80 cells (30 cells of 19 x 38 m for 60 m), so
+  few candidate pairs fail the exact test.  Cells narrow towards the
+  poles, so latitude bands above 60, 80, 89 and 89.9 degrees join one
+  level coarser each; a point within ``r`` of a band edge also carries
+  its cell in the neighbouring band, so no pair is lost.
 * A circle that contains a pole touches every column of its polar rows.
   Such centres get a single *polar cap* key instead, which only points
   within ``2r`` of that pole also carry; nothing else does.
-* Each point has exactly one cell key (plus at most one cap key) and each
-  centre has distinct keys, so every (centre, point) pair is produced at
-  most once and no de-duplication is needed.
+* Keys carry their precision.  A point has at most one key per precision
+  (plus a cap key) and a centre's keys are distinct cells of one
+  precision, so every (centre, point) pair is produced at most once and
+  no de-duplication is needed.
 
 The cover side is broadcast only after its row count is checked against a
 limit (``tessera.join.broadcastMaxRows``); larger covers use a shuffled
@@ -36,20 +40,16 @@ _PAD_DEG = 1e-9
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def join_precision(radius_m: float, finest: int = 8) -> int:
-    """Finest geohash precision whose cells are at least ``radius_m`` tall."""
-    if math.degrees(radius_m / EARTH_RADIUS_M) >= GLOBAL_DEGREES:
-        return 1
-    for p in range(finest, 0, -1):
-        _, ny = grid_bits(p)
-        height_m = math.radians(180.0 / (1 << ny)) * EARTH_RADIUS_M
-        if height_m >= radius_m:
-            return p
-    return 1
-
-
 # Radii of at least this angle use a whole-sphere cover at precision 1.
 GLOBAL_DEGREES = 45.0
+# Largest bounding-box cover, in cells at the equator, when choosing a precision.
+MAX_COVER_CELLS = 80
+FINEST = 10
+# Latitude bands (upper bound of |latitude|, precision decrement): cells
+# narrow with cos(latitude), so higher bands join one level coarser.
+BANDS = [(60.0, 0), (80.0, 1), (89.0, 2), (89.9, 3), (90.0, 4)]
+# Banding is used for radii below this angle (about 5.5 km).
+BANDED_DEGREES = 0.05
 
 
 def _check_radius(radius_m: float) -> float:
@@ -63,23 +63,67 @@ def is_global(radius_m: float) -> bool:
     return _check_radius(radius_m) >= GLOBAL_DEGREES
 
 
+def _cells_at_equator(radius_m: float, p: int) -> float:
+    nx, ny = grid_bits(p)
+    h = math.radians(180.0 / (1 << ny)) * EARTH_RADIUS_M
+    w = math.radians(360.0 / (1 << nx)) * EARTH_RADIUS_M
+    return (2 * radius_m / h + 1) * (2 * radius_m / w + 1)
+
+
+def join_precision(radius_m: float, finest: int = FINEST) -> int:
+    """Finest precision whose bounding-box cover stays within ``MAX_COVER_CELLS``.
+
+    Finer cells mean fewer candidate pairs per true match (a 60 m circle
+    covers about 30 cells of 19 x 38 m instead of 9 of 153 x 153 m), at the
+    price of a larger cover table.
+    """
+    if _check_radius(radius_m) >= GLOBAL_DEGREES:
+        return 1
+    for p in range(finest, 0, -1):
+        if _cells_at_equator(radius_m, p) <= MAX_COVER_CELLS:
+            return p
+    return 1
+
+
+def _bands(radius_m: float, precision: int, banded: bool) -> list[tuple[float, float, int]]:
+    """(low, high, precision) per |latitude| band."""
+    if not banded or _check_radius(radius_m) >= BANDED_DEGREES:
+        return [(0.0, 90.0, precision)]
+    out, low = [], 0.0
+    for high, dec in BANDS:
+        out.append((low, high, max(1, precision - dec)))
+        low = high
+    return out
+
+
 def _cell_key(ix: Column, iy: Column, precision: int) -> Column:
+    """Long key of a cell, tagged with its precision so grids never collide."""
     _, ny = grid_bits(precision)
-    return ix * F.lit(1 << ny) + iy
+    return (ix * F.lit(1 << ny) + iy) * F.lit(16) + F.lit(precision)
+
 
+def point_keys(lat: Column, lon: Column, radius_m: float, precision: int, banded: bool = True) -> Column:
+    """Array of join keys of a point.
 
-def point_keys(lat: Column, lon: Column, radius_m: float, precision: int) -> Column:
-    """Array of join keys of a point: its cell, plus a cap key near a pole."""
+    Its cell in every latitude band its [|lat| - r, |lat| + r] range meets
+    (one band except within r of a band edge), plus a cap key within 2r of
+    a pole.
+    """
     ddeg = _check_radius(radius_m)
-    cell = _cell_key(cell_ix(lon, precision), cell_iy(lat, precision), precision)
     if ddeg >= GLOBAL_DEGREES:
-        return F.array(cell)
+        return F.array(_cell_key(cell_ix(lon, precision), cell_iy(lat, precision), precision))
+    a = F.abs(lat)
+    reach = ddeg + _PAD_DEG
+    keys = []
+    for low, high, p in _bands(radius_m, precision, banded):
+        key = _cell_key(cell_ix(lon, p), cell_iy(lat, p), p)
+        if low == 0.0 and high == 90.0:
+            keys.append(key)
+        else:
+            keys.append(F.when((a + F.lit(reach) >= F.lit(low)) & (a - F.lit(reach) < F.lit(high)), key))
     edge = 90.0 - 2 * ddeg - 2 * _PAD_DEG
-    return (
-        F.when(lat >= F.lit(edge), F.array(cell, F.lit(NORTH_CAP).cast("long")))
-        .when(lat <= F.lit(-edge), F.array(cell, F.lit(SOUTH_CAP).cast("long")))
-        .otherwise(F.array(cell))
-    )
+    keys.append(F.when(lat >= F.lit(edge), F.lit(NORTH_CAP).cast("long")).when(lat <= F.lit(-edge), F.lit(SOUTH_CAP).cast("long")))
+    return F.array_compact(F.array(*keys))
 
 
 def _cover_ranges(lat: Column, lon: Column, radius_m: float, precision: int) -> dict[str, Column]:
@@ -100,17 +144,10 @@ def _cover_ranges(lat: Column, lon: Column, radius_m: float, precision: int) ->
     return {"iy_lo": iy_lo, "iy_hi": iy_hi, "ix_lo": ix_lo, "ix_hi": ix_hi, "polar": polar}
 
 
-def cover_keys(lat: Column, lon: Column, radius_m: float, precision: int) -> Column:
-    """Array of join keys of a centre: its bounding-box cells, or one cap key.
-
-    A radius of 45 degrees or more reaches most of the sphere; such
-    centres take every cell of the (coarse) grid instead.
-    """
-    nx, ny = grid_bits(precision)
-    if _check_radius(radius_m) >= GLOBAL_DEGREES:
-        return F.sequence(F.lit(0).cast("long"), F.lit((1 << (nx + ny)) - 1).cast("long"))
+def _band_cover(lat: Column, lon: Column, radius_m: float, precision: int) -> Column:
+    nx, _ = grid_bits(precision)
     r = _cover_ranges(lat, lon, radius_m, precision)
-    cells = F.flatten(
+    return F.flatten(
         F.transform(
             F.sequence(r["ix_lo"], r["ix_hi"]),
             lambda ix: F.transform(
@@ -119,8 +156,28 @@ def cover_keys(lat: Column, lon: Column, radius_m: float, precision: int) -> Col
             ),
         )
     )
+
+
+def cover_keys(lat: Column, lon: Column, radius_m: float, precision: int, banded: bool = True) -> Column:
+    """Array of join keys of a centre: its bounding-box cells at the precision
+    of its latitude band, or one cap key when its circle holds a pole.
+
+    A radius of 45 degrees or more reaches most of the sphere; such
+    centres take every cell of the (coarse) grid instead.
+    """
+    nx, ny = grid_bits(precision)
+    if _check_radius(radius_m) >= GLOBAL_DEGREES:
+        return F.transform(
+            F.sequence(F.lit(0).cast("long"), F.lit((1 << (nx + ny)) - 1).cast("long")),
+            lambda c: c * F.lit(16) + F.lit(precision),
+        )
+    polar = _cover_ranges(lat, lon, radius_m, precision)["polar"]
     cap = F.when(lat > 0, F.lit(NORTH_CAP)).otherwise(F.lit(SOUTH_CAP)).cast("long")
-    return F.when(r["polar"], F.array(cap)).otherwise(cells)
+    choice = F.when(polar, F.array(cap))
+    a = F.abs(lat)
+    for low, high, p in _bands(radius_m, precision, banded):
+        choice = choice.when(a < F.lit(high) if high < 90.0 else F.lit(True), _band_cover(lat, lon, radius_m, p))
+    return choice
 
 
 def broadcast_max_rows(df: DataFrame) -> int:
@@ -131,11 +188,12 @@ def broadcast_max_rows(df: DataFrame) -> int:
 def size_checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    Counting runs the (small) side once; beyond the limit the frame is
-    returned unchanged and Spark plans a shuffled join.
+    Counting runs the (small) side once.  Beyond the limit the frame gets a
+    sort-merge hint: size estimates of exploded or derived relations can
+    be far too low, and Spark must not broadcast such a side on its own.
     """
     limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if df.count() <= limit else df.hint("merge")
 
 
 def radius_join(
@@ -162,17 +220,18 @@ def radius_join(
     ``extra_keys`` are columns of both sides that must also be equal (they
     join as part of the key, e.g. a name key).
     """
+    banded = precision is None
     p = precision or join_precision(radius_m)
     c_lat, c_lon = f"{centre_prefix}latitude", f"{centre_prefix}longitude"
     cover = centres.withColumnsRenamed({centre_lat: c_lat, centre_lon: c_lon}).withColumn(
-        "_cell", F.explode(cover_keys(F.col(c_lat), F.col(c_lon), radius_m, p))
+        "_cell", F.explode(cover_keys(F.col(c_lat), F.col(c_lon), radius_m, p, banded))
     )
     if broadcast_centres is None:
         cover = size_checked_broadcast(cover)
-    elif broadcast_centres:
-        cover = F.broadcast(cover)
+    else:
+        cover = F.broadcast(cover) if broadcast_centres else cover.hint("merge")
     keyed = points.withColumn(
-        "_cell", F.explode(point_keys(F.col(point_lat), F.col(point_lon), radius_m, p))
+        "_cell", F.explode(point_keys(F.col(point_lat), F.col(point_lon), radius_m, p, banded))
     )
     dist = haversine_m(F.col(point_lat), F.col(point_lon), F.col(c_lat), F.col(c_lon))
     return (

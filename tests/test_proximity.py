@@ -33,8 +33,10 @@ def scatter(rnd, centre, n, spread_m):
     return out
 
 
-# Awkward centres: both poles, the antimeridian from both sides, the Arctic.
-CENTRES = [(90.0, 0.0), (-89.9996, 50.0), (0.0, 180.0), (0.0, -180.0), (78.2, 15.6), (89.9856, 10.0), (0.0, 0.0)]
+# Awkward centres: both poles, the antimeridian from both sides, the Arctic,
+# and the latitudes where the join switches grid precision.
+CENTRES = [(90.0, 0.0), (-89.9996, 50.0), (0.0, 180.0), (0.0, -180.0), (78.2, 15.6), (89.9856, 10.0), (0.0, 0.0),
+           (60.0, 5.0), (-79.9998, 5.0), (89.0, 5.0), (89.9, -5.0), (-89.9003, 179.9999)]
 
 
 @pytest.fixture(scope="module")
