@@ -17,18 +17,19 @@ def _col(c) -> Column:
 def valid_point(lat="latitude", lon="longitude") -> Column:
     """Latitude in [-90, 90] and longitude in [-180, 180], both non-null, non-NaN.
 
-    Never null: a missing value is simply invalid.
+    Never null: the null tests come first and ``false AND null`` is false.
+    Kept as plain comparisons so the null and range tests reach the
+    Parquet reader as pushed filters (nested fields included).
     """
     lat, lon = _col(lat), _col(lon)
-    test = (
+    return (
         lat.isNotNull()
         & lon.isNotNull()
-        & ~F.isnan(lat)
-        & ~F.isnan(lon)
         & lat.between(-90.0, 90.0)
         & lon.between(-180.0, 180.0)
+        & ~F.isnan(lat)
+        & ~F.isnan(lon)
     )
-    return F.coalesce(test, F.lit(False))
 
 
 def valid_signal(

@@ -196,6 +196,26 @@ def size_checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFr
     return F.broadcast(df) if df.count() <= limit else df.hint("merge")
 
 
+def broadcast_precision(centres: DataFrame, radius_m: float, finest: int) -> int:
+    """Precision at which the centres' cover can be broadcast.
+
+    The finest precision whose estimated cover (centres x cells at the
+    equator) fits the broadcast limit; a broadcast join on a slightly
+    coarser grid beats a shuffle of the point side.  When no precision
+    down to a 3 x 3 cover fits, the finest is kept and the join shuffles.
+    """
+    if is_global(radius_m):
+        return finest
+    n = centres.count()
+    limit = broadcast_max_rows(centres)
+    for p in range(finest, 0, -1):
+        if n * _cells_at_equator(radius_m, p) <= limit:
+            return p
+        if _cells_at_equator(radius_m, p) <= 9:
+            break
+    return finest
+
+
 def radius_join(
     points: DataFrame,
     centres: DataFrame,
@@ -222,6 +242,8 @@ def radius_join(
     """
     banded = precision is None
     p = precision or join_precision(radius_m)
+    if precision is None and broadcast_centres is None:
+        p = broadcast_precision(centres, radius_m, p)
     c_lat, c_lon = f"{centre_prefix}latitude", f"{centre_prefix}longitude"
     cover = centres.withColumnsRenamed({centre_lat: c_lat, centre_lon: c_lon}).withColumn(
         "_cell", F.explode(cover_keys(F.col(c_lat), F.col(c_lon), radius_m, p, banded))
