@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.geohash import geohash
-from tessera.functions.timeparts import HOUR_MS, floor_div, label_plain, with_utc_parts
+from tessera.functions.timeparts import label_plain, with_utc_parts
 from tessera.functions.validity import signal_reject_reason
 from tessera.operators.exposure import poi_exposure
 from tessera.operators.latest import STORE_COLUMNS, STORE_KEY, keyed_positions, latest_of
 from tessera.operators.proximity import size_checked_broadcast
-from tessera.session import work_dir
+from tessera.session import checkpointed, work_dir
 from tessera.sinks import store as S
 from tessera.sources.signals import (
     flatten_signals,
@@ -244,26 +244,33 @@ def scan_tiles(spark: SparkSession, data_dir: str, precision: int = 7, out_dir:
     return _scan_tiles(spark, root, tiles).select(*STORE_COLUMNS)
 
 
-def index_signals(df: DataFrame, order: list[str], bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Gap-free ``signal_index`` from 0 in ``order`` (first column: epoch ms).
+def index_signals(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Gap-free ``signal_index`` from 0 in ``order``.
 
-    Rows are numbered within hour buckets of the first order column; a
-    running total over the (small) per-bucket counts gives each bucket's
-    offset, broadcast after a size check.  No window ever spans all rows.
+    Rows are range-partitioned on the full order (sampled bounds split even
+    a busy hour across tasks) and sorted within each partition; each row's
+    position inside its partition comes from the partition-local row id,
+    and each partition's offset from a running total over the per-partition
+    counts (one row per partition, broadcast).  No window spans many rows.
+    The tagged rows are checkpointed so the ids are fixed before use.
     """
-    first = order[0]
-    b = df.withColumn("_bucket", floor_div(first, bucket_ms))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_pid": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()})
+    )
+    tagged = checkpointed(tagged)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna({"_off": 0})
-    rn = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
-        b.withColumn("_rn", rn)
-        .join(size_checked_broadcast(offsets), "_bucket")
-        .withColumn("signal_index", (F.col("_off") + F.col("_rn") - 1).cast("long"))
-        .drop("_bucket", "_rn", "_off")
+        tagged.join(size_checked_broadcast(offsets), "_pid")
+        .withColumn("signal_index", (F.col("_off") + local).cast("long"))
+        .drop("_pid", "_rid", "_off")
     )
 
 
