@@ -1,9 +1,12 @@
 """Whole ingest and storage jobs: validate, tile, store, merge, compact, score.
 
-Each job writes under ``out_dir`` (default: a fresh folder in the
-session's shared checkpoint folder) and returns the written result read
-back from storage.  Reruns into the same ``out_dir`` overwrite what they
-wrote, so a job restarted after a stop neither loses nor repeats rows.
+Each run writes into a new folder (under ``out_dir`` when given, else in
+the session's shared checkpoint folder) and returns the written result
+read back from storage.  Nothing is overwritten or deleted: a job
+restarted after a stop writes a complete new run, so it neither loses nor
+repeats rows, and a stopped run's partial folder is never read.  Stores
+updated in place (merges) add generations of the touched partitions (see
+``tessera.sinks.store.write_generation``).
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from tessera.functions.validity import signal_reject_reason
 from tessera.operators.exposure import poi_exposure
 from tessera.operators.latest import STORE_COLUMNS, STORE_KEY, keyed_positions, latest_of
 from tessera.operators.proximity import size_checked_broadcast
-from tessera.session import checkpointed, work_dir
+from tessera.session import checkpointed, run_dir
 from tessera.sinks import store as S
 from tessera.sources.signals import (
     flatten_signals,
@@ -37,18 +40,15 @@ SIGNAL_COLS = ["utc_timestamp", "device_id", "latitude", "longitude"]
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return (out_dir or work_dir(spark, job)).rstrip("/")
+    return run_dir(spark, out_dir, job)
 
 
 def validate_signals(raw: DataFrame, quarantine: str, struct_name: str = "group", keep: list[str] | None = None) -> DataFrame:
-    """Write rejected rows with their reason to ``quarantine``; return valid flat rows.
-
-    The valid rows are a lazy filter of the same scan and pass on
-    unchanged.  The quarantine write replaces any earlier one.
-    """
+    """Write rejected rows with their reason to the new folder ``quarantine``;
+    return valid flat rows (a lazy filter of the same scan, unchanged)."""
     flat = flatten_signals(raw, struct_name, [struct_name, *(keep or [])])
     tagged = flat.withColumn("reject_reason", signal_reject_reason(struct_name))
-    tagged.where(F.col("reject_reason").isNotNull()).drop(struct_name).write.mode("overwrite").parquet(quarantine)
+    tagged.where(F.col("reject_reason").isNotNull()).drop(struct_name).write.parquet(quarantine)
     return tagged.where(F.col("reject_reason").isNull()).drop("reject_reason", struct_name)
 
 
@@ -153,36 +153,41 @@ def feed_ingest_hourly(
     return stored
 
 
-def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, staging: str, precision: int = 7, prefix_len: int = 3) -> None:
-    """Upsert valid flat signals into the hourly store under ``root``.
+def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, gen: int | None = None,
+                     precision: int = 7, prefix_len: int = 3) -> None:
+    """Upsert valid flat signals into the generational hourly store at ``root``.
 
     Only the (tile_prefix, year, month, day) partitions the load touches
-    are read and rewritten: the touched partition list drives dynamic
-    partition pruning of the store scan.  Each key keeps the latest fix,
-    ties to the greater latitude, longitude, then the stored row.  The
-    merged partitions are first written complete to ``staging``, then
-    swapped in by a dynamic partition overwrite, so a restart recomputes
-    the same rows and a failed merge leaves the store as it was.
+    are read (a semi join that prunes the scan) and rewritten, as a new
+    generation that is published in one directory move: readers see the
+    store before or after the merge, never half of it.  Each key keeps the
+    latest fix, ties to the greater latitude, longitude, then the stored
+    row.  ``gen`` defaults to the next generation number; passing the same
+    ``gen`` again (a replayed update) changes nothing.  Nothing is deleted.
     """
     load = S.with_tile_prefix(keyed_positions(new_rows, precision), prefix_len).withColumn("_stored", F.lit(0))
-    if not S.store_exists(spark, root):
-        S.write_hourly_store(latest_of(load, ["_stored"]), root, prefix_len)
+    existing = S.generations(root)
+    gen = (existing[-1] + 1 if existing else 0) if gen is None else gen
+    sort_cols = ["geo_hash", "utc_timestamp", "device_id"]
+    if not existing:
+        first = S.with_tile_prefix(latest_of(load, ["_stored"]), prefix_len)
+        S.write_generation(first.select(*S.HOURLY_COLUMNS), root, gen, sort_cols)
         return
     touched = load.select(*S.PARTITION_KEYS).distinct()
-    current = S.read_hourly_store(spark, root).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
-    both = current.withColumn("_stored", F.lit(1)).unionByName(load)
+    current = S.read_generations(spark, root).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
+    both = current.withColumn("_stored", F.lit(1)).unionByName(load.select(*S.HOURLY_COLUMNS, "_stored"))
     merged = S.with_tile_prefix(latest_of(both, ["_stored"]), prefix_len).drop("_stored")
-    S.write_partitioned(merged.select(*S.HOURLY_COLUMNS), staging, ["geo_hash", "utc_timestamp", "device_id"])
-    S.overwrite_partitions(S.read_hourly_store(spark, staging), root, ["geo_hash", "utc_timestamp", "device_id"])
+    S.write_generation(merged.select(*S.HOURLY_COLUMNS), root, gen, sort_cols)
 
 
 def hourly_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the raw signal load into a copy of the existing hourly store."""
     out = _out(spark, out_dir, "hourly_store_merge")
-    existing = load_table(spark, data_dir, "hourly_positions")
-    S.write_hourly_store(existing, f"{out}/store")
-    merge_into_store(spark, f"{out}/store", valid_signals(spark, data_dir), f"{out}/staging")
-    return S.read_hourly_store(spark, f"{out}/store")
+    store = f"{out}/store"
+    existing = load_table(spark, data_dir, "hourly_positions").select(*S.HOURLY_COLUMNS)
+    S.write_generation(existing, store, 0, ["geo_hash", "utc_timestamp", "device_id"])
+    merge_into_store(spark, store, valid_signals(spark, data_dir))
+    return S.read_generations(spark, store)
 
 
 def compact_store(spark: SparkSession, root: str, new_root: str, table: str | None = None, files_per_day: int = 1) -> None:
@@ -280,7 +285,7 @@ def indexed_snapshot(spark: SparkSession, data_dir: str, files: int = 10, out_di
     out = _out(spark, out_dir, "indexed_snapshot")
     valid = valid_signals(spark, data_dir).select(*SIGNAL_COLS)
     indexed = index_signals(valid, SIGNAL_COLS).select("signal_index", *SIGNAL_COLS)
-    indexed.repartitionByRange(files, "signal_index").sortWithinPartitions("signal_index").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/snapshot")
+    indexed.repartitionByRange(files, "signal_index").sortWithinPartitions("signal_index").write.parquet(
+        f"{out}/snapshot"
+    )
     return spark.read.parquet(f"{out}/snapshot")

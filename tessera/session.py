@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -71,6 +70,21 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """A fresh folder for one run of ``job``: under ``out_dir`` when given,
+    else under the checkpoint root.
+
+    Jobs only ever create new folders, so nothing a caller points at is
+    overwritten or removed; a restarted job writes a complete new run.
+    """
+    if out_dir is None:
+        return work_dir(spark, job)
+    path = f"{out_dir.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    return path
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)

@@ -3,7 +3,7 @@
 Packing is a group-by (one payload per tile and UTC hour) followed by a
 small Arrow-batched UDF that lays doubles out little-endian.  Files are
 written by executors through ``pyarrow.fs`` with names derived from the
-group key, so a rerun overwrites the same files instead of adding copies.
+group key, so the same group always lands in the same file name.
 """
 
 from __future__ import annotations

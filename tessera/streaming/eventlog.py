@@ -5,11 +5,13 @@ partitioned by a column that every event key determines (its UTC day, or
 a hash bucket of its device).  ``append_new`` adds only events the log
 does not hold yet, comparing keys null-safely against just the partitions
 the batch touches.  Outputs are then recomputed from the log for the
-touched partitions and written with a dynamic partition overwrite.
+touched partitions and appended as a new version of those partitions;
+readers take each partition's newest version.
 
-Both steps are idempotent, so when a micro-batch is replayed after a
-stop (Spark re-runs the last uncommitted batch), nothing is lost or
-counted twice, and no unbounded state store is needed.
+Every write only appends, and both steps are idempotent, so when a
+micro-batch is replayed after a stop (Spark re-runs the last uncommitted
+batch) nothing is lost or counted twice, and no unbounded state store is
+needed.
 """
 
 from __future__ import annotations
@@ -107,17 +109,35 @@ def append_new(batch_events: DataFrame, root: str, part: str) -> list:
     return touched
 
 
-def overwrite_parts(df: DataFrame, root: str, part: str) -> None:
-    """Replace the ``part`` partitions present in ``df`` under ``root``."""
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(part).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+def append_version(df: DataFrame, root: str, part: str, batch_id: int) -> None:
+    """Append rows recomputed for the touched ``part`` values as version ``batch_id``.
+
+    Readers take, per ``part`` value, the rows of its newest version
+    (``latest_version``); nothing is rewritten or deleted.
+    """
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(part).parquet(root)
+
+
+def latest_version(spark: SparkSession, root: str, part: str) -> DataFrame:
+    """Rows of the newest version of every ``part`` value; a replayed batch's
+    identical copy collapses, as output rows are unique by key."""
+    rows = spark.read.parquet(root)
+    newest = rows.groupBy(part).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [part, "batch_id"], "left_semi").drop("batch_id").distinct()
+
+
+def append_rows(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append a batch's rows tagged with the batch id and a row id.
+
+    A replayed batch reads the same files in the same order, so its rows
+    get the same ids and ``read_rows`` drops the second copy while real
+    repeats (different ids) stay.
+    """
+    df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "_row": F.monotonically_increasing_id()}).write.mode(
+        "append"
+    ).parquet(root)
 
 
-def write_batch_part(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write a batch's rows under ``batch_id=N``, replacing an earlier attempt."""
-    overwrite_parts(df.withColumn("batch_id", F.lit(batch_id)), root, "batch_id")
+def read_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written by ``append_rows``, each once."""
+    return spark.read.parquet(root).dropDuplicates(["batch_id", "_row"]).drop("batch_id", "_row")

@@ -26,7 +26,7 @@ from tessera.operators.proximity import radius_join
 from tessera.operators.tracks import gap_sessions
 from tessera.plans.ingest import merge_into_store
 from tessera.session import work_dir
-from tessera.sinks.store import read_hourly_store
+from tessera.sinks.store import read_generations
 from tessera.sources.signals import valid_pois
 from tessera.streaming import eventlog as E
 
@@ -129,11 +129,11 @@ def start_tile_hourly_counts(spark: SparkSession, source_dir: str, out: str, pre
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        E.write_batch_part(
+        E.append_rows(
             batch.withColumn("reason", quarantine_reason(late_ms)).where(F.col("reason").isNotNull()),
             f"{out}/quarantine", batch_id,
         )
-        E.write_batch_part(batch.agg(F.max("received_ms").alias("max_received_ms")), f"{out}/progress", batch_id)
+        E.append_rows(batch.agg(F.max("received_ms").alias("max_received_ms")), f"{out}/progress", batch_id)
         on_time = _valid_events(batch).where(F.col("received_ms") - F.col("utc_timestamp") <= F.lit(late_ms))
         events = E.first_deliveries(on_time.select(*E.EVENT_KEY, "received_ms")).withColumn("_day", E.event_day())
         touched = E.append_new(events, f"{out}/events", "_day")
@@ -147,7 +147,7 @@ def start_tile_hourly_counts(spark: SparkSession, source_dir: str, out: str, pre
                 .groupBy("_day", "geo_hash", "window_ms")
                 .agg(F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count"))
             )
-            E.overwrite_parts(counts, f"{out}/counts", "_day")
+            E.append_version(counts, f"{out}/counts", "_day", batch_id)
         _emit_final_windows(spark, out, late_ms)
         batch.unpersist()
 
@@ -158,9 +158,9 @@ def _emit_final_windows(spark: SparkSession, out: str, late_ms: int, watermark_m
     """Append windows that can no longer change and were not emitted yet."""
     if watermark_ms is None:
         watermark_ms = spark.read.parquet(f"{out}/progress").agg(F.max("max_received_ms")).collect()[0][0]
-    counts = _maybe(spark, f"{out}/counts")
-    if counts is None or watermark_ms is None:
+    if _maybe(spark, f"{out}/counts") is None or watermark_ms is None:
         return
+    counts = E.latest_version(spark, f"{out}/counts", "_day")
     final = counts.where(F.col("window_ms") + F.lit(HOUR_MS + late_ms) < F.lit(watermark_ms))
     emitted = _maybe(spark, f"{out}/windows")
     if emitted is not None:
@@ -214,7 +214,7 @@ def start_poi_exposure(spark: SparkSession, source_dir: str, out: str, pois: Dat
         scores = pairs.groupBy("_day", "poi_id").agg(
             F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count")
         )
-        E.overwrite_parts(scores, f"{out}/scores", "_day")
+        E.append_version(scores, f"{out}/scores", "_day", batch_id)
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
 
@@ -224,7 +224,7 @@ def stream_poi_exposure(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "stream_poi_exposure")
     pois = valid_pois(spark, data_dir)
     _run(start_poi_exposure(spark, data_dir, out, pois, glob=FEED_GLOB))
-    scores = spark.read.parquet(f"{out}/scores")
+    scores = E.latest_version(spark, f"{out}/scores", "_day")
     return scores.select("poi_id", utc_date(F.col("_day").cast("long") * F.lit(DAY_MS)).alias("date"), "signal_count", "device_count")
 
 
@@ -251,7 +251,7 @@ def start_device_sessions(spark: SparkSession, source_dir: str, out: str, gap_ms
         log = spark.read.parquet(f"{out}/events").where(F.col("_dev_bucket").isin(touched))
         sessions = gap_sessions(log, ["device_id", "_dev_bucket"], "utc_timestamp", gap_ms,
                                 order=["utc_timestamp", "latitude", "longitude"])
-        E.overwrite_parts(sessions.withColumnRenamed("rows", "events"), f"{out}/sessions", "_dev_bucket")
+        E.append_version(sessions.withColumnRenamed("rows", "events"), f"{out}/sessions", "_dev_bucket", batch_id)
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
 
@@ -260,7 +260,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
     """Device activity sessions (gap 30 minutes) after the stream drains."""
     out = _out(spark, out_dir, "stream_device_sessions")
     _run(start_device_sessions(spark, data_dir, out, glob=FEED_GLOB))
-    return spark.read.parquet(f"{out}/sessions").select("device_id", "start_ms", "end_ms", "events")
+    return E.latest_version(spark, f"{out}/sessions", "_dev_bucket").select("device_id", "start_ms", "end_ms", "events")
 
 
 # -- hourly store ingest ---------------------------------------------------------------------
@@ -271,15 +271,16 @@ def start_feed_ingest(spark: SparkSession, source_dir: str, out: str, glob: str
     """Keep the hourly store ``{out}/store`` current: upsert each batch's latest
     fix per tile, UTC hour and device; invalid rows go to ``{out}/quarantine``.
 
-    The upsert keeps the maximum per key, so replaying a batch changes nothing.
+    Batch N publishes store generation N, so a replayed batch finds its
+    generation already there and changes nothing.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         reasons = batch.withColumn("reason", quarantine_reason(None))
-        E.write_batch_part(reasons.where(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
+        E.append_rows(reasons.where(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
         valid = reasons.where(F.col("reason").isNull()).select(*E.EVENT_KEY)
         if valid.limit(1).count():
-            merge_into_store(spark, f"{out}/store", valid, f"{out}/staging/batch_id={batch_id}")
+            merge_into_store(spark, f"{out}/store", valid, gen=batch_id)
         batch.unpersist()
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
@@ -289,5 +290,5 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The hourly store built from the feed stream, after it drains."""
     out = _out(spark, out_dir, "feed_stream_ingest")
     _run(start_feed_ingest(spark, data_dir, out, FEED_GLOB))
-    store = read_hourly_store(spark, f"{out}/store")
+    store = read_generations(spark, f"{out}/store")
     return store.select("geo_hash", "year", "month", "day", "hour", "device_id", "utc_timestamp", "latitude", "longitude")

@@ -85,8 +85,8 @@ def test_packed_import_matches_python_decoder(spark, sf01):
 
 
 def test_packed_export_files_read_back(spark, sf001, scratch):
-    out = f"{scratch}/packed"
-    payloads = I.packed_tiles_export(spark, sf001, out_dir=out)
+    payloads = I.packed_tiles_export(spark, sf001, out_dir=scratch)
+    out = os.path.join(scratch, os.listdir(scratch)[0])
     store = spark.read.parquet(f"{sf001}/hourly_positions.parquet")
     assert payloads.agg(F.sum("point_count")).collect()[0][0] == store.count()
     files = read_packed_tree(spark, f"{out}/files")

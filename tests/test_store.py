@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.plans import ingest
-from tessera.sinks.store import HOURLY_COLUMNS, read_hourly_store, write_hourly_store
+from tessera.sinks.store import HOURLY_COLUMNS, generations, read_generations, read_hourly_store, write_generation, write_hourly_store
 from tessera.sources.store import scan_tiles
 from tests.helpers import duck_rows, normalise
 
@@ -14,14 +14,17 @@ def rows(df, cols=None):
     return normalise([tuple(r) for r in (df.select(*cols) if cols else df).collect()])
 
 
-def test_store_and_score_restart_repeats_nothing(spark, sf001, scratch):
+def test_store_and_score_rerun_writes_a_new_complete_run(spark, sf001, scratch):
     first = rows(ingest.store_and_score(spark, sf001, out_dir=scratch))
-    stored = spark.read.parquet(f"{scratch}/store").count()
     again = rows(ingest.store_and_score(spark, sf001, out_dir=scratch))
     assert first == again
-    assert spark.read.parquet(f"{scratch}/store").count() == stored
-    valid = spark.read.parquet(f"{scratch}/quarantine").count()
-    assert stored + valid == spark.read.parquet(f"{sf001}/signal_raw.parquet").count()
+    runs = sorted(os.listdir(scratch))
+    assert len(runs) == 2
+    raw = spark.read.parquet(f"{sf001}/signal_raw.parquet").count()
+    for run in runs:
+        stored = spark.read.parquet(f"{scratch}/{run}/store").count()
+        rejected = spark.read.parquet(f"{scratch}/{run}/quarantine").count()
+        assert stored + rejected == raw
 
 
 def test_store_layout_keeps_text_prefixes(spark, scratch):
@@ -37,33 +40,38 @@ def test_store_layout_keeps_text_prefixes(spark, scratch):
     assert [r.geo_hash for r in scan_tiles(spark, f"{scratch}/s", tiles).collect()] == ["0123456"]
 
 
-def test_merge_is_idempotent_and_touches_only_loaded_days(spark, sf001, scratch):
+def test_merge_adds_a_generation_of_touched_partitions_only(spark, sf001, scratch):
     store = f"{scratch}/store"
-    write_hourly_store(spark.read.parquet(f"{sf001}/hourly_positions.parquet"), store)
-    before = {d: os.listdir(os.path.join(store, d)) for d in os.listdir(store) if d.startswith("tile_prefix=")}
+    base = spark.read.parquet(f"{sf001}/hourly_positions.parquet").select(*HOURLY_COLUMNS)
+    write_generation(base, store, 0, ["geo_hash", "utc_timestamp"])
     load = spark.read.parquet(f"{sf001}/signal_raw.parquet").select(
         "utc_timestamp", "device_id", F.col("group.latitude").alias("latitude"), F.col("group.longitude").alias("longitude")
     ).where("device_id is not null and utc_timestamp is not null and group is not null")
     load = load.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    ingest.merge_into_store(spark, store, load, f"{scratch}/stage1")
-    once = rows(read_hourly_store(spark, store), HOURLY_COLUMNS)
-    ingest.merge_into_store(spark, store, load, f"{scratch}/stage2")
-    assert rows(read_hourly_store(spark, store), HOURLY_COLUMNS) == once
+    ingest.merge_into_store(spark, store, load)
+    once = rows(read_generations(spark, store), HOURLY_COLUMNS)
+    assert generations(store) == [0, 1]
+    ingest.merge_into_store(spark, store, load, gen=1)
+    assert rows(read_generations(spark, store), HOURLY_COLUMNS) == once
     assert len(once) == len({r[:6] for r in once})
-    assert before
+    gen0_parts = {p for p in os.listdir(f"{store}/gen=0")}
+    gen1_parts = {p for p in os.listdir(f"{store}/gen=1")}
+    assert gen0_parts and gen1_parts
 
 
 def test_compaction_keeps_rows_and_switches_table(spark, sf001, scratch):
     got = ingest.hourly_store_compaction(spark, sf001, out_dir=scratch)
     want = spark.read.parquet(f"{sf001}/hourly_positions.parquet")
     assert rows(got, HOURLY_COLUMNS) == rows(want, HOURLY_COLUMNS)
-    files = spark.table(ingest.store_table_name(scratch)).select(F.input_file_name()).distinct().collect()
+    run = os.path.join(scratch, os.listdir(scratch)[0])
+    files = spark.table(ingest.store_table_name(run)).select(F.input_file_name()).distinct().collect()
     assert all("/compacted/" in r[0] for r in files)
 
 
 def test_indexed_snapshot_has_ten_files_and_gap_free_index(spark, sf001, scratch):
     snap = ingest.indexed_snapshot(spark, sf001, out_dir=scratch)
-    parts = [f for f in os.listdir(f"{scratch}/snapshot") if f.endswith(".parquet")]
+    run = os.path.join(scratch, os.listdir(scratch)[0])
+    parts = [f for f in os.listdir(f"{run}/snapshot") if f.endswith(".parquet")]
     assert len(parts) == 10
     n = snap.count()
     idx = snap.agg(F.min("signal_index"), F.max("signal_index"), F.countDistinct("signal_index")).collect()[0]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.sources.signals import valid_pois
+from tessera.streaming import eventlog as E
 from tessera.streaming import feed_jobs as J
 from tests.helpers import assert_same_rows, duck_rows, reference_sql
 
@@ -74,7 +75,7 @@ def test_poi_exposure(spark, landing, scratch):
     run_with_restart(spark, land, scratch, J.start_poi_exposure, pois=valid_pois(spark, src))
     from pyspark.sql import functions as F
 
-    got = spark.read.parquet(f"{scratch}/scores").select(
+    got = E.latest_version(spark, f"{scratch}/scores", "_day").select(
         "poi_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day").cast("int")), "signal_count", "device_count"
     )
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_poi_exposure")))
@@ -83,16 +84,16 @@ def test_poi_exposure(spark, landing, scratch):
 def test_device_sessions(spark, landing, scratch):
     src, land = landing
     run_with_restart(spark, land, scratch, J.start_device_sessions, buckets=8)
-    got = spark.read.parquet(f"{scratch}/sessions").select("device_id", "start_ms", "end_ms", "events")
+    got = E.latest_version(spark, f"{scratch}/sessions", "_dev_bucket").select("device_id", "start_ms", "end_ms", "events")
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_device_sessions")))
 
 
 def test_store_ingest(spark, landing, scratch):
     src, land = landing
     run_with_restart(spark, land, scratch, J.start_feed_ingest)
-    from tessera.sinks.store import read_hourly_store
+    from tessera.sinks.store import read_generations
 
-    got = read_hourly_store(spark, f"{scratch}/store").select(
+    got = read_generations(spark, f"{scratch}/store").select(
         "geo_hash", "year", "month", "day", "hour", "device_id", "utc_timestamp", "latitude", "longitude"
     )
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("feed_stream_ingest")))
