@@ -75,3 +75,17 @@ def label_plain(year, month, day, hour) -> Column:
 def tile_hour_folder(geo_hash, year, month, day, hour) -> Column:
     """Folder ``{tile}/{yy}/{MM}.{dd}.{HH}`` of a tile and UTC hour."""
     return F.concat_ws("/", _col(geo_hash), label_padded(year, month, day, hour))
+
+
+def assign_day(df: DataFrame, ms: str = "utc_timestamp") -> DataFrame:
+    """Add ``date`` (yyyy-MM-dd text) and integer year, month and day (UTC)."""
+    parts = with_utc_parts(df, ms, date_col="_date").drop("hour")
+    return parts.withColumn("date", F.date_format("_date", "yyyy-MM-dd")).drop("_date")
+
+
+def assign_hour(df: DataFrame, ms: str = "utc_timestamp", layout: str = "padded") -> DataFrame:
+    """Add UTC year, month, day and hour and the folder label ``hour_label``:
+    ``yy/MM.dd.HH`` (layout 'padded') or ``yyyy/M.d.H`` (layout 'plain')."""
+    parts = with_utc_parts(df, ms)
+    label = label_padded if layout == "padded" else label_plain
+    return parts.withColumn("hour_label", label("year", "month", "day", "hour"))

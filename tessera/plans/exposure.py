@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.geodesy import angular_degrees, haversine_m, midpoint
+from tessera.functions.geodesy import midpoint
 from tessera.functions.timeparts import utc_date, utc_hour
 from tessera.functions.validity import ZERO_DEVICE_ID, valid_point
 from tessera.operators import exposure as ex
@@ -173,21 +173,11 @@ def within_radius(
     centre_lon: float = 179.996,
     radius_m: float = 2000.0,
 ) -> DataFrame:
-    """Valid signals within ``radius_m`` of one centre, with the distance.
+    """Valid signals within ``radius_m`` of one centre, with the distance."""
+    from tessera.operators.geometry import within_radius as near
 
-    A latitude band is tested first; it reaches the Parquet scan as a
-    pushed filter on the nested field, so row groups outside it are skipped.
-    """
-    band = angular_degrees(radius_m) + 1e-9
-    signals = valid_signals(spark, data_dir).where(
-        F.col("latitude").between(centre_lat - band, centre_lat + band)
-    )
-    dist = haversine_m(F.col("latitude"), F.col("longitude"), F.lit(centre_lat), F.lit(centre_lon))
-    return (
-        signals.withColumn("distance_m", dist)
-        .where(F.col("distance_m") <= F.lit(float(radius_m)))
-        .select("utc_timestamp", "device_id", "latitude", "longitude", "distance_m")
-    )
+    rows = near(valid_signals(spark, data_dir), centre_lat, centre_lon, radius_m)
+    return rows.select("utc_timestamp", "device_id", "latitude", "longitude", "distance_m")
 
 
 def poi_pairs_nearby(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:

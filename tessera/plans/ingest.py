@@ -25,6 +25,7 @@ from tessera.operators.latest import STORE_COLUMNS, STORE_KEY, keyed_positions,
 from tessera.operators.proximity import size_checked_broadcast
 from tessera.session import checkpointed, run_dir
 from tessera.sinks import store as S
+from tessera.sinks.snapshot import write_indexed_snapshot
 from tessera.sources.signals import (
     flatten_signals,
     load_table,
@@ -107,22 +108,6 @@ def daily_tile_locations(flat: DataFrame) -> DataFrame:
     )
 
 
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.StringType()),
-        T.StructField("geo_hash", T.StringType()),
-        T.StructField("utc_timestamp", T.LongType()),
-        T.StructField("device_id", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("tile_prefix", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-    ]
-)
-
-
 def daily_tile_regroup(
     spark: SparkSession, data_dir: str, precision: int = 6, prefix_len: int = 3, out_dir: str | None = None
 ) -> DataFrame:
@@ -130,11 +115,8 @@ def daily_tile_regroup(
     and return them grouped by UTC day and precision-6 tile."""
     out = _out(spark, out_dir, "daily_tile_regroup")
     valid = validate_signals(read_signals(spark, table_path(data_dir, "signal_raw"), "group"), f"{out}/quarantine")
-    flat = with_utc_parts(valid.withColumn("geo_hash", geohash("latitude", "longitude", precision)), date_col="_d")
-    flat = flat.withColumn("date", F.date_format("_d", "yyyy-MM-dd")).drop("_d", "hour")
-    flat = S.with_tile_prefix(flat, prefix_len)
-    S.write_partitioned(flat.select(*[f.name for f in DAILY_SCHEMA.fields]), f"{out}/daily", ["geo_hash", *SIGNAL_COLS])
-    stored = spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/daily")
+    S.write_daily_tiles(valid, f"{out}/daily", precision, prefix_len)
+    stored = S.read_daily_tiles(spark, f"{out}/daily")
     return daily_tile_locations(stored).select("date", "geo_hash", "year", "month", "day", "locations")
 
 
@@ -285,7 +267,5 @@ def indexed_snapshot(spark: SparkSession, data_dir: str, files: int = 10, out_di
     out = _out(spark, out_dir, "indexed_snapshot")
     valid = valid_signals(spark, data_dir).select(*SIGNAL_COLS)
     indexed = index_signals(valid, SIGNAL_COLS).select("signal_index", *SIGNAL_COLS)
-    indexed.repartitionByRange(files, "signal_index").sortWithinPartitions("signal_index").write.parquet(
-        f"{out}/snapshot"
-    )
+    write_indexed_snapshot(indexed, f"{out}/snapshot", files)
     return spark.read.parquet(f"{out}/snapshot")

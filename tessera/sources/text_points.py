@@ -49,3 +49,10 @@ def parse_point_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return t.withColumns(
         {"latitude": F.when(ok, lat), "longitude": F.when(ok, lon)}
     ).drop("_f1", "_f2", "_nf")
+
+
+def read_text_points(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``lat;lon`` text files as (source_file, line_no, latitude,
+    longitude, reject_reason): every line kept, bad ones with a reason."""
+    parsed = parse_point_lines(read_text_lines(spark, path))
+    return parsed.select("source_file", "line_no", "latitude", "longitude", "reject_reason")

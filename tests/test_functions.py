@@ -105,3 +105,29 @@ def test_haversine_never_nan_at_antipodes(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (45.0, 10.0, -45.0, -170.0)], "a double, b double, c double, d double")
     for r in df.select(haversine_m("a", "b", "c", "d")).collect():
         assert not math.isnan(r[0]) and r[0] == pytest.approx(math.pi * 6371000, rel=1e-9)
+
+
+def test_sql_functions(spark):
+    from tessera.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    r = spark.sql(
+        "SELECT geohash_p7(57.64911, 10.40744) a, geohash_p7(90.0, 180.0) b, geohash_p7(91.0, 0.0) c, "
+        "geohash_p5(42.6, -5.6) d, haversine_m(0.0, 0.0, 0.0, 1.0) e"
+    ).collect()[0]
+    assert (r.a, r.b, r.c, r.d) == ("u4pruyd", "zzzzzzz", None, "ezs42")
+    assert r.e == pytest.approx(111194.927, abs=1e-3)
+
+
+def test_table_wrappers(spark):
+    from tessera.functions.timeparts import assign_day, assign_hour
+    from tessera.operators.geometry import pair_distances, pair_midpoints, within_radius
+
+    df = spark.createDataFrame([(-1, 0.0, 179.0, 0.0, -177.0)], "utc_timestamp long, a double, b double, c double, d double")
+    r = pair_midpoints(pair_distances(df, ("a", "b"), ("c", "d")), ("a", "b"), ("c", "d")).collect()[0]
+    assert r.mid_longitude == pytest.approx(-179.0) and r.distance_m == pytest.approx(444779.3, rel=1e-5)
+    day = assign_day(df).collect()[0]
+    assert (day.date, day.year, day.month, day.day) == ("1969-12-31", 1969, 12, 31)
+    assert assign_hour(df, layout="plain").collect()[0].hour_label == "1969/12.31.23"
+    pts = spark.createDataFrame([(0.0, 0.0), (0.0005, 0.0), (0.001, 0.0)], "latitude double, longitude double")
+    assert within_radius(pts, 0.0, 0.0, 60.0).count() == 2

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import interchange as I
-from tessera.sinks.avro import read_avro_points, read_avro_tiles, write_avro_tiles
+from tessera.sinks.avro import read_avro_tiles, write_avro_tiles
+from tessera.sources.avro import read_avro_points
 from tessera.sinks.packed import pack_points, write_payload_files
 from tessera.sources.packed import audit_packed_files, decode_records, import_packed_points, read_packed_tree
-from tessera.sources.text_points import parse_point_lines, read_text_lines
+from tessera.sources.text_points import parse_point_lines, read_text_lines, read_text_points
 
 
 def test_text_lines_fixed_cases(spark):
@@ -126,3 +127,11 @@ def test_unify_sources_counts(spark, sf001):
     accepted = I.text_points_import(spark, sf001).where(F.col("reject_reason").isNull()).count()
     assert counts["point_lines"] == accepted
     assert u.where(~F.col("latitude").between(-90, 90) | ~F.col("longitude").between(-180, 180)).count() == 0
+
+
+def test_read_text_points_from_files(spark, scratch):
+    os.makedirs(f"{scratch}/drop")
+    with open(f"{scratch}/drop/points-b.txt", "w") as fh:
+        fh.write("1.5;2.5\nbad;1\n3;4;5\n")
+    pts = sorted((r.line_no, r.latitude, r.longitude, r.reject_reason) for r in read_text_points(spark, f"{scratch}/drop").collect())
+    assert pts == [(1, 1.5, 2.5, None), (2, None, None, "not_a_number"), (3, 3.0, 4.0, None)]
