@@ -21,7 +21,7 @@ from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import label_plain, with_utc_parts
 from tessera.functions.validity import signal_reject_reason
 from tessera.operators.exposure import poi_exposure
-from tessera.operators.latest import STORE_COLUMNS, STORE_KEY, keyed_positions, latest_of
+from tessera.operators.latest import STORE_COLUMNS, keyed_positions, latest_of
 from tessera.operators.proximity import size_checked_broadcast
 from tessera.session import checkpointed, run_dir
 from tessera.sinks import store as S
