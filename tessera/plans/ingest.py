@@ -71,18 +71,15 @@ def score_from_store(
 ) -> DataFrame:
     """Score POIs reading only the store partitions their circles can reach.
 
-    The exact cover tiles of the POIs give the tile prefixes to list (at
-    most 32,768 values, so collecting them is cheap); the radius join then
-    counts stored rows within the radius.
+    The tiles of prefix length that the POIs' circles touch are the prefixes
+    to list (at most 32,768 values, so collecting them is cheap); the
+    radius join then counts stored rows within the radius.
     """
-    from tessera.operators.proximity import cover_circles, join_precision
+    from tessera.operators.proximity import cover_circles
 
     stored = S.read_hourly_store(spark, root)
-    p = min(7, join_precision(radius_m))
-    if p >= prefix_len:
-        tiles = cover_circles(pois, radius_m, p)
-        prefixes = [r[0] for r in tiles.select(F.substring("geo_hash", 1, prefix_len)).distinct().collect()]
-        stored = stored.where(F.col("tile_prefix").isin(prefixes))
+    prefixes = [r[0] for r in cover_circles(pois, radius_m, prefix_len).select("geo_hash").distinct().collect()]
+    stored = stored.where(F.col("tile_prefix").isin(prefixes))
     return poi_exposure(stored, pois, radius_m, keep=["latitude", "longitude"])
 
 
