@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 from tessera.operators.proximity import size_checked_broadcast
 from tessera.sinks.store import read_hourly_store
 
-# Upper bound of distinct 3-character prefixes (32^3): collecting them to
-# build a partition filter is always small.
-MAX_PREFIXES = 32 ** 3
-
 
 def scan_tiles(spark: SparkSession, root: str, tiles: DataFrame, prefix_len: int = 3) -> DataFrame:
     """Rows of the hourly store under ``root`` whose geo_hash is in ``tiles``.
 
-    The distinct tile prefixes (at most 32,768) become an ``isin`` filter
-    on the ``tile_prefix`` partition column, so only those folders are
-    listed and read; a semi join on ``geo_hash`` keeps the exact tiles.
+    The distinct tile prefixes (at most 32^prefix_len, 32,768 for three
+    characters) become an ``isin`` filter on the ``tile_prefix`` partition
+    column, so only those folders are listed and read; a semi join on
+    ``geo_hash`` keeps the exact tiles.
     Tiles missing from the store simply give no rows.
     """
     wanted = tiles.select("geo_hash").where(F.col("geo_hash").isNotNull()).distinct()
-    prefixes = [r[0] for r in wanted.select(F.substring("geo_hash", 1, prefix_len)).distinct().limit(MAX_PREFIXES).collect()]
+    prefixes = [r[0] for r in wanted.select(F.substring("geo_hash", 1, prefix_len)).distinct().collect()]
     store = read_hourly_store(spark, root).where(F.col("tile_prefix").isin(prefixes))
     return store.join(size_checked_broadcast(wanted), "geo_hash", "left_semi")
 

@@ -135,3 +135,41 @@ def test_read_text_points_from_files(spark, scratch):
         fh.write("1.5;2.5\nbad;1\n3;4;5\n")
     pts = sorted((r.line_no, r.latitude, r.longitude, r.reject_reason) for r in read_text_points(spark, f"{scratch}/drop").collect())
     assert pts == [(1, 1.5, 2.5, None), (2, None, None, "not_a_number"), (3, 3.0, 4.0, None)]
+
+
+def _valid(lat, lon):
+    return -90 <= lat <= 90 and -180 <= lon <= 180
+
+
+def test_packed_audit_matches_python(spark, sf01):
+    files = spark.read.parquet(f"{sf01}/packed_files.parquet").select("path", "content")
+    got = {r.path: r for r in I.packed_store_audit(spark, sf01).collect()}
+    for r in files.collect():
+        content = bytes(r.content)
+        pts = _python_decode(content)
+        a = got[r.path]
+        assert a.records == len(pts) and a.tail_bytes == len(content) % 16
+        assert a.invalid_points == sum(1 for la, lo in pts if not _valid(la, lo))
+        assert a.path_tile == r.path.split("/")[1]
+        if not pts:
+            assert a.first_tile_matches is None
+        elif not _valid(*pts[0]):
+            assert a.first_tile_matches is False
+
+
+def test_packed_exposure_matches_brute_force(spark, sf01):
+    import numpy as np
+
+    files = spark.read.parquet(f"{sf01}/packed_files.parquet").select("content").collect()
+    pts = np.array([p for r in files for p in _python_decode(bytes(r.content)) if _valid(*p)])
+    pois = spark.read.parquet(f"{sf01}/pois.parquet").collect()
+    want = {}
+    for p in pois:
+        if p.latitude is None or p.longitude is None or not _valid(p.latitude, p.longitude):
+            continue
+        p1, p2 = np.radians(p.latitude), np.radians(pts[:, 0])
+        a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(pts[:, 1] - p.longitude) / 2) ** 2
+        d = 2 * 6371000.0 * np.arctan2(np.sqrt(np.minimum(a, 1)), np.sqrt(1 - np.minimum(a, 1)))
+        want[p.poi_id] = int((d <= 60.0).sum())
+    got = {r.poi_id: r.signal_count for r in I.packed_store_exposure(spark, sf01).collect()}
+    assert got == want
