@@ -226,3 +226,20 @@ def poi_dwell_stats(spark: SparkSession, data_dir: str, radius_m: float = 60.0,
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dwell_ms)").cast("long").alias("median_dwell_ms"),
         F.max("dwell_ms").alias("max_dwell_ms"),
     )
+
+
+def device_tile_dwell_totals(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS, precision: int = 7) -> DataFrame:
+    """Time each device spends per precision-7 tile, summed over its stays.
+
+    Stays are those of ``device_dwell_sessions``; per (device, tile):
+    stays, fixes, total dwell (last minus first fix of each stay) and the
+    first and last time seen there.  The input of home and work detection.
+    """
+    stays = device_dwell_sessions(spark, data_dir, gap_ms, precision)
+    return stays.groupBy("device_id", "geo_hash").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.sum("fixes").cast("long").alias("fixes"),
+        F.sum(F.col("end_ms") - F.col("start_ms")).cast("long").alias("dwell_ms"),
+        F.min("start_ms").alias("first_ms"),
+        F.max("end_ms").alias("last_ms"),
+    )
