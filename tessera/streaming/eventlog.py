@@ -118,12 +118,14 @@ def append_version(df: DataFrame, root: str, part: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(part).parquet(root)
 
 
-def latest_version(spark: SparkSession, root: str, part: str) -> DataFrame:
-    """Rows of the newest version of every ``part`` value; a replayed batch's
-    identical copy collapses, as output rows are unique by key."""
+def latest_version(spark: SparkSession, root: str, part: str | list[str]) -> DataFrame:
+    """Rows of the newest version of every ``part`` value (a column or list of
+    columns); a replayed batch's identical copy collapses, as output rows are
+    unique by key."""
+    keys = [part] if isinstance(part, str) else list(part)
     rows = spark.read.parquet(root)
-    newest = rows.groupBy(part).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [part, "batch_id"], "left_semi").drop("batch_id").distinct()
+    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id").distinct()
 
 
 def append_rows(df: DataFrame, root: str, batch_id: int) -> None:

@@ -236,22 +236,27 @@ def start_device_sessions(spark: SparkSession, source_dir: str, out: str, gap_ms
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Activity sessions per device in ``{out}/sessions``, late events included.
 
-    The event log is bucketed by device; a batch rebuilds the sessions of
-    the buckets it touches from their full history, so late events merge
-    or extend sessions already written.
+    The event log is bucketed by device.  A batch rebuilds the sessions of
+    just the devices it carries, from their whole logged history (the log
+    scan is pruned to their buckets), and appends them as those devices'
+    new version; late events thereby merge or extend sessions already
+    written.  Readers take each device's newest version.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _valid_events(batch).where(F.col("device_id") != F.lit(ZERO_DEVICE_ID))
         events = E.first_deliveries(valid.select(*E.EVENT_KEY, "received_ms")).withColumn(
             "_dev_bucket", E.device_bucket(buckets)
         )
+        events = events.persist()
+        devices = events.select("device_id").distinct()
         touched = E.append_new(events, f"{out}/events", "_dev_bucket")
-        if not touched:
-            return
-        log = spark.read.parquet(f"{out}/events").where(F.col("_dev_bucket").isin(touched))
-        sessions = gap_sessions(log, ["device_id", "_dev_bucket"], "utc_timestamp", gap_ms,
-                                order=["utc_timestamp", "latitude", "longitude"])
-        E.append_version(sessions.withColumnRenamed("rows", "events"), f"{out}/sessions", "_dev_bucket", batch_id)
+        if touched:
+            log = spark.read.parquet(f"{out}/events").where(F.col("_dev_bucket").isin(touched))
+            history = log.join(devices, "device_id", "left_semi")
+            sessions = gap_sessions(history, ["device_id", "_dev_bucket"], "utc_timestamp", gap_ms,
+                                    order=["utc_timestamp", "latitude", "longitude"])
+            E.append_version(sessions.withColumnRenamed("rows", "events"), f"{out}/sessions", "_dev_bucket", batch_id)
+        events.unpersist()
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
 
@@ -260,7 +265,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
     """Device activity sessions (gap 30 minutes) after the stream drains."""
     out = _out(spark, out_dir, "stream_device_sessions")
     _run(start_device_sessions(spark, data_dir, out, glob=FEED_GLOB))
-    return E.latest_version(spark, f"{out}/sessions", "_dev_bucket").select("device_id", "start_ms", "end_ms", "events")
+    return E.latest_version(spark, f"{out}/sessions", "device_id").select("device_id", "start_ms", "end_ms", "events")
 
 
 # -- hourly store ingest ---------------------------------------------------------------------

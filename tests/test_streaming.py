@@ -84,7 +84,7 @@ def test_poi_exposure(spark, landing, scratch):
 def test_device_sessions(spark, landing, scratch):
     src, land = landing
     run_with_restart(spark, land, scratch, J.start_device_sessions, buckets=8)
-    got = E.latest_version(spark, f"{scratch}/sessions", "_dev_bucket").select("device_id", "start_ms", "end_ms", "events")
+    got = E.latest_version(spark, f"{scratch}/sessions", "device_id").select("device_id", "start_ms", "end_ms", "events")
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_device_sessions")))
 
 
