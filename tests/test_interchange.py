@@ -15,6 +15,7 @@ from tessera.sources.text_points import parse_point_lines, read_text_lines, read
 
 
 def test_text_lines_fixed_cases(spark):
+    # Made-up upload lines for the test, one per kind of good and bad line.
     lines = [
         "1.5;2.5", " 3 ; 4 ", "5;6;7", "bad;1", "8", "", "﻿-1e1;+2.", "lat;lon", "1,5;2", "NaN;1",
         "91;0", "0;-180.5", "\t45\r;\t-7\r", ".5;-.25", "1;",
@@ -53,6 +54,7 @@ def test_packed_point_bytes(spark):
 
 
 def test_partial_and_empty_files(spark):
+    # Made-up packed files for the test: two records and a 3-byte tail, and an empty file.
     rec = struct.pack("<dd", 1.0, 2.0)
     files = spark.createDataFrame(
         [("store/s000000/26/03.01.00/a.bin", rec * 2 + b"\x01\x02\x03"), ("store/s000000/26/03.01.00/_y.bin", b"")],

@@ -21,6 +21,7 @@ def hav(a, b, c, d):
 
 
 def scatter(rnd, centre, n, spread_m):
+    """Made-up points for the test, spread around a centre."""
     lat0, lon0 = centre
     out = []
     for _ in range(n):

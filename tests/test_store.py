@@ -28,6 +28,7 @@ def test_store_and_score_rerun_writes_a_new_complete_run(spark, sf001, scratch):
 
 
 def test_store_layout_keeps_text_prefixes(spark, scratch):
+    # Made-up store rows for the test, with a tile name that looks like a number.
     df = spark.createDataFrame(
         [("0123456", 2026, 3, 1, 0, "d", 1, 1.0, 1.0, "012"), ("9870000", 2026, 3, 1, 0, "d", 2, 1.0, 1.0, "987")],
         "geo_hash string, year int, month int, day int, hour int, device_id string, utc_timestamp long, latitude double, longitude double, tile_prefix string",
