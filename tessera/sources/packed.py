@@ -18,9 +18,14 @@ from tessera.functions.geohash import geohash
 from tessera.functions.validity import valid_point
 
 RECORD_BYTES = 16
+# Files handed to Spark per Arrow batch when reading a packed tree.
+FILES_PER_BATCH = 256
 
-# store/{tile}/{yy}/{MM.dd.HH}/{name}.bin (any leading folders)
+# Path layouts of packed files (any leading folders):
+#   padded: {tile}/{yy}/{MM.dd.HH}/{name}.bin, two-digit year, zero-padded
+#   plain:  {tile}/{yyyy}/{M.d.H}/{device_id}.bin, full year, no padding
 PACKED_PATH = r"([^/]+)/([0-9]{2})/([0-9]{2})\.([0-9]{2})\.([0-9]{2})/([^/]+)\.bin$"
+PLAIN_PATH = r"([^/]+)/([0-9]{4})/([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})/([^/]+)\.bin$"
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -50,31 +55,37 @@ def decode_records(files: DataFrame, content: str = "content") -> DataFrame:
     ).drop("_d")
 
 
-def path_parts(path: str = "path") -> dict:
-    """Tile, two-digit year, month, day, hour and file name from a packed path."""
+def path_parts(path: str = "path", layout: str = "padded") -> dict:
+    """Tile, year, month, day, hour and file name from a packed path.
+
+    The padded layout gives a two-digit ``yy``; the plain layout a full
+    ``year``, and its file name is the device id.
+    """
     p = F.col(path)
+    rx = PACKED_PATH if layout == "padded" else PLAIN_PATH
     return {
-        "path_tile": F.regexp_extract(p, PACKED_PATH, 1),
-        "yy": F.regexp_extract(p, PACKED_PATH, 2).cast("int"),
-        "month": F.regexp_extract(p, PACKED_PATH, 3).cast("int"),
-        "day": F.regexp_extract(p, PACKED_PATH, 4).cast("int"),
-        "hour": F.regexp_extract(p, PACKED_PATH, 5).cast("int"),
-        "file_name": F.regexp_extract(p, PACKED_PATH, 6),
+        "path_tile": F.regexp_extract(p, rx, 1),
+        ("yy" if layout == "padded" else "year"): F.regexp_extract(p, rx, 2).cast("int"),
+        "month": F.regexp_extract(p, rx, 3).cast("int"),
+        "day": F.regexp_extract(p, rx, 4).cast("int"),
+        "hour": F.regexp_extract(p, rx, 5).cast("int"),
+        "file_name": F.regexp_extract(p, rx, 6),
     }
 
 
-def import_packed_points(files: DataFrame) -> DataFrame:
+def import_packed_points(files: DataFrame, layout: str = "padded") -> DataFrame:
     """Bulk import: one row per record with tile and UTC hour from the path.
 
     tile_matches is true when the point is valid and its precision-7 tile
     equals the path's tile, false when valid and different, null when the
-    point is invalid.
+    point is invalid.  ``layout`` is 'padded' or 'plain' (see ``path_parts``).
     """
-    recs = decode_records(files.select("path", "content")).withColumns(path_parts())
+    parts = path_parts(layout=layout)
+    recs = decode_records(files.select("path", "content")).withColumns(parts)
     gh = geohash("latitude", "longitude", 7)
     return recs.withColumn("tile_matches", F.when(valid_point(), gh == F.col("path_tile"))).select(
         "path", F.col("record_no").cast("int").alias("record_no"), "latitude", "longitude",
-        "path_tile", "yy", "month", "day", "hour", "file_name", "tile_matches",
+        "path_tile", *[k for k in parts if k not in ("path_tile", "file_name")], "file_name", "tile_matches",
     )
 
 
@@ -125,8 +136,8 @@ def read_packed_tree(spark: SparkSession, root: str, partitions: int | None = No
 
     def read_folders(batches):
         fs2, _ = pafs.FileSystem.from_uri(root)
+        rows = []
         for pdf in batches:
-            rows = []
             for folder in pdf["folder"]:
                 sel = pafs.FileSelector(folder, recursive=True)
                 for info in fs2.get_file_info(sel):
@@ -134,6 +145,10 @@ def read_packed_tree(spark: SparkSession, root: str, partitions: int | None = No
                         with fs2.open_input_stream(info.path) as fh:
                             data = fh.read()
                         rows.append((prefix + info.path, len(data), data))
+                        if len(rows) >= FILES_PER_BATCH:
+                            yield pd.DataFrame(rows, columns=["path", "length", "content"])
+                            rows = []
+        if rows:
             yield pd.DataFrame(rows, columns=["path", "length", "content"])
 
     return folders.mapInPandas(read_folders, "path string, length long, content binary")

@@ -175,3 +175,12 @@ def test_packed_exposure_matches_brute_force(spark, sf01):
         want[p.poi_id] = int((d <= 60.0).sum())
     got = {r.poi_id: r.signal_count for r in I.packed_store_exposure(spark, sf01).collect()}
     assert got == want
+
+
+def test_plain_layout_paths(spark):
+    # Made-up path in the plain layout for the test.
+    files = spark.createDataFrame(
+        [("tiles/s000000/2026/3.1.8/dev-1.bin", struct.pack("<dd", 0.0001, 0.0001))], "path string, content binary"
+    )
+    r = import_packed_points(files, layout="plain").collect()[0]
+    assert (r.path_tile, r.year, r.month, r.day, r.hour, r.file_name, r.tile_matches) == ("s000000", 2026, 3, 1, 8, "dev-1", True)
