@@ -239,3 +239,39 @@ def poi_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     from tessera.operators.knn import k_nearest
 
     return k_nearest(valid_pois(spark, data_dir), k)
+
+
+def poi_exposure_rolling(spark: SparkSession, data_dir: str, days: int = 7, radius_m: float = RADIUS_M) -> DataFrame:
+    """Per POI and UTC day with a match: signals that day and over the trailing
+    7 days (the day and the six before), to follow trends without rescoring.
+
+    Daily counts come from one radius join; the trailing sum is a range
+    window per POI over at most one row per day.
+    """
+    daily = (
+        _pairs(spark, data_dir, radius_m)
+        .withColumn("date", utc_date("utc_timestamp"))
+        .groupBy("poi_id", "date")
+        .agg(F.count(F.lit(1)).alias("signal_count"))
+        .withColumn("_d", F.datediff("date", F.lit("1970-01-01").cast("date")))
+    )
+    w = Window.partitionBy("poi_id").orderBy("_d").rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "poi_id", "date", "signal_count", F.sum("signal_count").over(w).cast("long").alias("rolling_count")
+    )
+
+
+def poi_catchment(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """Where each POI's visitors live: its distinct visiting devices counted by
+    their home tile (the precision-7 tile with most nights), with shares.
+
+    Visitors without a night fix have no home and are left out; the
+    opted-out all-zero id is left out as in both inputs.
+    """
+    from tessera.plans.devices import device_home_tile
+
+    visitors = _visits(spark, data_dir, radius_m, drop_zero_id=True).select("poi_id", "device_id").distinct()
+    homes = device_home_tile(spark, data_dir).select("device_id", F.col("geo_hash").alias("home_tile"))
+    counts = visitors.join(homes, "device_id").groupBy("poi_id", "home_tile").agg(F.count(F.lit(1)).alias("devices"))
+    total = F.sum("devices").over(Window.partitionBy("poi_id"))
+    return counts.select("poi_id", "home_tile", "devices", (F.col("devices") / total).alias("share"))
