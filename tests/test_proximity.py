@@ -120,3 +120,44 @@ def test_polar_cover_touches_every_column_of_the_polar_row(spark):
     cells = cover_circles(poi, 60.0, 7).where(F.col("geo_hash").startswith("zzz") | F.col("geo_hash").startswith("b"))
     assert cover_circles(poi, 60.0, 7).count() >= 2 ** 18
     assert cells.count() > 0
+
+
+def _cell_min_distance(lat, lon, south, north, west, east, n=400):
+    """Brute force: smallest distance from (lat, lon) to a cell, by sampling its edges."""
+    import numpy as np
+
+    if south <= lat <= north and west <= lon <= east:
+        return 0.0
+    t = np.linspace(0.0, 1.0, n)
+    la = np.concatenate([south + (north - south) * t, south + (north - south) * t, np.full(n, south), np.full(n, north)])
+    lo = np.concatenate([np.full(n, west), np.full(n, east), west + (east - west) * t, west + (east - west) * t])
+    p1, p2 = np.radians(lat), np.radians(la)
+    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lo - lon) / 2) ** 2
+    return float((2 * R * np.arctan2(np.sqrt(np.minimum(a, 1)), np.sqrt(1 - np.minimum(a, 1)))).min())
+
+
+def test_cover_is_exact_for_pois(spark, sf01):
+    pois = spark.read.parquet(f"{sf01}/pois.parquet").where(
+        "latitude between -85 and 85 and longitude between -180 and 180 and not isnan(latitude) and not isnan(longitude)"
+    ).select("poi_id", "latitude", "longitude")
+    cover = {(r.poi_id, r.geo_hash) for r in cover_circles(pois, 60.0, 7).collect()}
+    nx, ny = 18, 17
+    sx, sy = 360.0 / 2**nx, 180.0 / 2**ny
+    cells = []
+    for p in pois.collect():
+        ix = min(math.floor(p.longitude / sx) + 2 ** (nx - 1), 2**nx - 1)
+        iy = min(math.floor(p.latitude / sy) + 2 ** (ny - 1), 2**ny - 1)
+        for dx in range(-6, 7):
+            for dy in range(-2, 3):
+                cells.append((p.poi_id, p.latitude, p.longitude, (ix + dx) % 2**nx, iy + dy))
+    df = spark.createDataFrame(cells, "poi_id long, lat double, lon double, ix long, iy long")
+    from tessera.functions.geohash import cell_bounds, encode_cells
+
+    b = cell_bounds(F.col("ix"), F.col("iy"), 7)
+    rows = df.select("poi_id", "lat", "lon", encode_cells("ix", "iy", 7).alias("g"), *[v.alias(k) for k, v in b.items()]).collect()
+    for r in rows:
+        d = _cell_min_distance(r.lat, r.lon, r.south, r.north, r.west, r.east)
+        if d <= 59.5:
+            assert (r.poi_id, r.g) in cover, (r.poi_id, r.g, d)
+        elif d > 60.5:
+            assert (r.poi_id, r.g) not in cover, (r.poi_id, r.g, d)
