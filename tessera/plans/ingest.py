@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +21,11 @@ from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import label_plain, with_utc_parts
 from tessera.functions.validity import signal_reject_reason
 from tessera.operators.exposure import poi_exposure
+from tessera.operators.ordering import index_signals
+from tessera.operators.tiles import daily_tile_locations
 from tessera.operators.latest import STORE_COLUMNS, keyed_positions, latest_of
 from tessera.operators.proximity import size_checked_broadcast
-from tessera.session import checkpointed, run_dir
+from tessera.session import run_dir
 from tessera.sinks import store as S
 from tessera.sinks.snapshot import write_indexed_snapshot
 from tessera.sources.signals import (
@@ -92,19 +94,6 @@ def store_and_score(spark: SparkSession, data_dir: str, radius_m: float = 60.0,
     return scores.select("poi_id", "latitude", "longitude", "signal_count")
 
 
-def daily_tile_locations(flat: DataFrame) -> DataFrame:
-    """Nested view of daily tile rows: one row per (date, geo_hash) with
-    its locations sorted by (utc_timestamp, device_id, latitude, longitude).
-
-    The whole group becomes one array value, so this view suits reading a
-    day's tile; the flat daily table is the scalable form.
-    """
-    loc = F.struct("utc_timestamp", "device_id", "latitude", "longitude")
-    return flat.groupBy("date", "geo_hash", "year", "month", "day").agg(
-        F.sort_array(F.collect_list(loc)).alias("locations")
-    )
-
-
 def daily_tile_regroup(
     spark: SparkSession, data_dir: str, precision: int = 6, prefix_len: int = 3, out_dir: str | None = None
 ) -> DataFrame:
@@ -228,36 +217,6 @@ def scan_tiles(spark: SparkSession, data_dir: str, precision: int = 7, out_dir:
     return _scan_tiles(spark, root, tiles).select(*STORE_COLUMNS)
 
 
-def index_signals(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Gap-free ``signal_index`` from 0 in ``order``.
-
-    Rows are range-partitioned on the full order (sampled bounds split even
-    a busy hour across tasks) and sorted within each partition; each row's
-    position inside its partition comes from the partition-local row id,
-    and each partition's offset from a running total over the per-partition
-    counts (one row per partition, broadcast).  No window spans many rows.
-    The tagged rows are checkpointed so the ids are fixed before use.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_pid": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()})
-    )
-    tagged = checkpointed(tagged)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (
-        tagged.join(size_checked_broadcast(offsets), "_pid")
-        .withColumn("signal_index", (F.col("_off") + local).cast("long"))
-        .drop("_pid", "_rid", "_off")
-    )
-
-
 def indexed_snapshot(spark: SparkSession, data_dir: str, files: int = 10, out_dir: str | None = None) -> DataFrame:
     """Index every valid signal in (time, device, latitude, longitude) order and
     save the snapshot as 10 Parquet files of similar size."""
