@@ -101,3 +101,17 @@ def test_daily_regroup_matches_flat_rows(spark, sf001, scratch):
         vals = [v for _, v in sorted(items)]
         assert vals == sorted(vals)
     assert all(len(r.geo_hash) == 6 for r in nested.select("geo_hash").collect())
+
+
+def test_unpublished_generation_is_invisible(spark, sf001, scratch):
+    store = f"{scratch}/store"
+    base = spark.read.parquet(f"{sf001}/hourly_positions.parquet").select(*HOURLY_COLUMNS)
+    write_generation(base, store, 0, ["geo_hash", "utc_timestamp"])
+    before = rows(read_generations(spark, store), HOURLY_COLUMNS)
+    # A merge that stopped after staging its rows but before publishing them.
+    from tessera.sinks.store import write_partitioned
+
+    changed = base.withColumn("latitude", F.col("latitude") + 1)
+    write_partitioned(changed, f"{store}/_staging/gen=1-stopped", ["geo_hash"])
+    assert rows(read_generations(spark, store), HOURLY_COLUMNS) == before
+    assert generations(store) == [0]
