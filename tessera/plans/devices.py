@@ -17,6 +17,7 @@ from tessera.functions.timeparts import utc_date, utc_hour
 from tessera.functions.validity import ZERO_DEVICE_ID
 from tessera.operators import tracks
 from tessera.operators.proximity import radius_join
+from tessera.session import checkpointed
 from tessera.sources.signals import load_table, valid_feed_signals, valid_pois, valid_signals
 
 FIX_COLS = ["device_id", "utc_timestamp", "latitude", "longitude"]
@@ -29,11 +30,14 @@ def distinct_fixes(signals: DataFrame, drop_zero_id: bool = True) -> DataFrame:
 
     Shuffled by (device, day) and keeping the day number as ``_day``, so a
     later per-device scan bucketed by ``_day`` needs no second exchange.
+    The result is checkpointed (its partitioning is kept): per-device scans
+    read it in two branches, which would otherwise each scan and shuffle
+    the signals.
     """
     if drop_zero_id:
         signals = signals.where(F.col("device_id") != F.lit(ZERO_DEVICE_ID))
     fixes = signals.select(*FIX_COLS).withColumn("_day", tracks.day_bucket())
-    return fixes.repartition("device_id", "_day").dropDuplicates([*FIX_COLS, "_day"])
+    return checkpointed(fixes.repartition("device_id", "_day").dropDuplicates([*FIX_COLS, "_day"]))
 
 
 def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +161,14 @@ def latest_device_positions(spark: SparkSession, data_dir: str, precision: int =
 def heavy_devices(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
     """Device ids that send at least 1% of all valid raw signals.
 
-    Counts are exact (aggregated map-side before the shuffle); the total
-    is a scalar subquery, not a join.
+    Counts are exact (aggregated map-side before the shuffle) and
+    checkpointed; the total is a scalar subquery over them, not a join or
+    a second scan of the signals.
     """
-    s = valid_signals(spark, data_dir)
-    total = s.select(F.count(F.lit(1))).scalar()
-    counts = s.groupBy("device_id").agg(F.count(F.lit(1)).alias("approx_signals"))
+    counts = checkpointed(
+        valid_signals(spark, data_dir).groupBy("device_id").agg(F.count(F.lit(1)).alias("approx_signals"))
+    )
+    total = counts.select(F.sum("approx_signals")).scalar()
     return counts.where(F.col("approx_signals") >= F.lit(threshold) * total).select(
         "device_id", "approx_signals", (F.col("approx_signals") / total).alias("share")
     )
@@ -208,7 +214,7 @@ def signal_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def poi_visits(spark: SparkSession, data_dir: str, radius_m: float = 60.0, gap_ms: int = GAP_MS) -> DataFrame:
     """Visits: runs of a device's fixes within 60 m of a POI, split by gaps over 30 minutes."""
     fixes = distinct_fixes(valid_signals(spark, data_dir))
-    near = radius_join(fixes, valid_pois(spark, data_dir), radius_m).select(*FIX_COLS, "poi_id")
+    near = checkpointed(radius_join(fixes, valid_pois(spark, data_dir), radius_m).select(*FIX_COLS, "poi_id"))
     visits = tracks.gap_sessions(near, ["device_id", "poi_id"], "utc_timestamp", gap_ms, order=ORDER)
     return visits.select(
         "device_id", "poi_id", "start_ms", "end_ms", F.col("rows").alias("fixes"),

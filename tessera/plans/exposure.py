@@ -17,6 +17,7 @@ from tessera.functions.timeparts import utc_date, utc_hour
 from tessera.functions.validity import ZERO_DEVICE_ID, valid_point
 from tessera.operators import exposure as ex
 from tessera.operators.proximity import radius_join as _radius_join
+from tessera.session import checkpointed
 from tessera.sources.signals import load_table, valid_pois, valid_signals
 
 RADIUS_M = 60.0
@@ -62,7 +63,7 @@ def poi_exposure_daily(spark: SparkSession, data_dir: str, radius_m: float = RAD
 
 def poi_exposure_hourly_profile(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """24 hourly counts and shares for every POI with a match."""
-    counts = (
+    counts = checkpointed(
         _pairs(spark, data_dir, radius_m)
         .withColumn("hour_of_day", utc_hour("utc_timestamp"))
         .groupBy("poi_id", "hour_of_day")
@@ -121,12 +122,13 @@ def store_exposure(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_
 
 
 def _visits(spark: SparkSession, data_dir: str, radius_m: float, drop_zero_id: bool) -> DataFrame:
-    """Distinct (poi_id, device_id, date) with a signal within the radius."""
+    """Distinct (poi_id, device_id, date) with a signal within the radius,
+    checkpointed because callers read it in two branches."""
     signals = valid_signals(spark, data_dir)
     if drop_zero_id:
         signals = signals.where(F.col("device_id") != F.lit(ZERO_DEVICE_ID))
     pairs = _radius_join(signals, valid_pois(spark, data_dir), radius_m)
-    return pairs.select("poi_id", "device_id", utc_date("utc_timestamp").alias("date")).distinct()
+    return checkpointed(pairs.select("poi_id", "device_id", utc_date("utc_timestamp").alias("date")).distinct())
 
 
 def poi_new_returning(spark: SparkSession, data_dir: str, radius_m: float = RADIUS_M) -> DataFrame:

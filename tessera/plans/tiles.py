@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import label_padded, label_plain, utc_date, with_utc_parts
 from tessera.operators import proximity, tiles as T
+from tessera.session import checkpointed
 from tessera.sources.signals import (
     flatten_signals,
     load_table,
@@ -91,7 +92,9 @@ def hot_tiles_top(spark: SparkSession, data_dir: str, k: int = 100, precision: i
 
 
 def _occupied(spark: SparkSession, data_dir: str, precision: int) -> DataFrame:
-    return _tiled(spark, data_dir, precision).groupBy("geo_hash").agg(F.count(F.lit(1)).alias("own_count"))
+    """Signals per occupied tile, checkpointed: it is read three times."""
+    counts = _tiled(spark, data_dir, precision).groupBy("geo_hash").agg(F.count(F.lit(1)).alias("own_count"))
+    return checkpointed(counts)
 
 
 def tile_neighbourhood_density(spark: SparkSession, data_dir: str, precision: int = 7) -> DataFrame:
