@@ -27,8 +27,8 @@ def k_nearest(
     points: DataFrame,
     k: int = 5,
     id_col: str = "poi_id",
-    start_radius_m: float = 250.0,
-    growth: float = 4.0,
+    start_radius_m: float = 500.0,
+    growth: float = 8.0,
 ) -> DataFrame:
     """(id, neighbour_rank, neighbour_id, distance_m) for ranks 1..k.
 
