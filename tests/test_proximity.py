@@ -161,3 +161,23 @@ def test_cover_is_exact_for_pois(spark, sf01):
             assert (r.poi_id, r.g) in cover, (r.poi_id, r.g, d)
         elif d > 60.5:
             assert (r.poi_id, r.g) not in cover, (r.poi_id, r.g, d)
+
+
+def test_broadcast_only_under_the_size_limit(spark, points_and_pois):
+    pts, pois, sig, poi = points_and_pois
+
+    def plan(df):
+        df.write.format("noop").mode("overwrite").save()
+        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    assert "BroadcastHashJoin" in plan(radius_join(sig, poi, 60.0))
+    spark.conf.set("tessera.join.broadcastMaxRows", "5")
+    try:
+        small_limit = radius_join(sig, poi, 60.0)
+        text = plan(small_limit)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        got = {r.poi_id: r["count"] for r in small_limit.groupBy("poi_id").count().collect()}
+        want = {k: v for k, v in brute(pts, pois, 60.0).items() if v}
+        assert got == want
+    finally:
+        spark.conf.unset("tessera.join.broadcastMaxRows")
