@@ -184,3 +184,13 @@ def test_plain_layout_paths(spark):
     )
     r = import_packed_points(files, layout="plain").collect()[0]
     assert (r.path_tile, r.year, r.month, r.day, r.hour, r.file_name, r.tile_matches) == ("s000000", 2026, 3, 1, 8, "dev-1", True)
+
+
+def test_readers_check_the_struct_name(spark, sf001):
+    from tessera.sources.signals import read_device_feed, read_signals
+
+    with pytest.raises(ValueError):
+        read_signals(spark, f"{sf001}/device_feed.parquet", "group")
+    with pytest.raises(ValueError):
+        read_device_feed(spark, f"{sf001}/signal_raw.parquet")
+    assert read_signals(spark, f"{sf001}/device_feed.parquet", "geo_location").count() > 0
