@@ -31,37 +31,52 @@ def _orient(edges: DataFrame) -> DataFrame:
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``summary``, an aggregate grouped by ``key``.
+
+    The join compares structs, so Spark shuffles both sides for it instead of
+    reusing the aggregate's partitions.  Only such a join is split where one
+    key has very many rows.
+    """
+    other = summary.select(F.struct(key).alias("_key"), *(c for c in summary.columns if c != key))
+    return rows.join(other, F.struct(F.col(key)) == F.col("_key"), how).drop("_key")
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``dst`` of each ``src``."""
+    return join_summary(edges, edges.groupBy("src").agg(F.min("dst").alias("m")), "src")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    linked = both.join(mins, "src").where(F.col("dst") > F.col("src"))
-    return _orient(linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    linked = _with_smallest(both).where(F.col("dst") > F.col("src"))
+    return _orient(linked.select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # edges are (big, small): each node's smaller neighbours are its dst values
-    mins = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    j = edges.join(mins, "src")
-    to_min = j.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    self_to_min = j.select("src", F.col("m").alias("dst"))
-    return _orient(to_min.unionByName(self_to_min))
+    links = F.array(F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")), F.struct("src", F.col("m").alias("dst")))
+    return _orient(_with_smallest(edges).select(F.inline(links)))
+
+
+def _contents(edges: DataFrame) -> tuple:
+    """Two numbers that tell one set of edges from another."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component): every vertex of ``edges`` (columns src, dst) with
-    the smallest vertex of its component."""
+    the smallest vertex of its component.  Runs until nothing changes."""
     current = checkpointed(_orient(edges))
-    for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    contents = _contents(current)
+    while contents[0]:
+        current = checkpointed(_small_star(_large_star(current)))
+        before, contents = contents, _contents(current)
+        if contents == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("dst").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     members = current.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
-    return members.unionByName(roots.join(members.select("vertex"), "vertex", "left_anti"))
+    return members.unionByName(roots)
 
 
 def star_edges(memberships: DataFrame, group: list[str], member: str) -> DataFrame:
