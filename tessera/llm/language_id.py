@@ -15,11 +15,12 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_texts, read_documents
+from tessera.llm.batches import map_texts, read_documents, text_slices
 from tessera.llm.samples import crc_remainder, labelled_sample
 
 ORDER = 4
@@ -193,6 +194,21 @@ def fit_language_models(docs: DataFrame) -> LanguageModels | None:
     return fit_models(labelled_sample(docs, "lang", "doc_id", TEXTS_PER_LANGUAGE, MAX_SAMPLE_CHARS))
 
 
+def verdicts(models: LanguageModels | None, texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Language, score, cross-entropy and rejection of each text."""
+    pred = np.full(len(texts), UNKNOWN, dtype=object)
+    if models is None:
+        return pred, np.zeros(len(texts)), np.full(len(texts), np.nan), np.ones(len(texts), dtype=bool)
+    entropies, lengths = models.entropies(texts)
+    best = entropies.argmin(axis=1)
+    lowest = entropies[np.arange(len(texts)), best]
+    with_letters = lengths > 1
+    pred[with_letters] = np.array(models.languages, dtype=object)[best[with_letters]]
+    score = 1 / np.exp((lowest[:, None] - entropies) * lengths[:, None]).sum(axis=1)
+    rejected = ~with_letters | (models.deviations(lowest, lengths, best) > models.limit[best])
+    return pred, np.where(with_letters, score, 0.0), np.where(with_letters, lowest, np.nan), rejected
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """(doc_id, lang_pred, score, entropy, rejected) of every row's whole text.
 
@@ -203,18 +219,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(part):
-        models, texts = shared.value, [t or "" for t in part.column("text").to_pylist()]
-        pred = np.full(len(texts), UNKNOWN, dtype=object)
-        score, entropy, rejected = np.zeros(len(texts)), np.full(len(texts), np.nan), np.ones(len(texts), dtype=bool)
-        if models is not None:
-            entropies, lengths = models.entropies(texts)
-            best = entropies.argmin(axis=1)
-            lowest = entropies[np.arange(len(texts)), best]
-            with_letters = lengths > 1
-            pred[with_letters] = np.array(models.languages, dtype=object)[best[with_letters]]
-            score = np.where(with_letters, 1 / np.exp((lowest[:, None] - entropies) * lengths[:, None]).sum(axis=1), 0.0)
-            entropy = np.where(with_letters, lowest, np.nan)
-            rejected = ~with_letters | (models.deviations(lowest, lengths, best) > models.limit[best])
+        pred, score, entropy, rejected = verdicts(shared.value, [t or "" for t in part.column("text").to_pylist()])
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(pred, pa.string()), pa.array(score), pa.array(entropy, from_pandas=True), pa.array(rejected)],
             ["doc_id", "lang_pred", "score", "entropy", "rejected"],
@@ -223,6 +228,23 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     return map_texts(docs, run, IDENTIFIED)
 
 
+def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language, all columns kept.
+
+    Texts that are null, have no letter or are rejected go; without models all do.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts):
+        column, out = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"]), []
+        for part in text_slices(column):
+            out.append(~verdicts(shared.value, [t or "" for t in part.column("text").to_pylist()])[3])
+        return pd.Series(np.concatenate(out) if out else [], dtype=bool)
+
+    return docs.where(accepted("text"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     docs = read_documents(spark, data_dir)

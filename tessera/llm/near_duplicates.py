@@ -254,6 +254,16 @@ def near_duplicate_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component, the one with the smallest doc_id.
+
+    Exact repeats of a row that stays are dropped; a row that repeats its
+    doc_id with another text stays with it.
+    """
+    kept = near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicate_components(read_documents(spark, data_dir))

@@ -105,6 +105,14 @@ def apply_rules(docs: DataFrame, rules: dict[str, str] | None = None, order: lis
     return measured(docs).withColumn("base_failed", base_failed).withColumn("kept", verdict.otherwise(True)).drop("text")
 
 
+def keep_passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with all their columns."""
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc_id"), "text")
+    # Spark never moves a filter below a partition number, so the measures are not worked out anew in it.
+    judged = apply_rules(whole).select("doc_id", "kept", F.spark_partition_id().alias("_partition"))
+    return judged.where("kept and _partition >= 0").select("doc_id.*")
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules' measures and verdict for every document."""
     return apply_rules(read_documents(spark, data_dir))
