@@ -26,8 +26,8 @@ from tessera.llm.batches import map_texts, read_documents
 
 #: How the rank files' vocabularies split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries kept by the caches of chunks and of token pairs; beyond it they start afresh.
-CACHE_ENTRIES = 400_000
+#: Entries kept by the caches of chunks and of token pairs; beyond them they start afresh.
+CACHED_CHUNKS, CACHED_PAIRS = 1_000_000, 400_000
 #: Longer chunks are encoded each time.
 CACHED_CHARS = 40
 
@@ -73,7 +73,7 @@ class PrefixEncoder:
         pair = (left, right)
         known = self._pairs.get(pair)
         if known is None:
-            if len(self._pairs) >= CACHE_ENTRIES:
+            if len(self._pairs) >= CACHED_PAIRS:
                 self._pairs.clear()
             known = self._pairs[pair] = self._stay_apart(left, right)
         return known
@@ -146,7 +146,7 @@ class PrefixEncoder:
         try:
             packed = b"".join([cache[c] for c in chunks])
         except KeyError:
-            if len(cache) >= CACHE_ENTRIES:
+            if len(cache) >= CACHED_CHUNKS:
                 cache.clear()
             new = {c: self._encode_chunk(c) for c in chunks if c not in cache}
             packed = b"".join([new[c] if c in new else cache[c] for c in chunks])

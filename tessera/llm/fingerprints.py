@@ -43,10 +43,11 @@ def paragraph_sums(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return digests, np.zeros((len(texts), LIKENESS_LANES), dtype=np.uint16)
     line = np.cumsum(words.data == 10)[words.starts] + owner  # texts and their lines get numbers of their own
-    windows = words.hashes.copy()
+    windows = words.hashes
     for back in (1, 2):
-        same = line[back:] == line[:-back]
-        windows[back:] = mix(windows[back:] + np.where(same, words.hashes[:-back], 0) * np.uint64(2 * back + 1))
+        before = np.zeros(n, dtype=np.uint64)
+        before[back:] = np.where(line[back:] == line[:-back], words.hashes[:-back], 0)
+        windows = mix(windows + before * np.uint64(2 * back + 1))
     lane = owner * LIKENESS_LANES + (windows % np.uint64(LIKENESS_LANES)).astype(np.int64)
     sign = np.where(windows >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(lane, weights=sign, minlength=len(texts) * LIKENESS_LANES)
