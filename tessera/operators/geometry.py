@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,20 @@ def within_radius(
 ) -> DataFrame:
     """Rows within ``radius_m`` of one centre, with the distance.
 
-    A latitude band is tested first; it is a plain range, so Parquet scans
-    receive it as a pushed filter (nested fields included).
+    A latitude and a longitude range are tested first; Parquet scans receive
+    them as pushed filters (nested fields included).  A circle over the
+    antimeridian has two longitude ranges, one that holds a pole has none.
     """
     band = angular_degrees(radius_m) + 1e-9
     near = df.where(F.col(lat_col).between(lat - band, lat + band))
+    if abs(lat) + band < 90:
+        side = math.degrees(math.asin(min(1.0, math.sin(math.radians(band)) / math.cos(math.radians(lat))))) + 1e-9
+        west, east = lon - side, lon + side
+        in_range = F.col(lon_col).between(west, east)
+        if west < -180:
+            in_range |= F.col(lon_col) >= west + 360
+        if east > 180:
+            in_range |= F.col(lon_col) <= east - 360
+        near = near.where(in_range)
     dist = haversine_m(F.col(lat_col), F.col(lon_col), F.lit(float(lat)), F.lit(float(lon)))
     return near.withColumn(out, dist).where(F.col(out) <= F.lit(float(radius_m)))

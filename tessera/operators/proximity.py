@@ -86,12 +86,20 @@ def join_precision(radius_m: float, finest: int = FINEST) -> int:
 
 
 def _bands(radius_m: float, precision: int, banded: bool) -> list[tuple[float, float, int]]:
-    """(low, high, precision) per |latitude| band."""
+    """(low, high, precision) per |latitude| band.
+
+    Neighbouring bands of one precision are merged, else a point near their
+    edge would have the same key twice and its pairs would count twice.
+    """
     if not banded or _check_radius(radius_m) >= BANDED_DEGREES:
         return [(0.0, 90.0, precision)]
     out, low = [], 0.0
     for high, dec in BANDS:
-        out.append((low, high, max(1, precision - dec)))
+        p = max(1, precision - dec)
+        if out and out[-1][2] == p:
+            out[-1] = (out[-1][0], high, p)
+        else:
+            out.append((low, high, p))
         low = high
     return out
 

@@ -6,8 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.geodesy import haversine_m
 from tessera.functions.geohash import geohash
 from tessera.operators.exposure import poi_exposure, total_exposure
+from tessera.operators.geometry import within_radius
 from tessera.operators.proximity import cover_circles, radius_join
 
 R = 6371000.0
@@ -181,3 +183,24 @@ def test_broadcast_only_under_the_size_limit(spark, points_and_pois):
         assert got == want
     finally:
         spark.conf.unset("tessera.join.broadcastMaxRows")
+
+
+def test_pairs_do_not_depend_on_the_broadcast_limit(spark):
+    points = spark.createDataFrame([(1, 89.9, 10.0), (2, 74.99, 10.0), (3, 0.0, 179.99)], "id long, latitude double, longitude double")
+    centres = spark.createDataFrame([(1, 89.9, 11.0), (2, 75.0, 10.1), (3, 0.0, -179.98)], "poi_id long, latitude double, longitude double")
+    found = []
+    try:
+        for limit in ("1000000", "300", "20"):
+            spark.conf.set("tessera.join.broadcastMaxRows", limit)
+            found.append(sorted((r.id, r.poi_id) for r in radius_join(points, centres, 5200.0).collect()))
+    finally:
+        spark.conf.unset("tessera.join.broadcastMaxRows")
+    assert found == [[(1, 1), (2, 2), (3, 3)]] * 3
+
+
+def test_radius_filter_over_the_antimeridian_and_a_pole(spark):
+    rows = [(float(lat), float(lon)) for lat in (-90, -89.99, 0, 0.01, 89.99, 90) for lon in (-180, -179.99, 0, 90, 179.99, 180)]
+    points = spark.createDataFrame(rows, "latitude double, longitude double")
+    for lat, lon in ((0.0, 179.995), (0.0, -180.0), (89.995, 0.0), (0.005, 90.0)):
+        plain = points.withColumn("d", haversine_m("latitude", "longitude", F.lit(lat), F.lit(lon))).where("d <= 3000").count()
+        assert within_radius(points, lat, lon, 3000.0).count() == plain > 0
