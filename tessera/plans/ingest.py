@@ -121,7 +121,7 @@ def feed_ingest_hourly(
     return stored
 
 
-def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, gen: int | None = None,
+def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, load_id: str | None = None,
                      precision: int = 7, prefix_len: int = 3) -> None:
     """Upsert valid flat signals into the generational hourly store at ``root``.
 
@@ -130,22 +130,24 @@ def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, gen: i
     generation that is published in one directory move: readers see the
     store before or after the merge, never half of it.  Each key keeps the
     latest fix, ties to the greater latitude, longitude, then the stored
-    row.  ``gen`` defaults to the next generation number; passing the same
-    ``gen`` again (a replayed update) changes nothing.  Nothing is deleted.
+    row.  A load whose ``load_id`` the store already has (a replayed update)
+    changes nothing.  Nothing is deleted.
     """
+    if load_id is not None and S.has_load(root, load_id):
+        return
     load = S.with_tile_prefix(keyed_positions(new_rows, precision), prefix_len).withColumn("_stored", F.lit(0))
     existing = S.generations(root)
-    gen = (existing[-1] + 1 if existing else 0) if gen is None else gen
+    gen = existing[-1] + 1 if existing else 0
     sort_cols = ["geo_hash", "utc_timestamp", "device_id"]
     if not existing:
         first = S.with_tile_prefix(latest_of(load, ["_stored"]), prefix_len)
-        S.write_generation(first.select(*S.HOURLY_COLUMNS), root, gen, sort_cols)
+        S.write_generation(first.select(*S.HOURLY_COLUMNS), root, gen, sort_cols, load_id)
         return
     touched = load.select(*S.PARTITION_KEYS).distinct()
     current = S.read_generations(spark, root).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
     both = current.withColumn("_stored", F.lit(1)).unionByName(load.select(*S.HOURLY_COLUMNS, "_stored"))
     merged = S.with_tile_prefix(latest_of(both, ["_stored"]), prefix_len).drop("_stored")
-    S.write_generation(merged.select(*S.HOURLY_COLUMNS), root, gen, sort_cols)
+    S.write_generation(merged.select(*S.HOURLY_COLUMNS), root, gen, sort_cols, load_id)
 
 
 def hourly_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -158,15 +160,14 @@ def hourly_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return S.read_generations(spark, store)
 
 
-def compact_store(spark: SparkSession, root: str, new_root: str, table: str | None = None, files_per_day: int = 1) -> None:
+def compact_store(spark: SparkSession, root: str, new_root: str, table: str | None = None) -> None:
     """Rewrite a store into fewer, sorted files under ``new_root``.
 
     The old folder is left untouched; with ``table`` the catalog table is
     switched to the new folder in one step once it is complete.
     """
     rows = S.read_hourly_store(spark, root)
-    days = rows.select(*S.PARTITION_KEYS).distinct().count()
-    S.write_partitioned(rows, new_root, ["geo_hash", "utc_timestamp", "device_id"], partitions=max(1, days * files_per_day))
+    S.write_partitioned(rows, new_root, ["geo_hash", "utc_timestamp", "device_id"], few_files=True)
     if table:
         S.publish(spark, table, new_root)
 
@@ -188,12 +189,6 @@ def hourly_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.table(table).select(*S.HOURLY_COLUMNS)
 
 
-def _store_copy(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
-    out = _out(spark, out_dir, job)
-    S.write_hourly_store(load_table(spark, data_dir, "hourly_positions"), f"{out}/store")
-    return f"{out}/store"
-
-
 def store_bbox_query(
     spark: SparkSession,
     data_dir: str,
@@ -203,18 +198,15 @@ def store_bbox_query(
     east: float = -179.8,
     t0_ms: int = 1773100800000,
     t1_ms: int = 1773705600000,
-    out_dir: str | None = None,
 ) -> DataFrame:
     """Stored positions in a box (which may cross the antimeridian) and time range."""
-    root = _store_copy(spark, data_dir, "store_bbox_query", out_dir)
-    return query_box(spark, root, south, north, west, east, t0_ms, t1_ms).select(*STORE_COLUMNS)
+    return query_box(load_table(spark, data_dir, "hourly_positions"), south, north, west, east, t0_ms, t1_ms).select(*STORE_COLUMNS)
 
 
-def scan_tiles(spark: SparkSession, data_dir: str, precision: int = 7, out_dir: str | None = None) -> DataFrame:
+def scan_tiles(spark: SparkSession, data_dir: str, precision: int = 7) -> DataFrame:
     """Stored rows in the tiles that hold valid POIs, across all time."""
-    root = _store_copy(spark, data_dir, "scan_tiles", out_dir)
     tiles = valid_pois(spark, data_dir).select(geohash("latitude", "longitude", precision).alias("geo_hash"))
-    return _scan_tiles(spark, root, tiles).select(*STORE_COLUMNS)
+    return _scan_tiles(load_table(spark, data_dir, "hourly_positions"), tiles).select(*STORE_COLUMNS)
 
 
 def indexed_snapshot(spark: SparkSession, data_dir: str, files: int = 10, out_dir: str | None = None) -> DataFrame:

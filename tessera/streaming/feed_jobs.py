@@ -14,6 +14,8 @@ state of record is an append-only event log (see ``eventlog``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,13 @@ from tessera.streaming import eventlog as E
 
 LATE_MS = DAY_MS
 GAP_MS = 30 * 60 * 1000
-FEED_GLOB = "device_feed.parquet"
+#: Files of a feed table that one batch takes at most.
+FILES_PER_BATCH = 200
+
+
+def _feed(data_dir: str) -> str:
+    """The feed table of a data folder, one file or a folder of parts."""
+    return f"{data_dir}/device_feed.parquet"
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -45,6 +53,11 @@ def _start(stream: DataFrame, handler, out: str, available_now: bool) -> Streami
     return writer.start()
 
 
+def _stream_id(spark: SparkSession, out: str) -> str:
+    """The id that Spark gave the stream and keeps in its checkpoint."""
+    return json.loads(spark.read.text(f"{out}/checkpoint/metadata").first()[0])["id"]
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -80,7 +93,7 @@ def start_late_quarantine(spark: SparkSession, source_dir: str, out: str, glob:
 def stream_late_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine table of the feed's invalid and too-late rows, after the stream drains."""
     out = _out(spark, out_dir, "stream_late_quarantine")
-    _run(start_late_quarantine(spark, data_dir, out, FEED_GLOB))
+    _run(start_late_quarantine(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -105,7 +118,7 @@ def start_feed_dedup(spark: SparkSession, source_dir: str, out: str, glob: str =
 def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean feed (one row per event, first delivery) after the stream drains."""
     out = _out(spark, out_dir, "stream_feed_dedup")
-    _run(start_feed_dedup(spark, data_dir, out, FEED_GLOB))
+    _run(start_feed_dedup(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     return spark.read.parquet(f"{out}/clean").select(*E.EVENT_KEY, "received_ms")
 
 
@@ -182,7 +195,7 @@ def stream_tile_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str |
     are emitted too.
     """
     out = _out(spark, out_dir, "stream_tile_hourly_counts")
-    _run(start_tile_hourly_counts(spark, data_dir, out, glob=FEED_GLOB))
+    _run(start_tile_hourly_counts(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     _emit_final_windows(spark, out, LATE_MS, watermark_ms=2**62)
     windows = spark.read.parquet(f"{out}/windows")
     return windows.select(
@@ -223,7 +236,7 @@ def stream_poi_exposure(spark: SparkSession, data_dir: str, out_dir: str | None
     """Per POI and UTC day: distinct feed events and devices within 60 m, after the stream drains."""
     out = _out(spark, out_dir, "stream_poi_exposure")
     pois = valid_pois(spark, data_dir)
-    _run(start_poi_exposure(spark, data_dir, out, pois, glob=FEED_GLOB))
+    _run(start_poi_exposure(spark, _feed(data_dir), out, pois, max_files_per_trigger=FILES_PER_BATCH))
     scores = E.latest_version(spark, f"{out}/scores", "_day")
     return scores.select("poi_id", utc_date(F.col("_day").cast("long") * F.lit(DAY_MS)).alias("date"), "signal_count", "device_count")
 
@@ -264,7 +277,7 @@ def start_device_sessions(spark: SparkSession, source_dir: str, out: str, gap_ms
 def stream_device_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Device activity sessions (gap 30 minutes) after the stream drains."""
     out = _out(spark, out_dir, "stream_device_sessions")
-    _run(start_device_sessions(spark, data_dir, out, glob=FEED_GLOB))
+    _run(start_device_sessions(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     return E.latest_version(spark, f"{out}/sessions", "device_id").select("device_id", "start_ms", "end_ms", "events")
 
 
@@ -276,8 +289,9 @@ def start_feed_ingest(spark: SparkSession, source_dir: str, out: str, glob: str
     """Keep the hourly store ``{out}/store`` current: upsert each batch's latest
     fix per tile, UTC hour and device; invalid rows go to ``{out}/quarantine``.
 
-    Batch N publishes store generation N, so a replayed batch finds its
-    generation already there and changes nothing.
+    Each batch is published under the name of its stream and its number, so
+    a replayed batch finds itself in the store and changes nothing, and a new
+    stream over an existing store adds to it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -285,7 +299,7 @@ def start_feed_ingest(spark: SparkSession, source_dir: str, out: str, glob: str
         E.append_rows(reasons.where(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
         valid = reasons.where(F.col("reason").isNull()).select(*E.EVENT_KEY)
         if valid.limit(1).count():
-            merge_into_store(spark, f"{out}/store", valid, gen=batch_id)
+            merge_into_store(spark, f"{out}/store", valid, f"{_stream_id(spark, out)}-{batch_id}")
         batch.unpersist()
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
@@ -294,6 +308,6 @@ def start_feed_ingest(spark: SparkSession, source_dir: str, out: str, glob: str
 def feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The hourly store built from the feed stream, after it drains."""
     out = _out(spark, out_dir, "feed_stream_ingest")
-    _run(start_feed_ingest(spark, data_dir, out, FEED_GLOB))
+    _run(start_feed_ingest(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     store = read_generations(spark, f"{out}/store")
     return store.select("geo_hash", "year", "month", "day", "hour", "device_id", "utc_timestamp", "latitude", "longitude")

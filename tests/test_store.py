@@ -38,7 +38,7 @@ def test_store_layout_keeps_text_prefixes(spark, scratch):
     back = read_hourly_store(spark, f"{scratch}/s")
     assert sorted(r.tile_prefix for r in back.collect()) == ["012", "987"]
     tiles = spark.createDataFrame([("0123456",), ("zzzzzzz",)], "geo_hash string")
-    assert [r.geo_hash for r in scan_tiles(spark, f"{scratch}/s", tiles).collect()] == ["0123456"]
+    assert [r.geo_hash for r in scan_tiles(read_hourly_store(spark, f"{scratch}/s"), tiles).collect()] == ["0123456"]
 
 
 def test_merge_adds_a_generation_of_touched_partitions_only(spark, sf001, scratch):
@@ -52,7 +52,7 @@ def test_merge_adds_a_generation_of_touched_partitions_only(spark, sf001, scratc
     ingest.merge_into_store(spark, store, load)
     once = rows(read_generations(spark, store), HOURLY_COLUMNS)
     assert generations(store) == [0, 1]
-    ingest.merge_into_store(spark, store, load, gen=1)
+    ingest.merge_into_store(spark, store, load, load_id="first")
     assert rows(read_generations(spark, store), HOURLY_COLUMNS) == once
     assert len(once) == len({r[:6] for r in once})
     gen0_parts = {p for p in os.listdir(f"{store}/gen=0")}
@@ -67,6 +67,8 @@ def test_compaction_keeps_rows_and_switches_table(spark, sf001, scratch):
     run = os.path.join(scratch, os.listdir(scratch)[0])
     files = spark.table(ingest.store_table_name(run)).select(F.input_file_name()).distinct().collect()
     assert all("/compacted/" in r[0] for r in files)
+    counts = {top: sum(f.endswith(".parquet") for _, _, names in os.walk(f"{run}/{top}") for f in names) for top in ("store", "compacted")}
+    assert 0 < counts["compacted"] < counts["store"]
 
 
 def test_indexed_snapshot_has_ten_files_and_gap_free_index(spark, sf001, scratch):

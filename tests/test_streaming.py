@@ -104,3 +104,20 @@ def test_late_quarantine(spark, landing, scratch):
     run_with_restart(spark, land, scratch, J.start_late_quarantine)
     got = spark.read.parquet(f"{scratch}/quarantine")
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_late_quarantine")))
+
+
+def test_feed_of_many_files_and_a_new_stream_over_a_store(spark, landing, scratch):
+    src, land = landing
+    data = os.path.join(scratch, "data")
+    shutil.copytree(land, os.path.join(data, "device_feed.parquet"))
+    got = J.stream_feed_dedup(spark, data, os.path.join(scratch, "clean"))
+    assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_feed_dedup")))
+
+    from tessera.plans.ingest import merge_into_store
+
+    out = os.path.join(scratch, "ingest")
+    old = spark.createDataFrame([("made-up-device", 1_700_000_000_000, 1.0, 2.0)], "device_id string, utc_timestamp long, latitude double, longitude double")
+    merge_into_store(spark, f"{out}/store", old)
+    stored = J.feed_stream_ingest(spark, data, out)
+    assert stored.where("device_id = 'made-up-device'").count() == 1
+    assert stored.count() == len(duck_rows(src, reference_sql("feed_stream_ingest"))) + 1
