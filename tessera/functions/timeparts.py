@@ -31,8 +31,12 @@ def utc_day_number(ms) -> Column:
 
 
 def utc_date(ms) -> Column:
-    """UTC calendar date (DateType) of an epoch-millisecond time."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), utc_day_number(ms).cast("int"))
+    """UTC calendar date (DateType) of an epoch-millisecond time.
+
+    Null for times millions of years away, which no date can hold: such are
+    nanoseconds taken for milliseconds.
+    """
+    return F.date_add(F.lit("1970-01-01").cast("date"), utc_day_number(ms).try_cast("int"))
 
 
 def utc_hour(ms) -> Column:

@@ -131,14 +131,16 @@ def tile_stratified_sample(
 ) -> DataFrame:
     """Up to k uniformly drawn valid signals from every precision-5 tile.
 
-    Every row (each copy of a repeated row on its own) gets an independent
-    seeded uniform key and the k smallest keys of a tile form the sample:
-    uniform without replacement, and the same for the same seed and input
-    files.  The per-tile limit runs as a group limit before the shuffle,
+    Every row gets a uniform key hashed from the seed, its values and the
+    number of its copy, and the k smallest keys of a tile form the sample:
+    uniform without replacement, and the same for the same seed however the
+    rows are split over files.  The per-tile limit runs as a group limit before the shuffle,
     so a hot tile ships at most k rows from each task.
     """
     cols = ["utc_timestamp", "device_id", "latitude", "longitude"]
-    keyed = _tiled(spark, data_dir, precision).withColumn("_key", F.rand(seed))
+    copies = _tiled(spark, data_dir, precision).groupBy("geo_hash", *cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(k)).cast("int"))))
+    keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *cols, "_copy"))
     rn = F.row_number().over(Window.partitionBy("geo_hash").orderBy("_key"))
     return keyed.withColumn("_rn", rn).where(F.col("_rn") <= k).select("geo_hash", *cols)
 

@@ -131,3 +131,10 @@ def test_table_wrappers(spark):
     assert assign_hour(df, layout="plain").collect()[0].hour_label == "1969/12.31.23"
     pts = spark.createDataFrame([(0.0, 0.0), (0.0005, 0.0), (0.001, 0.0)], "latitude double, longitude double")
     assert within_radius(pts, 0.0, 0.0, 60.0).count() == 2
+
+
+def test_times_beyond_any_date_have_no_day(spark):
+    from tessera.functions.timeparts import assign_day
+
+    rows = spark.createDataFrame([(1_773_100_800_000_000_000,), (0,)], "utc_timestamp long")
+    assert [r.date for r in assign_day(rows).orderBy("utc_timestamp").collect()] == ["1970-01-01", None]
