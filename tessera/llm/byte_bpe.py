@@ -154,8 +154,17 @@ class PrefixEncoder:
         return np.frombuffer(packed, dtype="<u4")
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [i for piece in _split(chunk) for i in self.encode_piece(piece.encode())]
-        return np.array(ids, dtype="<u4").tobytes()
+        """Packed ids of a chunk; its pieces are remembered, as many words
+        differ only in the signs around them."""
+        cache, out = self._chunks, []
+        for piece in _split(chunk):
+            ids = cache.get(piece)
+            if ids is None:
+                ids = np.array(self.encode_piece(piece.encode()), dtype="<u4").tobytes()
+                if len(piece) <= CACHED_CHARS:
+                    cache[piece] = ids
+            out.append(ids)
+        return b"".join(out)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
