@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
@@ -90,8 +89,7 @@ def words_of(texts: pa.Array) -> Words:
 
 
 def map_texts(
-    docs: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-    id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``fn`` to slices of the columns doc_id and text of ``docs``.
 
@@ -101,12 +99,12 @@ def map_texts(
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=max_bytes):
                 out = fn(part)
                 if out is not None and out.num_rows:
                     yield out
 
-    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def read_documents(spark, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,8 @@ TOLERANCE = 6.0
 #: Up to this length a text's cross-entropy is expected to settle as it grows.
 SETTLED_CHARS = 100
 UNKNOWN = "und"
+#: Text judged at once; the n-grams of a character take about 100 bytes.
+SLICE_BYTES = 1 << 20
 
 IDENTIFIED = "doc_id long, lang_pred string, score double, entropy double, rejected boolean"
 
@@ -225,7 +226,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
             ["doc_id", "lang_pred", "score", "entropy", "rejected"],
         )
 
-    return map_texts(docs, run, IDENTIFIED)
+    return map_texts(docs, run, IDENTIFIED, SLICE_BYTES)
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
@@ -235,14 +236,13 @@ def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("boolean")
-    def accepted(texts):
-        column, out = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"]), []
-        for part in text_slices(column):
-            out.append(~verdicts(shared.value, [t or "" for t in part.column("text").to_pylist()])[3])
-        return pd.Series(np.concatenate(out) if out else [], dtype=bool)
+    def run(batches):
+        for batch in batches:
+            for part in text_slices(batch, max_bytes=SLICE_BYTES):
+                rejected = verdicts(shared.value, [t or "" for t in part.column("text").to_pylist()])[3]
+                yield part.filter(pa.array(~rejected))
 
-    return docs.where(accepted("text"))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

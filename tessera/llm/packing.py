@@ -29,8 +29,10 @@ WINDOW = 4096
 OPEN_WINDOWS = 16
 #: Id that ends each document.
 END_ID = 2
+#: Text split into words at once.
+SLICE_BYTES = 2 << 20
 #: Words whose ids a worker remembers; beyond it they start afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 PACKED = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -184,7 +186,7 @@ def pack_documents(
 
         def windows():
             for batch in batches:
-                for part in text_slices(batch):
+                for part in text_slices(batch, max_bytes=SLICE_BYTES):
                     texts = [t or "" for t in part.column("text").to_pylist()]
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts)):
                         ids += end
