@@ -10,7 +10,9 @@ and one slice of texts.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -18,9 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.batches import read_documents, text_slices
 from tessera.llm.byte_bpe import vocabulary_path
@@ -29,10 +34,10 @@ WINDOW = 4096
 OPEN_WINDOWS = 16
 #: Id that ends each document.
 END_ID = 2
-#: Text split into words at once.
+#: Text turned into Python strings at once.
 SLICE_BYTES = 2 << 20
-#: Words whose ids a worker remembers; beyond it they start afresh.
-CACHE_WORDS = 500_000
+#: Ranks take time quadratic in a word's length, so longer words (characters) are left to the general tokenizer.
+LONG_WORD = 1000
 
 PACKED = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -42,27 +47,59 @@ PACKED_IDS = PACKED + ", ids array<int>"
 
 
 class WordTokenizer:
-    """Ids of whole texts under a vocabulary that never joins tokens over white space."""
+    """Ids of whole texts under a lower-case BPE vocabulary with word ends.
+
+    The vocabulary's merges become ranks over bytes in which a line feed, the
+    one sign that no word holds, stands for the word end.  Ranks need far less
+    work for a word than the general tokenizer, which keeps the place in the
+    text of every character.  That one encodes only texts with very long
+    words, or with characters so new that the libraries class them differently.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self._path, self._general = path, None
+        self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        letters = byte_letters()
+        to_byte = {letter: bytes([byte]) for byte, letter in enumerate(letters)}
+
+        def spelled(token: str) -> bytes:
+            word = token.removesuffix(suffix)
+            return b"".join(map(to_byte.__getitem__, word)) + (b"\n" if word != token else b"")
+
+        merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        tokens = [x + suffix for x in letters] + letters + ["".join(m) for m in merges]
+        self._ids = np.array([vocabulary[t] for t in tokens], dtype="<u4")
+        self._ranks = tiktoken.Encoding(
+            "words", pat_str=r"[^\n]+\n", special_tokens={}, mergeable_ranks={spelled(t): rank for rank, t in enumerate(tokens)},
+        )
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian 32-bit ids of a text."""
+        # A capital sigma has one small form here, wherever it stands in a word.
+        words = self._words(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if not words:
+            return b""
+        if max(map(len, words)) > LONG_WORD or not text.isascii() and "Cn" in map(unicodedata.category, set(text)):
+            return array("I", self._any_length().encode(text, add_special_tokens=False).ids).tobytes()
+        return self._ids[self._ranks.encode_to_numpy("\n".join([*words, ""]), disallowed_special=())].tobytes()
+
+    def _any_length(self) -> Tokenizer:
+        if self._general is None:
+            self._general = Tokenizer.from_file(self._path)
+            self._general.encode_special_tokens = True
+        return self._general
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._words: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, encoding each new word once."""
-        split, known = [t.encode().lower().split() for t in texts], self._words  # the vocabulary is lower case
-        if len(known) > CACHE_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary: visible
+    Latin-1 signs for themselves, the other bytes in order from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
 @lru_cache(maxsize=2)
@@ -187,9 +224,8 @@ def pack_documents(
         def windows():
             for batch in batches:
                 for part in text_slices(batch, max_bytes=SLICE_BYTES):
-                    texts = [t or "" for t in part.column("text").to_pylist()]
-                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts)):
-                        ids += end
+                    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                        ids = tokenizer.encode(text or "") + end
                         yield from packer.add(Piece(doc_id, 0, ids, len(ids) // 4))
             yield from packer.finish()
 

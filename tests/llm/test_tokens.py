@@ -63,7 +63,25 @@ def test_digests_of_odd_documents(spark, odd_documents, no_documents, library):
     assert byte_bpe.encode_texts(odd_documents).count() == len(want)
 
 
-def test_packed_windows_hold_every_token_once(spark, odd_documents, no_documents):
+@pytest.fixture(scope="module")
+def word_library():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library.encode_special_tokens = True
+    return library
+
+
+WORDS = [*PARTS, "The", "DON'T", "É", "ΑΣ", "İ", "ẞ", "e\u0301", "ﬁ", "½", "\0", "\u200b", "\x85", "<|endoftext|>", "y" * 1200]
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.lists(st.sampled_from(WORDS), max_size=30).map("".join) | st.text(max_size=40))
+def test_word_ids_equal_those_of_the_library(word_library, text):
+    tokenizer = packing.load_tokenizer(byte_bpe.vocabulary_path(None, "word_bpe_49k.json"))
+    ids = np.frombuffer(tokenizer.encode(text), dtype="<u4").tolist()
+    assert ids == word_library.encode(text, add_special_tokens=False).ids
+
+
+def test_packed_windows_hold_every_token_once(spark, odd_documents, no_documents, word_library):
     capacity = 64
     pieces = packing.pack_documents(odd_documents, capacity=capacity, n_open=2).collect()
     sequences = defaultdict(list)
@@ -77,9 +95,7 @@ def test_packed_windows_hold_every_token_once(spark, odd_documents, no_documents
             assert offset == at
             at += length
         assert at == capacity or at & (at - 1) == 0
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    library.encode_special_tokens = True
-    want = sorted([*library.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID] for r in odd_documents.collect())
+    want = sorted([*word_library.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID] for r in odd_documents.collect())
     got, open_ids = [], []
     unique = [p for p in pieces if p.doc_id not in (None, 6)]
     for doc_id in {p.doc_id for p in unique}:
