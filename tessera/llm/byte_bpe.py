@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -135,36 +136,43 @@ class PrefixEncoder:
             end -= len(self.tokens[out[-1]])
         return out[::-1]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        whole = self.ranks.get(piece)
-        return [whole] if whole is not None else self.ids(self.last_tokens(piece))
-
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, each match of the split pattern by itself."""
-        chunks = [text] if _blank_run(text) else _chunks(text)
-        cache = self._chunks
-        try:
-            packed = b"".join([cache[c] for c in chunks])
-        except KeyError:
-            if len(cache) >= CACHED_CHUNKS:
-                cache.clear()
-            new = {c: self._encode_chunk(c) for c in chunks if c not in cache}
-            packed = b"".join([new[c] if c in new else cache[c] for c in chunks])
-            cache.update((c, ids) for c, ids in new.items() if len(c) <= CACHED_CHARS)
-        return np.frombuffer(packed, dtype="<u4")
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """Packed ids of a chunk; its pieces are remembered, as many words
-        differ only in the signs around them."""
-        cache, out = self._chunks, []
-        for piece in _split(chunk):
-            ids = cache.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), dtype="<u4").tobytes()
-                if len(piece) <= CACHED_CHARS:
-                    cache[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of several texts; each new chunk and piece is encoded once.
+
+        Pieces are remembered as well as chunks, as many words differ only in
+        the signs around them.
+        """
+        known = self._chunks
+        if len(known) >= CACHED_CHUNKS:
+            known.clear()
+        split = [[t] if _blank_run(t) else _chunks(t) for t in texts]
+        pieces = {c: _split(c) for c in set().union(*split).difference(known)}
+        new = self._encode_pieces(set().union(*pieces.values()).difference(known))
+        known |= new
+        for chunk, parts in pieces.items():
+            new[chunk] = known[chunk] = b"".join([known[p] for p in parts])
+        packed = [b"".join([known[c] for c in chunks]) for chunks in split]
+        for chunk in new:
+            if len(chunk) > CACHED_CHARS:
+                del known[chunk]
+        return [np.frombuffer(ids, dtype="<u4") for ids in packed]
+
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Packed ids of each piece.  In sorted order a piece is an edit of the
+        one before: the last tokens of the prefix that both share stay."""
+        out, before, last = {}, b"", []
+        for piece in sorted(pieces):
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            if whole is None:
+                same = next((i for i, (x, y) in enumerate(zip(before, data)) if x != y), min(len(before), len(data)))
+                before, last = data, self.last_tokens(data, last[:same])
+            out[piece] = array("I", self.ids(last) if whole is None else [whole]).tobytes()
+        return out
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -198,7 +206,7 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, ranks_file:
 
     def run(part):
         encoder = load_encoder(vocabulary_path(tokenizer_dir, ranks_file))
-        ids = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
+        ids = encoder.encode_all([t or "" for t in part.column("text").to_pylist()])
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([encoder.decode(x) for x in ids], pa.binary())],
             ["doc_id", "ids", "decoded"],
@@ -217,8 +225,7 @@ def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None, ranks_fi
     def run(part):
         encoder = load_encoder(vocabulary_path(tokenizer_dir, ranks_file))
         rows = []
-        for text in part.column("text").to_pylist():
-            ids = encoder.encode(text or "")
+        for ids in encoder.encode_all([t or "" for t in part.column("text").to_pylist()]):
             rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()))
         n, ids_sha, decoded_sha = zip(*rows)
         return pa.RecordBatch.from_arrays(
