@@ -104,7 +104,7 @@ class PrefixEncoder:
 
     def _last(self, data: bytes, end: int, last: list[int]) -> int:
         get, pairs = self.ranks.get, self._pairs
-        for start in range(end - self.longest if end > self.longest else 0, end):
+        for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
             token = get(data[start:end])
             if token is not None:
                 if not start:
