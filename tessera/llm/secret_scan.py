@@ -4,12 +4,14 @@ Three formats are found by pattern alone.  Any other value that a text
 assigns to something named like a credential is judged by its guess cost:
 a dynamic programme finds the cheapest way to build it from common words,
 dates, repeats, sequences, keyboard walks and brute force.  Placeholders
-such as ``password = changeme`` are cheap; real secrets are not.
+such as ``password = changeme`` are cheap; real secrets are not.  Values of
+letters alone may be plain prose, as in ``the secret is patience``, so they
+are also split into the words of a tokenizer's vocabulary.
 """
 
 from __future__ import annotations
 
-import hashlib
+import base64
 import math
 import re
 from functools import lru_cache
@@ -20,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts, read_documents
+from tessera.llm.byte_bpe import vocabulary_path
 
 KINDS = ("assign", "access", "hex", "guess")
 #: log10 of the guesses from which a credential's value counts as a secret.
 MIN_GUESSES = 8.0
-#: Longer values need no costing: they are no passwords that people type.
-LONGEST_VALUE = 64
+#: The vocabulary that tells which words people write, frequent ones first.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 SPANS = "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -75,6 +78,18 @@ def _tables() -> tuple[dict[str, float], set[str]]:
     return ranks, near
 
 
+@lru_cache(maxsize=1)
+def _written_words() -> dict[str, float]:
+    """The vocabulary's words in lower case beside the common ones."""
+    words: dict[str, float] = {}
+    with open(vocabulary_path(None, VOCABULARY), "rb") as lines:
+        for token, rank in map(bytes.split, lines):
+            word = base64.b64decode(token).decode(errors="replace").strip().lower()
+            if len(word) > 2 and word.isalpha():
+                words.setdefault(word, math.log10(int(rank) + 2))
+    return words | _tables()[0]
+
+
 def guess_cost(value: str) -> float:
     """log10 of the guesses for ``value``: the cheapest split into spans.
 
@@ -82,19 +97,36 @@ def guess_cost(value: str) -> float:
     a date about the days of a century; a repeat its unit and count; a
     sequence or keyboard walk its start and length; any other character the
     size of its class.
+
+    Costs from MIN_GUESSES on are given as infinite.  So a value of any length
+    is read only as far as some split of its beginning stays below that.
     """
     ranks, near = _tables()
+    if value.isalpha():
+        ranks = _written_words()
     lower = value.lower()
     plain = lower.translate(_LEET)
     n = len(value)
-    best = [0.0] + [math.inf] * n
-    dates: dict[int, list[int]] = {}
-    for start in range(n):
-        if found := _DATE.match(value, start):
-            dates.setdefault(start, []).append(found.end())
+    best = {0: 0.0}  # beginnings that cost less than MIN_GUESSES, by length
+    furthest = 0
     longest = max(map(len, ranks))
+    run_ends: dict[tuple[str, int], int] = {}
+
+    def run_end(kind, start, holds):
+        """The first position from ``start`` on where ``holds`` fails."""
+        end = run_ends.get(kind, -1)
+        if end < start:
+            end = start
+            while holds(end):
+                end += 1
+            run_ends[kind] = end
+        return end
+
     for start in range(n):
-        base = best[start]
+        if start > furthest:
+            return math.inf
+        if start not in best:
+            continue
         c = value[start]
         single = 1.0 if c.isdigit() else math.log10(26) if c.isalpha() else math.log10(33)
         spans = [(start + 1, single)]
@@ -102,28 +134,25 @@ def guess_cost(value: str) -> float:
             rank = ranks.get(lower[start:end], ranks.get(plain[start:end]))
             if rank is not None:
                 spans.append((end, rank + math.log10(2) * (value[start:end] != lower[start:end] or lower[start:end] not in ranks)))
-        spans += [(end, math.log10(365 * 100) if end - start > 4 else 2.0) for end in dates.get(start, ())]
-        for size in range(1, (n - start) // 2 + 1):
-            unit, end = value[start:start + size], start + size
-            while value.startswith(unit, end):
-                end += size
-            if end - start >= max(3, 2 * size):
-                spans.append((end, min(size * single, single + 1.5 * (size - 1)) + math.log10((end - start) // size)))
+        if found := _DATE.match(value, start):
+            spans.append((found.end(), math.log10(365 * 100) if found.end() - start > 4 else 2.0))
+        for size in range(1, min(math.ceil(MIN_GUESSES), (n - start) // 2 + 1)):  # longer units cost too much by themselves
+            same = run_end(("repeat", size), start, lambda i: i + size < n and value[i] == value[i + size]) - start
+            times = 1 + same // size
+            if times > 1 and times * size >= 3:
+                spans.append((start + times * size, min(size * single, single + 1.5 * (size - 1)) + math.log10(times)))
         for step in (1, -1):
-            end = start + 1
-            while end < n and ord(value[end]) - ord(value[end - 1]) == step:
-                end += 1
+            end = 1 + run_end(("sequence", step), start, lambda i: i + 1 < n and ord(value[i + 1]) - ord(value[i]) == step)
             if end - start >= 3:
                 spans.append((end, 1.0 + math.log10(end - start)))
-        end = start + 1
-        while end < n and lower[end - 1:end + 1] in near:
-            end += 1
+        end = 1 + run_end(("walk", 1), start, lambda i: i + 1 < n and lower[i:i + 2] in near)
         if end - start >= 3:
             spans.append((end, math.log10(47) + math.log10(end - start) + 0.3 * (end - start)))
         for end, cost in spans:
-            if base + cost < best[end]:
-                best[end] = base + cost
-    return best[n]
+            if best[start] + cost < min(MIN_GUESSES, best.get(end, math.inf)):
+                best[end] = best[start] + cost
+                furthest = max(furthest, end)
+    return best.get(n, math.inf)
 
 
 def find_spans(text: str) -> list[Span]:
@@ -143,9 +172,9 @@ def find_spans(text: str) -> list[Span]:
             start, end = m.span(m.lastindex)
             value = text[start:end].rstrip(".,;:!?)")
             end = start + len(value)
-            if len(value) < 6 or not any(c.isdigit() or not c.isalnum() for c in value) or any(s.start < end and start < s.end for s in fixed):
+            if len(value) < 6 or any(s.start < end and start < s.end for s in fixed):
                 continue
-            if len(value) <= LONGEST_VALUE and guess_cost(value) >= MIN_GUESSES:
+            if guess_cost(value) >= MIN_GUESSES:
                 spans.append(Span("guess", start, end))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
