@@ -19,6 +19,9 @@ from tessera.llm.quality_rules import keep_passing
 from tessera.llm.secret_scan import mask_secrets
 from tessera.session import work_dir
 
+#: Texts whose shingle sets overlap by this much are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_identified(docs, fit_language_models(docs))
@@ -29,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_one_of_each(docs)
+    return keep_one_of_each(docs, NEAR_COPY_PERCENT)
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ task of their own.  Documents with equal sets are one node throughout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,11 @@ from tessera.session import checkpointed
 SHINGLE_WORDS = 5
 #: Link where 100 * intersection >= this * union.
 MIN_PERCENT = 85
-SYMBOLS = 48
-CHUNKS = 10
-#: Largest number of differing symbols.  One symbol may differ in each chunk,
-#: and 2 * CHUNKS - 1 is the most that leaves some chunk with one at most.  Of
-#: pairs just at the link threshold about 2 in 100,000 differ by more.
-MAX_DISTANCE = 2 * CHUNKS - 1
+#: Sizes of signature to choose from, and the fewest symbols of a chunk, the best first.
+SIGNATURE_SIZES = (48, 96, 144, 192)
+CHUNK_SIZES = (4, 3, 2)
+#: Largest chance to miss a pair that is just at the link threshold.
+MISS_CHANCE = 3e-5
 #: Sizes of a block: signatures under one key, shingles of one cluster.
 BLOCK_SIGNATURES = 1_000
 BLOCK_SHINGLES = 300_000
@@ -43,8 +45,41 @@ BLOCK_SHINGLES = 300_000
 SETS = "doc_id long, n_shingles long, set_id binary, signature binary"
 
 _random = np.random.default_rng(85)
-_FLIPS = _random.integers(0, 1 << 63, SYMBOLS, dtype=np.uint64)
-_FACTORS = _random.integers(0, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
+_FLIPS = _random.integers(0, 1 << 63, SIGNATURE_SIZES[-1], dtype=np.uint64)
+_FACTORS = _random.integers(0, 1 << 63, SIGNATURE_SIZES[-1], dtype=np.uint64) | np.uint64(1)
+
+
+class Scheme(NamedTuple):
+    """How signatures are made and compared for a link threshold."""
+
+    symbols: int
+    chunks: int
+
+    @property
+    def max_distance(self) -> int:
+        """Largest number of differing symbols.  One symbol may differ in each
+        chunk, and this is the most that leaves some chunk with one at most."""
+        return min(2 * self.chunks - 1, self.symbols)
+
+    def miss_chance(self, min_percent: int) -> float:
+        """The chance that a pair just at the threshold differs by more."""
+        same, n = min_percent / 100, self.symbols
+        return sum(math.comb(n, k) * (1 - same) ** k * same ** (n - k) for k in range(self.max_distance + 1, n + 1))
+
+
+@lru_cache
+def scheme_for(min_percent: int) -> Scheme:
+    """The fewest chunks that find pairs at the threshold almost surely.
+
+    Long chunks bring few strangers together and short signatures are cheap,
+    so a lower threshold first gets longer signatures, then shorter chunks.
+    """
+    for size in CHUNK_SIZES:
+        for symbols in SIGNATURE_SIZES:
+            for chunks in range(1, symbols // size + 1):
+                if Scheme(symbols, chunks).miss_chance(min_percent) <= MISS_CHANCE:
+                    return Scheme(symbols, chunks)
+    raise ValueError(f"no signature finds pairs that overlap by {min_percent}%")
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -78,16 +113,16 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.array([r.tobytes() for r in rows], pa.binary())
 
 
-def summarise_sets(docs: DataFrame) -> DataFrame:
+def summarise_sets(docs: DataFrame, symbols: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, signature) of every whole text."""
 
     def run(part):
         hashes, bounds = shingle_sets(words_of(part.column("text")))
         sizes = np.diff(bounds)
-        signatures = np.zeros((len(sizes), SYMBOLS), dtype=np.uint16)
+        signatures = np.zeros((len(sizes), symbols), dtype=np.uint16)
         some = sizes > 0
         if some.any():
-            for k in range(SYMBOLS):
+            for k in range(symbols):
                 signatures[some, k] = mix(np.minimum.reduceat((hashes ^ _FLIPS[k]) * _FACTORS[k], bounds[:-1][some]))
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(sizes, pa.int64()), _binary(_set_ids(hashes, bounds)), _binary(signatures)],
@@ -97,14 +132,14 @@ def summarise_sets(docs: DataFrame) -> DataFrame:
     return map_texts(docs, run, SETS)
 
 
-def chunk_keys(sets: DataFrame) -> DataFrame:
+def chunk_keys(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """(key, set_id): each chunk of a signature with each one symbol left out."""
-    chunks = np.array_split(np.arange(SYMBOLS), CHUNKS)
+    chunks = np.array_split(np.arange(scheme.symbols), scheme.chunks)
 
     def run(batches):
         for batch in batches:
-            symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
-            codes = mix(symbols.astype(np.uint64) + (np.arange(SYMBOLS, dtype=np.uint64) << np.uint64(16)))
+            symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, scheme.symbols)
+            codes = mix(symbols.astype(np.uint64) + (np.arange(scheme.symbols, dtype=np.uint64) << np.uint64(16)))
             for chunk in chunks:
                 whole = codes[:, chunk].sum(axis=1, dtype=np.uint64)
                 for left_out in chunk:
@@ -168,10 +203,10 @@ def _edges(ids: list[bytes], edges: list[tuple[int, int]]) -> pa.RecordBatch:
     )
 
 
-def close_signatures(sets: DataFrame) -> DataFrame:
+def close_signatures(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """Edges (src, dst) that connect all sets whose signatures differ by at
-    most MAX_DISTANCE symbols, directly or through others."""
-    keys = checkpointed(chunk_keys(sets))
+    most the scheme's distance, directly or through others."""
+    keys = checkpointed(chunk_keys(sets, scheme))
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who")).where("n > 1")
     once = shared.groupBy("n", "who").agg(F.min("key").alias("key"))  # near copies share many keys
     members = join_summary(keys, once.select("key", "n"), "key")
@@ -180,14 +215,14 @@ def close_signatures(sets: DataFrame) -> DataFrame:
     def run(batches):
         for table, bounds in whole_meetings(batches):
             ids = table.column("set_id").to_pylist()
-            symbols = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, SYMBOLS)
+            symbols = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, scheme.symbols)
             starts, sizes = bounds[:-1], np.diff(bounds)
             two = starts[sizes == 2]
-            two = two[(symbols[two] != symbols[two + 1]).sum(axis=1) <= MAX_DISTANCE]
+            two = two[(symbols[two] != symbols[two + 1]).sum(axis=1) <= scheme.max_distance]
             edges = [(int(i), int(i) + 1) for i in two]
             for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
                 own = symbols[start:start + size]
-                near = lambda i, others: (own[others] != own[i]).sum(axis=1) <= MAX_DISTANCE
+                near = lambda i, others: (own[others] != own[i]).sum(axis=1) <= scheme.max_distance
                 edges += [(start + i, start + j) for i, j in forest(size, near)]
             yield _edges(ids, edges)
 
@@ -238,11 +273,12 @@ def near_duplicate_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -
     which the component's smallest id may mark several; a null doc_id is
     never a component's id unless all of its rows have none.
     """
-    sets = checkpointed(summarise_sets(docs))
+    scheme = scheme_for(min_percent)
+    sets = checkpointed(summarise_sets(docs, scheme.symbols))
     nodes = checkpointed(sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")
     ))
-    clusters = connected_components(close_signatures(nodes)).select(F.col("vertex").alias("set_id"), F.col("component").alias("cluster"))
+    clusters = connected_components(close_signatures(nodes, scheme)).select(F.col("vertex").alias("set_id"), F.col("component").alias("cluster"))
     links = confirmed_links(docs, nodes.drop("signature").join(clusters, "set_id"), min_percent)
     linked = connected_components(links).select(F.col("vertex").alias("set_id"), F.col("component").alias("_component"))
     labelled = nodes.select("set_id", "doc_id").join(linked, "set_id", "left").withColumn("_component", F.coalesce("_component", "set_id"))
@@ -254,13 +290,13 @@ def near_duplicate_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest doc_id.
 
     Exact repeats of a row that stays are dropped; a row that repeats its
     doc_id with another text stays with it.
     """
-    kept = near_duplicate_components(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+    kept = near_duplicate_components(docs, min_percent).where("kept").select(F.col("doc_id").alias("_kept"))
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from tessera.llm import fingerprints, language_model, near_duplicates
 
 
@@ -55,6 +56,25 @@ def test_components_equal_all_pairs(spark, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_at_lower_thresholds(spark):
+    texts = []
+    for i in range(60):  # made-up pairs that overlap by 85%, 80% and 65%
+        words = [f"p{i}w{j}" for j in range(404)]
+        cut = (344, 324, 264)[i % 3]
+        texts += [" ".join(words), " ".join(words[:cut])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for percent, pairs in ((80, 40), (65, 60)):
+        assert near_duplicates.keep_one_of_each(table, percent).count() == 120 - pairs
+    for percent in range(10, 101):
+        assert near_duplicates.scheme_for(percent).miss_chance(percent) <= near_duplicates.MISS_CHANCE
+
+
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    words = [f"w{i}" for i in range(204)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:168]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, table, "").collect()] == [1]
+
+
 def test_one_of_each_group_stays(odd_documents, no_documents):
     kept = near_duplicates.keep_one_of_each(odd_documents)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 9, 10]
