@@ -29,7 +29,9 @@ TEXTS_PER_LANGUAGE = 600
 MAX_SAMPLE_CHARS = 20_000
 #: Share of the sample kept back to calibrate the rejection.
 CALIBRATION = 5
-#: A text is rejected beyond this multiple of the largest deviation met in calibration.
+#: A text is rejected beyond this multiple of the deviation that this share of the
+#: calibration texts stays below.  The few above it may be junk or wrongly labelled.
+USUAL_SHARE = 0.97
 TOLERANCE = 6.0
 #: Up to this length a text's cross-entropy is expected to settle as it grows.
 SETTLED_CHARS = 100
@@ -186,7 +188,8 @@ def fit_models(sample: list[tuple[str, str]]) -> LanguageModels | None:
         if len(kept_back[language]) > 1:
             entropy, lengths = models.entropies(kept_back[language])
             centre[k] = np.average(entropy[:, k], weights=lengths)
-            limit[k] = TOLERANCE * max(1.0, models._replace(centre=centre).deviations(entropy[:, k], lengths, k).max())
+            deviations = models._replace(centre=centre).deviations(entropy[:, k], lengths, k)
+            limit[k] = TOLERANCE * max(1.0, np.quantile(deviations, USUAL_SHARE))
     return models._replace(centre=centre, limit=limit)
 
 
