@@ -3,9 +3,11 @@
 The standard library's parser streams events; each block of text becomes a
 line with the number of tags met on the way to it.  The lines' text-to-tag
 ratios are smoothed with a Gaussian and split into two clusters.  Lines of
-the dense cluster show where the content is: the smallest element that
-holds nearly all of their text is the content region, and all its blocks
-are kept, short paragraphs too.  Elements that say they are no content
+the dense cluster show where the content is.  From the smallest element that
+holds nearly all of their text, the content region grows over all elements
+around it until one also holds text marked as no content; an article or main
+element is always taken whole.  All blocks of the region are kept, short
+paragraphs too.  Elements that say they are no content
 (menus, footers, forms, adverts, comments and so on) are left out at any
 density.
 """
@@ -35,6 +37,8 @@ SKIPPED = frozenset(
     "script style noscript template head title nav footer aside form button select option textarea "
     "iframe object svg canvas audio video dialog menu".split()
 )
+#: Elements whose text is never shown.
+UNSEEN = frozenset("script style noscript template".split())
 #: Words of class, id or role that mark a part of the page as no article text.
 NOT_CONTENT = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
@@ -52,6 +56,8 @@ ENDS_PARAGRAPH = frozenset(
 )
 #: A region is never a single paragraph or heading: its neighbours belong to it.
 NO_REGION = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li ul ol dl dt dd table tr td th tbody".split())
+#: Elements that hold an article with all its parts.
+WHOLE = frozenset(("article", "main"))
 #: Share of the dense lines' text that the content region holds.
 REGION_SHARE = 0.9
 SMOOTHING = 1.0
@@ -75,6 +81,7 @@ class LineParser(HTMLParser):
         self.elements = [Element("", -1, False)]
         self.stack = [0]
         self.lines: list[tuple[str, int, int]] = []  # text, element, tags
+        self.left_out: list[int] = []  # elements with text that is marked as no content
         self._text: list[str] = []
         self._tags = 0
 
@@ -148,6 +155,8 @@ class LineParser(HTMLParser):
     def handle_data(self, data):
         if not self.elements[self.stack[-1]].dropped:
             self._text.append(data)
+        elif self.elements[self.stack[-1]].tag not in UNSEEN and not data.isspace():
+            self.left_out.append(self.stack[-1])
 
 
 def smooth(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -187,21 +196,23 @@ def main_text(html: str) -> str:
     for (_, element, _), size, keep in zip(lines, sizes, content):
         if keep:
             held[element] += size
+    left_out = np.bincount(parser.left_out, minlength=len(elements))
     for e in range(len(elements) - 1, 0, -1):  # a child comes after its parent
         held[elements[e].parent] += held[e]
+        left_out[elements[e].parent] += left_out[e]
     region, total = 0, held[0]
     for e in range(1, len(elements)):
+        if elements[region].tag in WHOLE:
+            break
         if held[e] >= REGION_SHARE * total and elements[e].parent == region and elements[e].tag not in NO_REGION:
             region = e
+    while region and elements[region].tag not in WHOLE and left_out[elements[region].parent] == left_out[region]:
+        region = elements[region].parent
     inside = np.zeros(len(elements), dtype=bool)
     inside[region] = True
     for e in range(region + 1, len(elements)):
         inside[e] = inside[elements[e].parent]
-    kept = [i for i, (_, element, _) in enumerate(lines) if inside[element]]
-    if elements[region].tag in ("", "html", "body"):  # no element of its own: from the first dense line to the last
-        span = np.flatnonzero(content)
-        kept = [i for i in kept if span[0] <= i <= span[-1]]
-    return " ".join(lines[i][0] for i in kept)
+    return " ".join(text for text, element, _ in lines if inside[element])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
