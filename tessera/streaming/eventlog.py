@@ -87,11 +87,13 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
         return None
 
 
-def append_new(batch_events: DataFrame, root: str, part: str) -> list:
+def append_new(batch_events: DataFrame, root: str, part: str, earlier: bool = False) -> list:
     """Append to the log at ``root`` the events of ``batch_events`` it lacks.
 
     ``batch_events`` must be distinct by ``EVENT_KEY`` and carry the
-    partition column ``part``.  Returns the touched partition values.
+    partition column ``part``.  With ``earlier``, events that the log only
+    holds with a later ``received_ms`` are appended as well.  Returns the
+    touched partition values.
     """
     spark = batch_events.sparkSession
     batch_events = batch_events.persist()
@@ -99,10 +101,12 @@ def append_new(batch_events: DataFrame, root: str, part: str) -> list:
     existing = read_log(spark, root, batch_events.schema)
     new = batch_events
     if existing is not None and touched:
-        old = existing.where(F.col(part).isin(touched)).select(*EVENT_KEY)
+        old = existing.where(F.col(part).isin(touched)).select(*EVENT_KEY, "received_ms")
         cond = functools.reduce(
             lambda a, b: a & b, [batch_events[k].eqNullSafe(old[k]) for k in EVENT_KEY]
         )
+        if earlier:
+            cond &= batch_events["received_ms"].isNull() | (old["received_ms"] <= batch_events["received_ms"])
         new = batch_events.join(old, cond, "left_anti")
     new.write.mode("append").partitionBy(part).parquet(root)
     batch_events.unpersist()

@@ -105,12 +105,14 @@ def start_feed_dedup(spark: SparkSession, source_dir: str, out: str, glob: str =
     """Append each event's first delivery to the clean feed ``{out}/clean``.
 
     The clean feed is itself the event log (partitioned by event day), so a
-    replayed batch finds its events there and appends nothing.
+    replayed batch finds its events there and appends nothing.  When files
+    come out of order, a delivery earlier than the one logged is appended too;
+    an event's first delivery is its row with the least ``received_ms``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("device_id").isNotNull() & F.col("utc_timestamp").isNotNull())
         events = E.first_deliveries(rows.select(*E.EVENT_KEY, "received_ms")).withColumn("_day", E.event_day())
-        E.append_new(events, f"{out}/clean", "_day")
+        E.append_new(events, f"{out}/clean", "_day", earlier=True)
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
 
@@ -119,7 +121,7 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The clean feed (one row per event, first delivery) after the stream drains."""
     out = _out(spark, out_dir, "stream_feed_dedup")
     _run(start_feed_dedup(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
-    return spark.read.parquet(f"{out}/clean").select(*E.EVENT_KEY, "received_ms")
+    return E.first_deliveries(spark.read.parquet(f"{out}/clean").select(*E.EVENT_KEY, "received_ms"))
 
 
 # -- hourly tile counts --------------------------------------------------------------------
@@ -192,13 +194,14 @@ def stream_tile_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Distinct on-time feed events per precision-6 tile and UTC hour, over the whole stream.
 
     At the end of the input every window is final, so the remaining ones
-    are emitted too.
+    are emitted too.  The result is the newest count of each window: one that
+    was emitted before all its events came, as files can be out of order, is
+    right here.
     """
     out = _out(spark, out_dir, "stream_tile_hourly_counts")
     _run(start_tile_hourly_counts(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
     _emit_final_windows(spark, out, LATE_MS, watermark_ms=2**62)
-    windows = spark.read.parquet(f"{out}/windows")
-    return windows.select(
+    return E.latest_version(spark, f"{out}/counts", "_day").select(
         "geo_hash", F.timestamp_millis("window_ms").alias("window_start"), "signal_count", "device_count"
     )
 

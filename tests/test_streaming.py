@@ -121,3 +121,15 @@ def test_feed_of_many_files_and_a_new_stream_over_a_store(spark, landing, scratc
     stored = J.feed_stream_ingest(spark, data, out)
     assert stored.where("device_id = 'made-up-device'").count() == 1
     assert stored.count() == len(duck_rows(src, reference_sql("feed_stream_ingest"))) + 1
+
+
+def test_batches_out_of_arrival_order(spark, landing, scratch, monkeypatch):
+    src, land = landing
+    monkeypatch.setattr(J, "FILES_PER_BATCH", 2)
+    feed = os.path.join(scratch, "data", "device_feed.parquet")
+    shutil.copytree(land, feed)
+    for i, name in enumerate(sorted(os.listdir(feed), reverse=True)):
+        os.utime(os.path.join(feed, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    for job in ("stream_tile_hourly_counts", "stream_feed_dedup"):
+        got = getattr(J, job)(spark, os.path.join(scratch, "data"), os.path.join(scratch, job))
+        assert_same_rows(got.collect(), duck_rows(src, reference_sql(job)))
