@@ -90,26 +90,39 @@ class GatedNetwork:
                 by_state[own] += p @ w["word_out"][c].T
         return out if gradients is None else (out, by_state)
 
-    def train(self, symbols: np.ndarray, epochs: int = 2) -> None:
-        """Fit to documents that follow one another, each ended by symbol 0."""
-        length = (len(symbols) - 1) // LANES
-        if length < WINDOW:
+    def train(self, symbols: np.ndarray, first_rate: float = STEP, last_rate: float = STEP / 10) -> None:
+        """Fit to documents that follow one another, each ended by symbol 0.
+
+        They are cut into lanes that advance together.  Lanes overlap by a few
+        symbols where their number does not divide the text.
+        """
+        n = len(symbols) - 1
+        if n < 1:
             return
-        lanes = np.stack([symbols[i * length:(i + 1) * length + 1] for i in range(LANES)], axis=1)
+        count = min(LANES, -(-n // WINDOW))
+        length = -(-n // count)
+        starts = np.linspace(0, n - length, count).astype(np.int64)
+        lanes = symbols[starts + np.arange(length + 1)[:, None]]
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, planned = 0, epochs * (length // WINDOW)
-        for _ in range(epochs):
-            h = np.zeros((LANES, STATE), dtype=np.float32)
-            for start in range(0, length - WINDOW + 1, WINDOW):
-                gradients, h = self._window(lanes[start:start + WINDOW + 1], h)
-                steps += 1
-                rate = STEP * (1 - 0.9 * steps / planned)
-                for k, g in gradients.items():
-                    g /= LANES
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** steps)) / (np.sqrt(square[k] / (1 - 0.99 ** steps)) + 1e-4)
+        h = np.zeros((count, STATE), dtype=np.float32)
+        for steps, start in enumerate(range(0, length, WINDOW), 1):
+            gradients, h = self._window(lanes[start:start + WINDOW + 1], h)
+            rate = first_rate + (last_rate - first_rate) * start / length
+            for k, g in gradients.items():
+                g /= count
+                mean[k] += 0.1 * (g - mean[k])
+                square[k] += 0.01 * (g * g - square[k])
+                self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** steps)) / (np.sqrt(square[k] / (1 - 0.99 ** steps)) + 1e-4)
+
+    def packed(self) -> np.ndarray:
+        """All weights as one vector."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, vector: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        parts = np.split(vector.astype(np.float32), ends)
+        self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts)}
 
     def _window(self, symbols: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         gradients = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -121,9 +134,9 @@ class GatedNetwork:
             states.append(after)
             h = after
         _, by_state = self.log_probabilities(np.concatenate(states), symbols[1:].ravel(), gradients)
-        by_state = by_state.reshape(len(states), LANES, STATE)
+        by_state = by_state.reshape(len(states), -1, STATE)
         back = np.zeros_like(h)
-        by_input = np.empty((len(states), LANES, 3 * STATE), dtype=np.float32)
+        by_input = np.empty((len(states), len(h), 3 * STATE), dtype=np.float32)
         for t in range(len(states) - 1, -1, -1):
             x, before, update, reset, new, own_new = kept[t]
             d = back + by_state[t]

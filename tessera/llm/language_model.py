@@ -5,12 +5,14 @@ The counts of all tokens of the corpus are summed over the blocks and joined
 back to them, so no task needs the whole vocabulary.  The most frequent
 tokens are symbols of a gated recurrent network.  All others are grouped by
 their last two letters: the network gives a group's probability, the counts
-of the whole corpus each token's share in it.  The network is fitted on a
-bounded sample of the training documents and starts from the full counts.
+of the whole corpus each token's share in it.  The network starts from the
+full counts and is trained on all training documents: in every round each
+task trains a copy on its own blocks, and the copies' weights are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from typing import NamedTuple
 
@@ -21,17 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import mix, read_documents, text_slices, words_of
-from tessera.llm.gated_network import GatedNetwork
-from tessera.llm.samples import crc_remainder, labelled_sample
+from tessera.llm.gated_network import STEP, GatedNetwork
 from tessera.operators.components import join_summary
 from tessera.session import checkpointed
 
 #: Tokens that are symbols of their own, and groups of all others.
 FREQUENT = 2_000
 GROUPS = 64
-#: The network is fitted on about this many documents, none longer than MAX_SAMPLE_CHARS.
-SAMPLE_DOCUMENTS = 1_200
-MAX_SAMPLE_CHARS = 20_000
+#: How often the copies are averaged while the corpus is read once.
+ROUNDS = 3
+#: A corpus with fewer tokens is read by one task, several times but no more than MOST_PASSES.
+ENOUGH_TOKENS = 1_000_000
+MOST_PASSES = 10
+#: Tasks that add up the weights before they reach the driver.
+ADDING_TASKS = 16
 #: Slices of text in a block.
 BLOCK_SLICES = 3
 #: Added to every count, and the count of the one unseen token.
@@ -121,8 +126,8 @@ class CorpusModel(NamedTuple):
         return np.where(self.frequent[at] == hashes, self.symbols[at], len(self.frequent) + groups.astype(np.int64))
 
 
-def fit_model(docs: DataFrame, counts: DataFrame) -> CorpusModel:
-    """``docs``: the training documents; ``counts`` (hash, count, grp): all their tokens."""
+def fit_model(counts: DataFrame) -> CorpusModel:
+    """The model before its network is trained; ``counts`` (hash, count, grp): all training tokens."""
     end = int(END)
     total, distinct, ends = counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0), F.coalesce(F.sum(F.when(F.col("hash") == end, F.col("count"))), F.lit(0))
@@ -138,11 +143,52 @@ def fit_model(docs: DataFrame, counts: DataFrame) -> CorpusModel:
     hashes = np.array([end, *(r["hash"] for r in top)], dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     network = GatedNetwork(np.array([ends, *(r["count"] for r in top), *mass], dtype=float))
-    model = CorpusModel(total, distinct, hashes[order], order, mass, network)
-    sample = labelled_sample(docs.withColumn("_all", F.lit(1)), "_all", "doc_id", SAMPLE_DOCUMENTS, MAX_SAMPLE_CHARS)
-    if sample:
-        network.train(model.symbols_of(*tokens_of(pa.array([t for _, t in sample]))[:2]))
-    return model
+    return CorpusModel(total, distinct, hashes[order], order, mass, network)
+
+
+def train_network(model: CorpusModel, blocks: DataFrame) -> None:
+    """Train the model's network on the training documents of all blocks.
+
+    Each round takes its share of the blocks.  The averages are weighted by
+    the number of tokens that each copy was trained on.
+    """
+    passes = min(MOST_PASSES, -(-ENOUGH_TOKENS // max(model.total, 1)))
+    rounds = ROUNDS if passes == 1 else passes
+    weights = "tokens double, weights binary"
+
+    def total(rows):
+        tokens, summed = 0.0, 0.0
+        for n, vector in rows:
+            tokens, summed = tokens + n, summed + vector
+        if tokens:
+            yield pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([summed.tobytes()], pa.binary())], ["tokens", "weights"])
+
+    def add(batches):
+        return total((r["tokens"], np.frombuffer(r["weights"])) for batch in batches for r in batch.to_pylist())
+
+    for number in range(rounds):
+        shared = blocks.sparkSession.sparkContext.broadcast(model)
+        rates = [STEP * (1 - 0.9 * k / rounds) for k in (number, number + 1)]
+
+        def train(batches, shared=shared, rates=rates):
+            m, trained = shared.value, 0
+            network = copy.deepcopy(m.network)
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    learnt = ~np.repeat(np.frombuffer(row["held_out"], dtype=bool), np.frombuffer(row["lengths"], dtype="<u4"))
+                    symbols = m.symbols_of(np.frombuffer(row["hashes"], dtype=np.uint64), np.frombuffer(row["groups"], dtype=np.uint8))
+                    tokens = symbols[np.frombuffer(row["tokens"], dtype="<u4")[learnt]]
+                    network.train(np.concatenate(([0], tokens)), *rates)
+                    trained += len(tokens)
+            return total([(trained, trained * network.packed().astype(np.float64))] if trained else [])
+
+        mine = blocks.coalesce(1) if passes > 1 else blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == number)
+        copies = mine.select("held_out", "lengths", "tokens", "hashes", "groups").mapInArrow(train, weights)
+        sums = copies.repartition(ADDING_TASKS).mapInArrow(add, weights).collect()
+        if sums:
+            model.network.unpack(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums))
+        shared.unpersist()
 
 
 def document_scores(docs: DataFrame, parts: int = 10) -> DataFrame:
@@ -156,7 +202,9 @@ def document_scores(docs: DataFrame, parts: int = 10) -> DataFrame:
     blocks = checkpointed(tokenised_blocks(docs, parts))
     tokens = block_tokens(blocks)
     counts = checkpointed(tokens.groupBy("hash").agg(F.sum("count").alias("count"), F.min("grp").alias("grp")))
-    model = docs.sparkSession.sparkContext.broadcast(fit_model(docs.where(crc_remainder("doc_id", parts) != 0), counts))
+    fitted = fit_model(counts)
+    train_network(fitted, blocks)
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
     known = join_summary(tokens.select("hash", "block"), counts.select("hash", "count"), "hash")
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:

@@ -122,3 +122,12 @@ def test_language_model_scores(spark, odd_documents, no_documents):
     held_out = [r for r in got if r.held_out and r.n_tokens > 50]
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)  # the second word of a pair follows the first
     assert language_model.document_scores(no_documents).count() == 0
+
+
+def test_language_model_learns_word_order_from_long_texts(spark):
+    rnd = random.Random(3)
+    pairs = ["red apple", "green pear", "blue plum", "old tree"]
+    docs = [(i, " ".join(rnd.choice(pairs) for _ in range(2500))) for i in range(30)]  # over 20,000 characters each
+    got = language_model.document_scores(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    held_out = [r for r in got if r.held_out]
+    assert held_out and sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
