@@ -2,7 +2,7 @@
 
 Every paragraph is hashed to a wide vector, and a text's fingerprint is the
 sum of its paragraphs' vectors, modulo 2**64 in the digest lanes and modulo
-2**16 in the likeness lanes.  So paragraphs can be added or removed without
+2**32 in the likeness lanes.  So paragraphs can be added or removed without
 reading the rest, in any order.  The digest lanes tell equal texts from
 unequal ones.  The likeness lanes hold a signed count of the paragraph's
 three-word windows, so the angle between two fingerprints tells how much
@@ -41,7 +41,7 @@ def paragraph_sums(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(pa.array(texts, pa.large_string()))
     owner, n = words.owners(), len(words.starts)
     if not n:
-        return digests, np.zeros((len(texts), LIKENESS_LANES), dtype=np.uint16)
+        return digests, np.zeros((len(texts), LIKENESS_LANES), dtype=np.uint32)
     line = np.cumsum(words.data == 10)[words.starts] + owner  # texts and their lines get numbers of their own
     windows = words.hashes
     for back in (1, 2):
@@ -51,7 +51,7 @@ def paragraph_sums(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lane = owner * LIKENESS_LANES + (windows % np.uint64(LIKENESS_LANES)).astype(np.int64)
     sign = np.where(windows >> np.uint64(63), 1.0, -1.0)
     sums = np.bincount(lane, weights=sign, minlength=len(texts) * LIKENESS_LANES)
-    return digests, sums.astype(np.int64).astype(np.uint16).reshape(len(texts), LIKENESS_LANES)
+    return digests, sums.astype(np.int64).astype(np.uint32).reshape(len(texts), LIKENESS_LANES)
 
 
 def add(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def add(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Row by row, 1 for equal fingerprints, else the cosine of the likeness lanes, at least 0."""
-    x, y = (s[1].astype(np.int16).astype(np.float64) for s in (a, b))
+    x, y = (s[1].astype(np.int32).astype(np.float64) for s in (a, b))
     norms = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = np.clip((x * y).sum(axis=1) / np.maximum(norms, 1), 0, 1)
     return np.where((a[0] == b[0]).all(axis=1), 1.0, cosine)

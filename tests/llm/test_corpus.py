@@ -106,6 +106,11 @@ def test_fingerprints_add_up_in_any_order():
     assert fingerprints.likeness(row(2), row(4)) < 0.7
 
 
+def test_fingerprints_of_a_line_repeated_very_often():
+    sums = fingerprints.paragraph_sums(["a b c\n" * 40_000, "a b c\n" * 30_000])
+    assert fingerprints.likeness(*(tuple(s[i:i + 1] for s in sums) for i in (0, 1))) > 0.99
+
+
 def test_language_model_scores(spark, odd_documents, no_documents):
     rnd = random.Random(2)
     pairs = ["red apple", "green pear", "blue plum", "old tree"]
