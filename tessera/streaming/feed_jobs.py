@@ -39,8 +39,11 @@ FILES_PER_BATCH = 200
 
 
 def _feed(data_dir: str) -> str:
-    """The feed table of a data folder, one file or a folder of parts."""
-    return f"{data_dir}/device_feed.parquet"
+    """The feed table of a data folder, one file or a folder of parts.
+
+    A stream's path must name a folder unless it is a pattern, so this is one.
+    """
+    return f"{data_dir}/device_feed.parque[t]"
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
