@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 ZERO_DEVICE_ID = "00000000-0000-0000-0000-000000000000"
 
 
+def one_spelling(device) -> Column:
+    """A device id without outer white space and in lower case."""
+    return F.lower(F.btrim(_col(device), F.lit(" \t\n\x0b\x0c\r")))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geohash import cell_bounds, decode_cells, encode_cells, geohash, grid_bits
+from tessera.operators.components import join_summary
+from tessera.session import checkpointed
 
 # Neighbour directions, clockwise from north, with (dx, dy) cell offsets.
 DIRECTIONS = [
@@ -91,6 +95,31 @@ def prefix_rollup(tiles: DataFrame, precision: int = 7, col: str = "geo_hash", d
     )
 
 
+def merge_sparse_tiles(tiles: DataFrame, min_devices: int, precision: int = 7, col: str = "geo_hash",
+                       device: str = "device_id") -> DataFrame:
+    """Density per tile in which every tile shows at least ``min_devices`` devices.
+
+    A tile with fewer passes its rows on to the tile one character shorter,
+    where they count together with those of other such tiles, and so on.  Rows
+    that are still too few in tiles of one character are in no result.
+
+    The signals are read once, as counts per tile and device.  Every level
+    reads only what the level before it passed on: fewer than ``min_devices``
+    rows for each of its sparse tiles.
+    """
+    left = checkpointed(tiles.groupBy(col, device).agg(F.count(F.lit(1)).alias("_n")))
+    levels = []
+    for length in range(precision, 0, -1):
+        totals = checkpointed(left.groupBy(col).agg(F.sum("_n").alias("signal_count"), F.count(F.lit(1)).alias("device_count")))
+        levels.append(totals.where(F.col("device_count") >= min_devices).withColumn("precision", F.lit(length)))
+        if length > 1:
+            sparse = totals.where(F.col("device_count") < min_devices).select(col)
+            passed = join_summary(left, sparse, col, "left_semi")
+            shorter = F.substring(col, 1, length - 1).alias(col)
+            left = checkpointed(passed.groupBy(shorter, device).agg(F.sum("_n").alias("_n")))
+    return functools.reduce(DataFrame.unionByName, levels).select(col, "precision", "signal_count", "device_count")
+
+
 def daily_tile_locations(flat: DataFrame) -> DataFrame:
     """Nested view of daily tile rows: one row per (date, geo_hash) with
     its locations sorted by (utc_timestamp, device_id, latitude, longitude).

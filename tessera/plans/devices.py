@@ -17,6 +17,7 @@ from tessera.functions.timeparts import utc_date, utc_hour
 from tessera.functions.validity import ZERO_DEVICE_ID
 from tessera.operators import tracks
 from tessera.operators.proximity import radius_join
+from tessera.operators.trips import find_trips
 from tessera.session import checkpointed
 from tessera.sources.signals import load_table, valid_feed_signals, valid_pois, valid_signals
 
@@ -117,23 +118,32 @@ def device_tile_transitions(spark: SparkSession, data_dir: str, precision: int =
 
 def device_home_tile(spark: SparkSession, data_dir: str, precision: int = 7, night_hours: tuple[int, int] = (0, 5)) -> DataFrame:
     """Each device's likely home: the tile with the most nights holding a night fix."""
-    s = valid_signals(spark, data_dir).where(F.col("device_id") != F.lit(ZERO_DEVICE_ID))
-    night = s.where(utc_hour("utc_timestamp").between(*night_hours))
-    per_tile = (
-        night.withColumn("geo_hash", geohash("latitude", "longitude", precision))
-        .withColumn("date", utc_date("utc_timestamp"))
-        .groupBy("device_id", "geo_hash")
-        .agg(F.countDistinct("date").alias("nights"), F.count(F.lit(1)).alias("night_fixes"))
-    )
-    best = per_tile.groupBy("device_id").agg(
-        F.min(F.struct(-F.col("nights"), -F.col("night_fixes"), F.col("geo_hash"))).alias("_b")
+    return usual_tiles(valid_signals(spark, data_dir), night_hours, precision).select(
+        "device_id", "geo_hash", F.col("days").alias("nights"), F.col("fixes").alias("night_fixes")
     )
-    return best.select(
-        "device_id",
-        F.col("_b.geo_hash").alias("geo_hash"),
-        (-F.col("_b.col1")).alias("nights"),
-        (-F.col("_b.col2")).alias("night_fixes"),
+
+
+def usual_tiles(signals: DataFrame, hours: tuple[int, int], precision: int) -> DataFrame:
+    """(device_id, geo_hash, days, fixes): the tile in which each device is seen on
+    the most days during the given UTC hours (both included); ties go to more
+    fixes, then to the smaller tile."""
+    known = signals.where((F.col("device_id") != F.lit(ZERO_DEVICE_ID)) & utc_hour("utc_timestamp").between(*hours))
+    per_tile = known.groupBy("device_id", geohash("latitude", "longitude", precision).alias("geo_hash")).agg(
+        F.countDistinct(utc_date("utc_timestamp")).alias("days"), F.count(F.lit(1)).alias("fixes")
     )
+    order = F.struct(-F.col("days"), -F.col("fixes"), F.col("geo_hash"))
+    best = per_tile.groupBy("device_id").agg(F.min_by(F.struct("geo_hash", "days", "fixes"), order).alias("_best"))
+    return best.select("device_id", "_best.*")
+
+
+def commute_flows(
+    spark: SparkSession, data_dir: str, home_hours: tuple[int, int] = (0, 5), work_hours: tuple[int, int] = (9, 16), precision: int = 6
+) -> DataFrame:
+    """Devices per pair of home and work tile; a device that lacks either is left out."""
+    signals = valid_signals(spark, data_dir)
+    home = usual_tiles(signals, home_hours, precision).select("device_id", F.col("geo_hash").alias("home_tile"))
+    work = usual_tiles(signals, work_hours, precision).select("device_id", F.col("geo_hash").alias("work_tile"))
+    return home.join(work, "device_id").groupBy("home_tile", "work_tile").agg(F.count(F.lit(1)).alias("devices"))
 
 
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +223,12 @@ def signal_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 def poi_visits(spark: SparkSession, data_dir: str, radius_m: float = 60.0, gap_ms: int = GAP_MS) -> DataFrame:
     """Visits: runs of a device's fixes within 60 m of a POI, split by gaps over 30 minutes."""
-    fixes = distinct_fixes(valid_signals(spark, data_dir))
-    near = checkpointed(radius_join(fixes, valid_pois(spark, data_dir), radius_m).select(*FIX_COLS, "poi_id"))
+    return visits_of(valid_signals(spark, data_dir), valid_pois(spark, data_dir), radius_m, gap_ms)
+
+
+def visits_of(signals: DataFrame, pois: DataFrame, radius_m: float, gap_ms: int) -> DataFrame:
+    """One row per visit of a device to a POI: first and last time, fixes and dwell time."""
+    near = checkpointed(radius_join(distinct_fixes(signals), pois, radius_m).select(*FIX_COLS, "poi_id"))
     visits = tracks.gap_sessions(near, ["device_id", "poi_id"], "utc_timestamp", gap_ms, order=ORDER)
     return visits.select(
         "device_id", "poi_id", "start_ms", "end_ms", F.col("rows").alias("fixes"),
@@ -234,6 +248,20 @@ def poi_dwell_stats(spark: SparkSession, data_dir: str, radius_m: float = 60.0,
     )
 
 
+def poi_dwell_by_hour(spark: SparkSession, data_dir: str, radius_m: float = 60.0, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per POI and UTC hour of arrival: visits and their median dwell time."""
+    visits = visits_of(valid_signals(spark, data_dir, "signal_tracks"), valid_pois(spark, data_dir), radius_m, gap_ms)
+    return visits.groupBy("poi_id", utc_hour("start_ms").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dwell_ms)").cast("long").alias("median_dwell_ms"),
+    )
+
+
+def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of every device between its stays, with ends, times and distance."""
+    return find_trips(distinct_fixes(valid_signals(spark, data_dir, "signal_tracks")))
+
+
 def device_tile_dwell_totals(spark: SparkSession, data_dir: str, gap_ms: int = GAP_MS, precision: int = 7) -> DataFrame:
     """Time each device spends per precision-7 tile, summed over its stays.
 

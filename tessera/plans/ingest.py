@@ -27,6 +27,7 @@ from tessera.operators.latest import STORE_COLUMNS, keyed_positions, latest_of
 from tessera.operators.proximity import size_checked_broadcast
 from tessera.session import run_dir
 from tessera.sinks import store as S
+from tessera.sinks.loads import append_load, read_loads
 from tessera.sinks.snapshot import write_indexed_snapshot
 from tessera.sources.signals import (
     flatten_signals,
@@ -106,6 +107,28 @@ def daily_tile_regroup(
     return daily_tile_locations(stored).select("date", "geo_hash", "year", "month", "day", "locations")
 
 
+def append_daily_signals(
+    store: str, load: str, raw: DataFrame, struct_name: str = "group", precision: int = 6, prefix_len: int = 3
+) -> bool:
+    """Add nested signals to a daily tile store as the load of that name.
+
+    Every valid row is stored, repeats included; the others are set aside with
+    their reason.  Files of earlier loads stay as they are, and a load that the
+    store already has changes nothing (see ``tessera.sinks.loads``).
+    """
+    tagged = flatten_signals(raw, struct_name, [struct_name]).withColumn("reject_reason", signal_reject_reason(struct_name)).drop(struct_name)
+    rows = S.daily_rows(tagged.where(F.col("reject_reason").isNull()), precision, prefix_len)
+    return append_load(store, load, rows, S.DAILY_ORDER, rejects=tagged.where(F.col("reject_reason").isNotNull()))
+
+
+def daily_store_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the raw signals by day and tile, append the SDK feed, and read the store back."""
+    store = f"{_out(spark, out_dir, 'daily_store_append')}/store"
+    append_daily_signals(store, "signal_raw", read_signals(spark, table_path(data_dir, "signal_raw")))
+    append_daily_signals(store, "device_feed", read_device_feed(spark, table_path(data_dir, "device_feed")), "geo_location")
+    return read_loads(spark, store, S.DAILY_SCHEMA).select("geo_hash", *S.PARTITION_KEYS, *SIGNAL_COLS)
+
+
 def feed_ingest_hourly(
     spark: SparkSession, data_dir: str, precision: int = 7, prefix_len: int = 3, out_dir: str | None = None
 ) -> DataFrame:
@@ -189,6 +212,22 @@ def hourly_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.table(table).select(*S.HOURLY_COLUMNS)
 
 
+def hourly_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the hourly store with the UTC hour as its last partition level,
+    and list what each hour holds.
+
+    Spark keeps the rows of a folder in one task unless they are many, so a
+    folder gets one file and not one from every task.
+    """
+    out = _out(spark, out_dir, "hourly_partitioned_store")
+    stored = load_table(spark, data_dir, "hourly_positions").select(*S.HOURLY_COLUMNS)
+    S.write_partitioned(stored, f"{out}/store", ["geo_hash", "utc_timestamp", "device_id"], few_files=True, keys=[*S.PARTITION_KEYS, "hour"])
+    return S.read_hourly_store(spark, f"{out}/store").groupBy("year", "month", "day", "hour").agg(
+        F.count(F.lit(1)).alias("positions"), F.countDistinct("device_id").alias("devices"), F.countDistinct("geo_hash").alias("tiles"),
+        F.min("utc_timestamp").alias("first_ms"), F.max("utc_timestamp").alias("last_ms"),
+    )
+
+
 def store_bbox_query(
     spark: SparkSession,
     data_dir: str,

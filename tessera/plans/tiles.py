@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import label_padded, label_plain, utc_date, with_utc_parts
+from tessera.functions.validity import one_spelling
 from tessera.operators import proximity, tiles as T
 from tessera.session import checkpointed
 from tessera.sources.signals import (
@@ -126,6 +127,13 @@ def tile_prefix_rollup(spark: SparkSession, data_dir: str, precision: int = 7) -
     return T.prefix_rollup(_tiled(spark, data_dir, precision), precision)
 
 
+def private_tile_density(spark: SparkSession, data_dir: str, min_devices: int = 10, precision: int = 7) -> DataFrame:
+    """Signals and devices per tile, fit for publishing: tiles with fewer than
+    ten devices merge into larger ones."""
+    tiled = _tiled(spark, data_dir, precision).select("geo_hash", one_spelling("device_id").alias("device_id"))
+    return T.merge_sparse_tiles(tiled, min_devices, precision)
+
+
 def tile_stratified_sample(
     spark: SparkSession, data_dir: str, k: int = 100, precision: int = 5, seed: int = 17
 ) -> DataFrame:

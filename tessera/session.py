@@ -7,12 +7,13 @@ local-mode session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.files import make_folder
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,14 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root.
-
-    The local-filesystem folders it names are created; remote ones are
-    created by Spark's writers.
-    """
+    """A fresh folder for one run of ``job`` under the checkpoint root."""
     path = f"{checkpoint_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    make_folder(path)
     return path
 
 
@@ -80,8 +76,7 @@ def run_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     if out_dir is None:
         return work_dir(spark, job)
     path = f"{out_dir.rstrip('/')}/{job}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    make_folder(path)
     return path
 
 

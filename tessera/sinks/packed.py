@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +27,17 @@ def pack_doubles(lats: pd.Series, lons: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def pack_points(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per group of ``keys``: ``point_count`` and ``payload`` with
-    the group's points in ascending ``order``, 16 bytes per point."""
+def pack_points(df: DataFrame, keys: list[str], order: list[str], totals: dict[str, Column] | None = None) -> DataFrame:
+    """One row per group of ``keys``: ``point_count``, any further ``totals``
+    by name, and ``payload`` with the group's points in ascending ``order``,
+    16 bytes per point."""
+    totals = totals or {}
     pts = F.struct(*[F.col(c) for c in order], F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    grouped = df.groupBy(*keys).agg(F.sort_array(F.collect_list(pts)).alias("_pts"))
+    grouped = df.groupBy(*keys).agg(F.sort_array(F.collect_list(pts)).alias("_pts"), *(c.alias(n) for n, c in totals.items()))
     return grouped.select(
         *keys,
         F.size("_pts").cast("long").alias("point_count"),
+        *totals,
         pack_doubles(F.col("_pts._lat"), F.col("_pts._lon")).alias("payload"),
     )
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "signal_raw", "device_feed", "pois", "point_lines", "packed_files",
-    "location_records", "hourly_positions",
+    "location_records", "hourly_positions", "signal_tracks",
 ]
 
 

@@ -194,3 +194,17 @@ def test_readers_check_the_struct_name(spark, sf001):
     with pytest.raises(ValueError):
         read_device_feed(spark, f"{sf001}/signal_raw.parquet")
     assert read_signals(spark, f"{sf001}/device_feed.parquet", "geo_location").count() > 0
+
+
+def test_repaired_packed_store_has_every_point_in_its_tile(spark, sf01, scratch):
+    files = spark.read.parquet(f"{sf01}/packed_files.parquet").select("path", "content")
+    want = sorted(p for r in files.collect() for p in _python_decode(bytes(r.content)) if _valid(*p))
+    got = I.packed_store_repair(spark, sf01, out_dir=scratch)
+    rows = got.collect()
+    assert sorted(p for r in rows for p in _python_decode(bytes(r.payload))) == want
+    assert sum(r.point_count for r in rows) == len(want) and sum(r.moved_count for r in rows) > 0
+    assert len({r.folder for r in rows}) == len(rows) and all(r.folder.startswith(f"{r.geo_hash}/") for r in rows)
+    again = got.select(F.concat(F.lit("store/"), "folder", F.lit("/x.bin")).alias("path"), F.col("payload").alias("content"))
+    folders, rejects = I.repaired_folders(again)
+    assert folders.agg(F.sum("moved_count")).first()[0] == 0 and rejects.count() == 0
+    assert sorted(map(tuple, folders.select("folder", "point_count").collect())) == sorted((r.folder, r.point_count) for r in rows)
