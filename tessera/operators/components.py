@@ -9,18 +9,28 @@ Components in MapReduce and Beyond", SoCC 2014).  When the edge set stops
 changing it is a set of stars whose centre is each component's smallest
 node.
 
-Vertex ids may be any orderable type (long, string, struct).  Edges are
-checkpointed every round in the shared checkpoint folder, so the lineage
-stays short and a lost executor only recomputes one round.
+Before and after every round each task replaces its own edges by stars, with
+a union-find.  That leaves fewer edges and shorter paths, and as soon as one
+task can hold all edges that are left, it finishes the job.
+
+Vertex ids may be numbers, strings or binary.  Edges are checkpointed every
+round in the shared checkpoint folder, so the lineage stays short and a lost
+executor only recomputes one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import checkpointed
 
+#: So many edges are few enough for one task, with its union-find in memory.
+EDGES_PER_TASK = 250_000
+
 
 def _orient(edges: DataFrame) -> DataFrame:
     """Edges as (src, dst) with src > dst, no self loops, no duplicates."""
@@ -64,16 +74,48 @@ def _contents(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """The edges of each task replaced by fewer that connect the same vertices:
+    every vertex is linked with the smallest one that it reaches there."""
+
+    def stars(parent: dict, types: pa.Schema) -> pa.RecordBatch:
+        links = [(v, root) for v in parent if (root := _root(parent, v)) != v]
+        return pa.RecordBatch.from_arrays([pa.array([e[i] for e in links], types.field(i).type) for i in (0, 1)], schema=types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+        for batch in batches:
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                a, b = _root(parent, a), _root(parent, b)
+                parent[max(a, b)] = min(a, b)
+            if len(parent) > 2 * EDGES_PER_TASK:
+                yield stars(parent, batch.schema)
+                parent = {}
+        if parent:
+            yield stars(parent, batch.schema)
+
+    linked = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    return linked.mapInArrow(run, linked.schema)
+
+
+def _root(parent: dict, vertex):
+    """The smallest vertex known to be connected with ``vertex``; halves the path to it."""
+    parent.setdefault(vertex, vertex)
+    while parent[vertex] != vertex:
+        parent[vertex] = parent[parent[vertex]]
+        vertex = parent[vertex]
+    return vertex
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component): every vertex of ``edges`` (columns src, dst) with
     the smallest vertex of its component.  Runs until nothing changes."""
-    current = checkpointed(_orient(edges))
-    contents = _contents(current)
-    while contents[0]:
-        current = checkpointed(_small_star(_large_star(current)))
-        before, contents = contents, _contents(current)
-        if contents == before:
+    current, before = checkpointed(_local_stars(edges)), None
+    while (contents := _contents(current)) != before:
+        if contents[0] <= EDGES_PER_TASK:
+            current = checkpointed(_local_stars(current.coalesce(1)))
             break
+        current, before = checkpointed(_local_stars(_small_star(_large_star(current)))), contents
     roots = current.select(F.col("dst").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     members = current.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
     return members.unionByName(roots)

@@ -2,7 +2,11 @@
 
 import random
 
+import pytest
+
+from tessera.operators import components
 from tessera.operators.components import connected_components, star_edges
+from tessera.session import checkpointed
 
 
 def union_find(edges):
@@ -22,7 +26,9 @@ def union_find(edges):
     return {v: find(v) for v in list(parent)}
 
 
-def test_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("edges_per_task", [components.EDGES_PER_TASK, 20])
+def test_chains_stars_and_cycles(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     rnd = random.Random(5)
     edges = [(i, i + 1) for i in range(200)]  # a long chain
     edges += [(1000, 1000 + k) for k in range(1, 50)]  # a star
@@ -35,6 +41,15 @@ def test_chains_stars_and_cycles(spark):
     assert got == want
 
 
+def test_a_long_chain_takes_few_checkpoints(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
+    monkeypatch.setattr(components, "checkpointed", lambda df: made.append(df) or checkpointed(df))
+    chain = spark.range(0, 3000, 1, 6).selectExpr("id AS src", "id + 1 AS dst")
+    assert connected_components(chain).where("component != 0").count() == 0
+    assert len(made) <= 4
+
+
 def test_string_vertices_and_star_edges(spark):
     members = [("s1", "b"), ("s1", "a"), ("s1", "c"), ("s2", "c"), ("s2", "d"), ("s3", "x"), ("s3", "y"), ("s4", "lonely")]
     df = spark.createDataFrame(members, "slot string, device string")
