@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts, read_documents, text_slices
-from tessera.llm.samples import crc_remainder, labelled_sample
+from tessera.llm.samples import collect_texts, crc_remainder, draw_rows
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The model is fitted on at most about this many texts of each language.
+#: The model is fitted on at most about so many texts and characters of each language.
 TEXTS_PER_LANGUAGE = 600
-MAX_SAMPLE_CHARS = 20_000
+MAX_SAMPLE_CHARS = 2_000_000
 #: Share of the sample kept back to calibrate the rejection.
 CALIBRATION = 5
 #: A text is rejected beyond this multiple of the deviation that this share of the
@@ -195,7 +195,8 @@ def fit_models(sample: list[tuple[str, str]]) -> LanguageModels | None:
 
 def fit_language_models(docs: DataFrame) -> LanguageModels | None:
     """Fit on rows of ``docs`` (doc_id, text, lang) whose lang is not null."""
-    return fit_models(labelled_sample(docs, "lang", "doc_id", TEXTS_PER_LANGUAGE, MAX_SAMPLE_CHARS))
+    drawn = draw_rows(docs.select("doc_id", "text", "lang"), "lang", "doc_id", TEXTS_PER_LANGUAGE)
+    return fit_models(collect_texts(drawn, "lang", "doc_id", MAX_SAMPLE_CHARS))
 
 
 def verdicts(models: LanguageModels | None, texts: list[str]) -> tuple[np.ndarray, ...]:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts, mix, powers, read_documents, words_of
-from tessera.llm.samples import crc_remainder, labelled_sample
+from tessera.llm.samples import collect_texts, crc_remainder, draw_rows
 
 BUCKETS = 1 << 20
-#: The classifier is fitted on at most about this many texts of each label.
+#: The classifier is fitted on at most about so many texts and characters of each label.
 TEXTS_PER_LABEL = 2_500
-MAX_SAMPLE_CHARS = 20_000
+MAX_SAMPLE_CHARS = 10_000_000
 EPOCHS = 6
 #: Scores from here on predict label 1.
 THRESHOLD = 0.3
@@ -108,9 +108,14 @@ def fit_weights(sample: list[tuple[int, str]]) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Fit on the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) covers."""
+    """Fit on the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) covers.
+
+    The sample is drawn from the labels alone, so it is known to be small before
+    any text is read.
+    """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    return fit_weights(labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "quality", "doc_id", TEXTS_PER_LABEL, MAX_SAMPLE_CHARS))
+    drawn = F.broadcast(draw_rows(known, "quality", "doc_id", TEXTS_PER_LABEL))
+    return fit_weights(collect_texts(docs.select("doc_id", "text").join(drawn, "doc_id"), "quality", "doc_id", MAX_SAMPLE_CHARS))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
