@@ -4,12 +4,12 @@ The standard library's parser streams events; each block of text becomes a
 line with the number of tags met on the way to it.  The lines' text-to-tag
 ratios are smoothed with a Gaussian and split into two clusters.  Lines of
 the dense cluster show where the content is.  From the smallest element that
-holds nearly all of their text, the content region grows over all elements
-around it until one also holds text marked as no content; an article or main
-element is always taken whole.  All blocks of the region are kept, short
-paragraphs too.  Elements that say they are no content
-(menus, footers, forms, adverts, comments and so on) are left out at any
-density.
+holds nearly all of their text, the content region grows over the elements
+around it, until one also holds text marked as no content or adds mostly
+links; an article or main element is always taken whole.  The region's blocks
+are kept, short paragraphs too, but outside an article no sparse line of links
+is.  Elements that say they are no content (menus, footers, forms, adverts,
+comments and so on) are left out at any density.
 """
 
 from __future__ import annotations
@@ -47,6 +47,12 @@ NOT_CONTENT = frozenset(
     "promoted promotion related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Words that name a part's look, not its purpose.  In an article, a name such as
+#: ``notice-of-motion`` marks no menu or notice, but ``notice-box`` does.
+LAYOUT = frozenset(
+    "area bar block body box button buttons col column container content form group icons inner item items "
+    "label link links list main outer panel row section slot text thread title top bottom unit wrap wrapper".split()
+)
 #: Blocks that a new block of the same kind ends, as their end tags may be left out.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 #: Blocks that end an open paragraph.
@@ -61,6 +67,8 @@ WHOLE = frozenset(("article", "main"))
 #: Share of the dense lines' text that the content region holds.
 REGION_SHARE = 0.9
 SMOOTHING = 1.0
+#: Share of a line's text in links from which it is a line of links.
+LINK_SHARE = 0.8
 
 EXTRACTED = "page_id long, url string, text string, n_chars long"
 
@@ -81,19 +89,22 @@ class LineParser(HTMLParser):
         self.elements = [Element("", -1, False)]
         self.stack = [0]
         self.lines: list[tuple[str, int, int]] = []  # text, element, tags
+        self.link_chars: list[int] = []  # of each line
         self.left_out: list[int] = []  # elements with text that is marked as no content
         self._text: list[str] = []
-        self._tags = 0
+        self._tags = self._linked = self._links = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
             block = next(e for e in reversed(self.stack) if self.elements[e].tag not in INLINE)
             self.lines.append((text, block, self._tags))
+            self.link_chars.append(self._linked)
             self._tags = 0
-        self._text = []
+        self._text, self._linked = [], 0
 
     def _pop_to(self, position: int) -> None:
+        self._links -= sum(self.elements[e].tag == "a" for e in self.stack[position:])
         del self.stack[position:]
 
     def _close_open(self, tags: frozenset[str] | set[str], barriers: frozenset[str]) -> None:
@@ -119,6 +130,7 @@ class LineParser(HTMLParser):
         dropped = self.elements[parent].dropped or tag in SKIPPED or self._marked(tag, attrs)
         self.elements.append(Element(tag, parent, dropped))
         self.stack.append(len(self.elements) - 1)
+        self._links += tag == "a"
 
     def _marked(self, tag: str, attrs) -> bool:
         inside = any(self.elements[e].tag in ("article", "main") for e in self.stack)
@@ -127,10 +139,12 @@ class LineParser(HTMLParser):
         if tag in ("html", "body", "article", "main"):
             return False
         for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                found = {w.lower() for w in _words(value)} & NOT_CONTENT
-                if found - ({"header"} if inside else set()):
-                    return True
+            if name in ("class", "id", "role") and value and tag not in INLINE:
+                for part in value.split():
+                    words = {w.lower() for w in _words(part)}
+                    found = words & NOT_CONTENT - ({"header"} if inside else set())
+                    if found and not (inside and words - NOT_CONTENT - LAYOUT):
+                        return True
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
         return False
@@ -155,6 +169,8 @@ class LineParser(HTMLParser):
     def handle_data(self, data):
         if not self.elements[self.stack[-1]].dropped:
             self._text.append(data)
+            if self._links:
+                self._linked += len(data)
         elif self.elements[self.stack[-1]].tag not in UNSEEN and not data.isspace():
             self.left_out.append(self.stack[-1])
 
@@ -192,27 +208,31 @@ def main_text(html: str) -> str:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines])
     content = dense(smooth(sizes / np.array([max(1, tags) for _, _, tags in lines])))
-    held = np.zeros(len(elements))
-    for (_, element, _), size, keep in zip(lines, sizes, content):
-        if keep:
-            held[element] += size
+    links = np.array(parser.link_chars) >= LINK_SHARE * sizes
+    block = [element for _, element, _ in lines]
+    held, in_links, in_all = (np.bincount(block, weights=w * sizes, minlength=len(elements)) for w in (content, links, 1))
     left_out = np.bincount(parser.left_out, minlength=len(elements))
     for e in range(len(elements) - 1, 0, -1):  # a child comes after its parent
-        held[elements[e].parent] += held[e]
-        left_out[elements[e].parent] += left_out[e]
+        for sums in (held, in_links, in_all, left_out):
+            sums[elements[e].parent] += sums[e]
     region, total = 0, held[0]
     for e in range(1, len(elements)):
         if elements[region].tag in WHOLE:
             break
         if held[e] >= REGION_SHARE * total and elements[e].parent == region and elements[e].tag not in NO_REGION:
             region = e
-    while region and elements[region].tag not in WHOLE and left_out[elements[region].parent] == left_out[region]:
-        region = elements[region].parent
-    inside = np.zeros(len(elements), dtype=bool)
+    while region and elements[region].tag not in WHOLE:
+        around = elements[region].parent
+        if left_out[around] > left_out[region] or 2 * (in_links[around] - in_links[region]) > in_all[around] - in_all[region]:
+            break
+        region = around
+    inside, article = np.zeros((2, len(elements)), dtype=bool)
     inside[region] = True
-    for e in range(region + 1, len(elements)):
-        inside[e] = inside[elements[e].parent]
-    return " ".join(text for text, element, _ in lines if inside[element])
+    for e in range(1, len(elements)):
+        inside[e] |= inside[elements[e].parent]
+        article[e] = elements[e].tag in WHOLE or article[elements[e].parent]
+    kept = inside[block] & (content | ~links | article[block] | links.all())
+    return " ".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
