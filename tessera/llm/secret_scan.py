@@ -4,9 +4,10 @@ Three formats are found by pattern alone.  Any other value that a text
 assigns to something named like a credential is judged by its guess cost:
 a dynamic programme finds the cheapest way to build it from common words,
 dates, repeats, sequences, keyboard walks and brute force.  Placeholders
-such as ``password = changeme`` are cheap; real secrets are not.  Values of
-letters alone may be plain prose, as in ``the secret is patience``, so they
-are also split into the words of a tokenizer's vocabulary.
+such as ``password = changeme`` are cheap; real secrets are not.  Values may
+also be plain prose or code, as in ``the secret is well-known`` and ``auth =
+config.load_key(path)``.  So only the parts of a value count that are no words
+of a tokenizer's vocabulary.
 """
 
 from __future__ import annotations
@@ -57,6 +58,9 @@ _DATE = re.compile(
     r"(?:19|20)\d\d([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])"
     r"|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d"
 )
+#: Signs that join words in prose, names, calls and addresses.
+_JOINTS = re.compile(r"[-._/():,;=&?\[\]{}<>]+")
+_CAMEL = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^A-Za-z]+")
 _LEET = str.maketrans("@4301!$57", "aaeoiisst")
 
 
@@ -155,6 +159,19 @@ def guess_cost(value: str) -> float:
     return best.get(n, math.inf)
 
 
+def _is_written(part: str) -> bool:
+    """Whether a part of a value is a short number, or a word or several in camel case."""
+    if part.isdigit():
+        return len(part) <= 4
+    words = _written_words()
+    return part.isalpha() and (all(w.lower() in words for w in _CAMEL.findall(part)) or part[1:].islower() and guess_cost(part) < MIN_GUESSES)
+
+
+def secret_cost(value: str) -> float:
+    """log10 of the guesses for the parts of ``value`` that no one writes in prose or code."""
+    return sum(guess_cost(part) for part in _JOINTS.split(value) if part and not _is_written(part))
+
+
 def find_spans(text: str) -> list[Span]:
     """All secrets of a text in order of start, then kind; code points, end exclusive.
 
@@ -174,7 +191,7 @@ def find_spans(text: str) -> list[Span]:
             end = start + len(value)
             if len(value) < 6 or any(s.start < end and start < s.end for s in fixed):
                 continue
-            if guess_cost(value) >= MIN_GUESSES:
+            if min(guess_cost(value), secret_cost(value)) >= MIN_GUESSES:
                 spans.append(Span("guess", start, end))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
