@@ -11,14 +11,25 @@ from __future__ import annotations
 import numpy as np
 
 STATE = 32
-LANES, WINDOW = 96, 24
-STEP = 0.01
+LANES, WINDOW = 256, 24
+#: Shorter texts are cut into fewer lanes, to be learnt in so many windows.
+WINDOWS = 200
+STEP = 0.02
 
 
 def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
 
+def _softmax(logits: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the chosen column of each row, and of all columns."""
+    if logits.max() > 60:
+        logits -= logits.max(axis=1, keepdims=True)
+    p = np.exp(logits, out=logits)
+    p /= (p @ np.ones(p.shape[1], dtype=p.dtype))[:, None]
+    return p[rows, chosen], p
+
+
 class GatedNetwork:
     """Symbols 0 to n - 1; symbol 0 ends a document and also begins one."""
 
@@ -55,40 +66,35 @@ class GatedNetwork:
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
         """Natural log probability of each target after its state.
 
-        With ``gradients``, adds the output weights' gradients of the negative
-        sum to it and also returns the gradient by state.
+        With ``gradients``, sets the output weights' gradients of the negative
+        sum in it and also returns the gradient by state.
         """
-        w, cls = self.weights, self.cls[targets]
+        w, order = self.weights, np.argsort(self.cls[targets], kind="stable")
+        states, cls, within = states[order], self.cls[targets[order]], self.within[targets[order]]
         rows = np.arange(len(targets))
-        logits = states @ w["class_out"] + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        p = np.exp(logits)
-        total = p.sum(axis=1)
-        out = logits[rows, cls] - np.log(total)
+        chosen, p = _softmax(states @ w["class_out"] + w["class_bias"], rows, cls)
         if gradients is not None:
-            p /= total[:, None]
             p[rows, cls] -= 1
-            gradients["class_out"] += states.T @ p
-            gradients["class_bias"] += p.sum(axis=0)
+            gradients["class_out"], gradients["class_bias"] = states.T @ p, p.sum(axis=0)
+            gradients["word_out"], gradients["word_bias"] = np.zeros_like(w["word_out"]), np.zeros_like(w["word_bias"])
             by_state = p @ w["class_out"].T
-        order = np.argsort(cls, kind="stable")
-        bounds = np.searchsorted(cls[order], np.arange(self.classes + 1))
+        bounds = np.searchsorted(cls, np.arange(self.classes + 1))
         for c in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[c]:bounds[c + 1]]
-            h, within = states[own], self.within[targets[own]]
-            logits = h @ w["word_out"][c] + w["word_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            p = np.exp(logits)
-            total = p.sum(axis=1)
-            at = np.arange(len(own))
-            out[own] += logits[at, within] - np.log(total)
+            own = slice(bounds[c], bounds[c + 1])
+            h, at = states[own], rows[:bounds[c + 1] - bounds[c]]
+            probability, p = _softmax(h @ w["word_out"][c] + w["word_bias"][c], at, within[own])
+            chosen[own] *= probability
             if gradients is not None:
-                p /= total[:, None]
-                p[at, within] -= 1
-                gradients["word_out"][c] += h.T @ p
-                gradients["word_bias"][c] += p.sum(axis=0)
+                p[at, within[own]] -= 1
+                gradients["word_out"][c], gradients["word_bias"][c] = h.T @ p, p.sum(axis=0)
                 by_state[own] += p @ w["word_out"][c].T
-        return out if gradients is None else (out, by_state)
+        out = np.empty_like(chosen)
+        out[order] = np.log(np.maximum(chosen, np.float32(1e-37)))
+        if gradients is None:
+            return out
+        placed = np.empty_like(by_state)
+        placed[order] = by_state
+        return out, placed
 
     def train(self, symbols: np.ndarray, first_rate: float = STEP, last_rate: float = STEP / 10) -> None:
         """Fit to documents that follow one another, each ended by symbol 0.
@@ -99,7 +105,7 @@ class GatedNetwork:
         n = len(symbols) - 1
         if n < 1:
             return
-        count = min(LANES, -(-n // WINDOW))
+        count = min(LANES, -(-n // (WINDOW * WINDOWS)))
         length = -(-n // count)
         starts = np.linspace(0, n - length, count).astype(np.int64)
         lanes = symbols[starts + np.arange(length + 1)[:, None]]
@@ -107,13 +113,14 @@ class GatedNetwork:
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         h = np.zeros((count, STATE), dtype=np.float32)
         for steps, start in enumerate(range(0, length, WINDOW), 1):
-            gradients, h = self._window(lanes[start:start + WINDOW + 1], h)
-            rate = first_rate + (last_rate - first_rate) * start / length
+            gradients, used, h = self._window(lanes[start:start + WINDOW + 1], h)
+            rate = (first_rate + (last_rate - first_rate) * start / length) / (1 - 0.9 ** steps)
             for k, g in gradients.items():
+                rows = used if k == "inputs" else slice(None)  # only symbols that occur in the window
                 g /= count
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= rate * (mean[k] / (1 - 0.9 ** steps)) / (np.sqrt(square[k] / (1 - 0.99 ** steps)) + 1e-4)
+                mean[k][rows] = m = 0.9 * mean[k][rows] + np.float32(0.1) * g
+                square[k][rows] = v = 0.99 * square[k][rows] + np.float32(0.01) * (g * g)
+                self.weights[k][rows] -= np.float32(rate) * m / (np.sqrt(v / np.float32(1 - 0.99 ** steps)) + np.float32(1e-4))
 
     def packed(self) -> np.ndarray:
         """All weights as one vector."""
@@ -124,33 +131,37 @@ class GatedNetwork:
         parts = np.split(vector.astype(np.float32), ends)
         self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts)}
 
-    def _window(self, symbols: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
-        gradients = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        kept, states = [], []
-        for x in symbols[:-1]:
-            h = np.where((x == 0)[:, None], np.float32(0), h)  # a new document begins
+    def _window(self, symbols: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+        """Gradients of one window, the symbols that those of the inputs are for, and the last state."""
+        gradients: dict = {}
+        kept, states = [], np.empty((len(symbols) - 1, *h.shape), dtype=np.float32)
+        for t, x in enumerate(symbols[:-1]):
+            h = h * (x != 0)[:, None]  # a new document begins
             after, *parts = self.step(x, h)
             kept.append((x, h, *parts))
-            states.append(after)
-            h = after
-        _, by_state = self.log_probabilities(np.concatenate(states), symbols[1:].ravel(), gradients)
-        by_state = by_state.reshape(len(states), -1, STATE)
-        back = np.zeros_like(h)
+            states[t] = h = after
+        _, by_state = self.log_probabilities(states.reshape(-1, STATE), symbols[1:].ravel(), gradients)
+        by_state = by_state.reshape(states.shape)
+        back, recurrent = np.zeros_like(h), np.ascontiguousarray(self.weights["recurrent"].T)
         by_input = np.empty((len(states), len(h), 3 * STATE), dtype=np.float32)
+        by_own = np.empty_like(by_input)
         for t in range(len(states) - 1, -1, -1):
             x, before, update, reset, new, own_new = kept[t]
             d = back + by_state[t]
             d_new = d * (1 - update) * (1 - new * new)
-            by_gates = by_input[t]
-            by_gates[:, :STATE] = d * (before - new) * update * (1 - update)
-            by_gates[:, STATE:2 * STATE] = d_new * own_new * reset * (1 - reset)
-            by_gates[:, 2 * STATE:] = d_new
-            by_own = by_gates.copy()
-            by_own[:, 2 * STATE:] *= reset
-            gradients["recurrent"] += before.T @ by_own
-            back = np.where((x == 0)[:, None], np.float32(0), d * update + by_own @ self.weights["recurrent"].T)
-        np.add.at(gradients["inputs"], symbols[:-1].ravel(), by_input.reshape(-1, 3 * STATE))
-        return gradients, h
+            by_input[t, :, :STATE] = d * (before - new) * update * (1 - update)
+            by_input[t, :, STATE:2 * STATE] = d_new * own_new * reset * (1 - reset)
+            by_input[t, :, 2 * STATE:] = d_new
+            by_own[t, :, :2 * STATE] = by_input[t, :, :2 * STATE]
+            by_own[t, :, 2 * STATE:] = d_new * reset
+            back = (d * update + by_own[t] @ recurrent) * (x != 0)[:, None]
+        befores = np.concatenate([k[1] for k in kept])
+        gradients["recurrent"] = befores.T @ by_own.reshape(-1, 3 * STATE)
+        inputs = symbols[:-1].ravel()
+        order = np.argsort(inputs, kind="stable")
+        starts = np.flatnonzero(np.diff(inputs[order], prepend=-1))
+        gradients["inputs"] = np.add.reduceat(by_input.reshape(-1, 3 * STATE)[order], starts)
+        return gradients, inputs[order[starts]], h
 
     def score(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, batch: int = 100_000) -> np.ndarray:
         """Log probability of every symbol of whole documents, which lie in

@@ -32,11 +32,10 @@ FREQUENT = 2_000
 GROUPS = 64
 #: How often the copies are averaged while the corpus is read once.
 ROUNDS = 3
-#: A corpus with fewer tokens is read by one task, several times but no more than MOST_PASSES.
-ENOUGH_TOKENS = 1_000_000
-MOST_PASSES = 10
 #: Tasks that add up the weights before they reach the driver.
 ADDING_TASKS = 16
+#: A block's number is that of its partition, and in these low bits its own.
+BLOCK_BITS = 33
 #: Slices of text in a block.
 BLOCK_SLICES = 3
 #: Added to every count, and the count of the one unseen token.
@@ -80,7 +79,7 @@ def tokenised_blocks(docs: DataFrame, parts: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in BLOCKS.split(", ")])
 
     def run(batches):
-        number, pieces = TaskContext.get().partitionId() << 33, []
+        number, pieces = TaskContext.get().partitionId() << BLOCK_BITS, []
         for batch in batches:
             for part in text_slices(batch):
                 pieces.append((part.column("doc_id").to_pylist(), *tokens_of(part.column("text"))))
@@ -149,11 +148,9 @@ def fit_model(counts: DataFrame) -> CorpusModel:
 def train_network(model: CorpusModel, blocks: DataFrame) -> None:
     """Train the model's network on the training documents of all blocks.
 
-    Each round takes its share of the blocks.  The averages are weighted by
+    Each round takes its share of the blocks of every partition.  The averages are weighted by
     the number of tokens that each copy was trained on.
     """
-    passes = min(MOST_PASSES, -(-ENOUGH_TOKENS // max(model.total, 1)))
-    rounds = ROUNDS if passes == 1 else passes
     weights = "tokens double, weights binary"
 
     def total(rows):
@@ -166,9 +163,10 @@ def train_network(model: CorpusModel, blocks: DataFrame) -> None:
     def add(batches):
         return total((r["tokens"], np.frombuffer(r["weights"])) for batch in batches for r in batch.to_pylist())
 
-    for number in range(rounds):
+    turn = F.pmod(F.shiftright("block", BLOCK_BITS) + F.col("block"), F.lit(ROUNDS))
+    for number in range(ROUNDS):
         shared = blocks.sparkSession.sparkContext.broadcast(model)
-        rates = [STEP * (1 - 0.9 * k / rounds) for k in (number, number + 1)]
+        rates = [STEP * (1 - 0.9 * k / ROUNDS) for k in (number, number + 1)]
 
         def train(batches, shared=shared, rates=rates):
             m, trained = shared.value, 0
@@ -183,8 +181,7 @@ def train_network(model: CorpusModel, blocks: DataFrame) -> None:
                     trained += len(tokens)
             return total([(trained, trained * network.packed().astype(np.float64))] if trained else [])
 
-        mine = blocks.coalesce(1) if passes > 1 else blocks.where(F.pmod(F.xxhash64("block"), F.lit(rounds)) == number)
-        copies = mine.select("held_out", "lengths", "tokens", "hashes", "groups").mapInArrow(train, weights)
+        copies = blocks.where(turn == number).select("held_out", "lengths", "tokens", "hashes", "groups").mapInArrow(train, weights)
         sums = copies.repartition(ADDING_TASKS).mapInArrow(add, weights).collect()
         if sums:
             model.network.unpack(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums))
