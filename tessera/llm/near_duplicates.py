@@ -9,9 +9,10 @@ shared key.  Within a key, signatures are compared directly.
 
 Documents joined by close signatures form clusters, and only within those
 are links confirmed, on the full sets.  Neither step emits all pairs: each
-gives a spanning forest of its links, which is all that components need.
-Large keys and clusters are cut into blocks, and every two blocks meet in a
-task of their own.  Documents with equal sets are one node throughout.
+gives as many edges as components need.  Large keys and clusters are cut into
+blocks, which meet with one member of the whole group first, and with other
+blocks only where that leaves members unconnected.  Documents with equal sets
+are one node throughout.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import Words, map_texts, mix, read_documents, words_of
 from tessera.operators.components import connected_components, join_summary
+from tessera.operators.proximity import size_checked_broadcast
 from tessera.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -149,19 +151,39 @@ def chunk_keys(sets: DataFrame, scheme: Scheme) -> DataFrame:
     return sets.select("set_id", "signature").mapInArrow(run, "key long, set_id binary")
 
 
-def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """``members`` with ``meeting``, dealt so that any two of a group meet.
+def connect_members(members: DataFrame, group: str, connect: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges (src, dst) that connect all linked members of each group.
 
-    A group of one block meets as a whole.  The rows of a larger one are
-    dealt to ``blocks`` blocks, and each is sent to the meetings of its block
-    with every other.
+    ``members``: the group, set_id, _blocks (how many tasks the group is dealt
+    to) and what ``connect`` needs.  That takes rows with ``meeting`` and gives,
+    for all that can be reached from each other in a meeting, edges from the
+    smallest set_id to the others.
+
+    The blocks of a large group first meet with its hub alone, the member with the
+    smallest set_id.  Near copies are mostly linked with it.  Only members that
+    aren't then meet with all other blocks, so the work grows with the group and
+    not with its square.
     """
-    dealt = members.withColumn("_blocks", blocks.cast("int")).withColumn("_block", F.expr("int(pmod(xxhash64(set_id, 5), _blocks))"))
-    pairs = F.expr(
-        "if(_blocks = 1, array(0L), transform(filter(sequence(0, _blocks - 1), b -> b != _block), "
-        "b -> bigint(least(b, _block)) * _blocks + greatest(b, _block)))"
-    )
-    return dealt.withColumn("_pair", F.explode(pairs)).withColumn("meeting", F.xxhash64(group, "_pair")).drop("_blocks", "_block", "_pair")
+    members = members.withColumn("_block", F.expr("int(pmod(xxhash64(set_id, 5), _blocks))"))
+    large = checkpointed(members.where("_blocks > 1"))
+    hubs = checkpointed(large.groupBy(group).agg(F.min_by(F.struct(*large.columns), "set_id").alias("_hub")).select("_hub.*"))
+    guests = hubs.withColumn("_own", F.col("_block")).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    first = members.unionByName(guests.where("_block != _own").drop("_own"))
+    edges = checkpointed(connect(first.withColumn("meeting", F.xxhash64(group, "_block")).drop("_blocks", "_block")))
+
+    reached = edges.join(size_checked_broadcast(hubs.select(F.col("set_id").alias("src")).distinct()), "src", "left_semi")
+    hub_of = join_summary(large, hubs.select(group, F.col("set_id").alias("_hub")), group).where("set_id != _hub")
+    left = checkpointed(hub_of.join(reached.toDF("_hub", "set_id"), ["_hub", "set_id"], "left_anti").drop("_hub"))
+    if left.isEmpty():
+        return edges
+    widths = left.groupBy(group).agg(F.count("*").alias("_left")).join(large.groupBy(group).agg(F.count("*").alias("_all")), group)
+    n_parts = F.ceil(F.col("_left") * F.col("_blocks") / F.col("_all")).cast("int")  # as many members in each as in a block
+    part = F.expr("int(pmod(xxhash64(set_id, 6), _parts))")
+    everyone = join_summary(large, widths, group).withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop("_left", "_all")
+    visitors = join_summary(left, widths, group).withColumn("_parts", n_parts).withColumn("_part", part).withColumn("_own", F.col("_block"))
+    visitors = visitors.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).where("_block != _own")
+    second = everyone.unionByName(visitors.drop("_left", "_all", "_parts", "_own"))
+    return edges.unionByName(connect(second.withColumn("meeting", F.xxhash64(group, "_block", "_part")).drop("_blocks", "_block", "_part")))
 
 
 def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -179,19 +201,20 @@ def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
         yield waiting, np.array([0, *np.flatnonzero(np.diff(waiting.column("meeting").to_numpy())) + 1, waiting.num_rows])
 
 
-def forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Edges of a spanning forest over ``n`` nodes.
+def stars(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that connect all of ``n`` nodes that can be reached from each other,
+    from the first of them to the others.
 
     ``linked(i, others)`` tells which of ``others`` node ``i`` is linked with;
     it is only asked about nodes not reached so far.
     """
     edges, rest = [], np.arange(n)
     while len(rest):
-        frontier, rest = [int(rest[0])], rest[1:]
+        first, rest = int(rest[0]), rest[1:]
+        frontier = [first]
         while frontier and len(rest):
-            i = frontier.pop()
-            hit = linked(i, rest)
-            edges += [(i, int(j)) for j in rest[hit]]
+            hit = linked(frontier.pop(), rest)
+            edges += [(first, int(j)) for j in rest[hit]]
             frontier += rest[hit].tolist()
             rest = rest[~hit]
     return edges
@@ -210,7 +233,6 @@ def close_signatures(sets: DataFrame, scheme: Scheme) -> DataFrame:
     shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who")).where("n > 1")
     once = shared.groupBy("n", "who").agg(F.min("key").alias("key"))  # near copies share many keys
     members = join_summary(keys, once.select("key", "n"), "key")
-    met = in_blocks(members, "key", F.ceil(F.col("n") / BLOCK_SIGNATURES)).join(sets.select("set_id", "signature"), "set_id")
 
     def run(batches):
         for table, bounds in whole_meetings(batches):
@@ -223,10 +245,14 @@ def close_signatures(sets: DataFrame, scheme: Scheme) -> DataFrame:
             for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
                 own = symbols[start:start + size]
                 near = lambda i, others: (own[others] != own[i]).sum(axis=1) <= scheme.max_distance
-                edges += [(start + i, start + j) for i, j in forest(size, near)]
+                edges += [(start + i, start + j) for i, j in stars(size, near)]
             yield _edges(ids, edges)
 
-    return met.select("meeting", "set_id", "signature").repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "src binary, dst binary")
+    def connect(met):
+        signed = met.select("meeting", "set_id").join(sets.select("set_id", "signature"), "set_id").select("meeting", "set_id", "signature")
+        return signed.repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(run, "src binary, dst binary")
+
+    return connect_members(members.withColumn("_blocks", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int")), "key", connect)
 
 
 def confirmed_links(docs: DataFrame, clusters: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -237,16 +263,18 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, min_percent: int = MIN
     """
     sizes = clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("_total"))
     sized = join_summary(clusters, sizes, "cluster")
-    met = in_blocks(sized, "cluster", F.ceil(F.greatest(F.col("_total"), F.lit(1)) / BLOCK_SHINGLES))
-    texts = docs.select("doc_id", "text").join(met.select("doc_id", "set_id", "meeting"), "doc_id")
+    sized = sized.select("cluster", "set_id", "doc_id", F.ceil(F.greatest(F.col("_total"), F.lit(1)) / BLOCK_SHINGLES).cast("int").alias("_blocks"))
 
     def run(batches):
         for table, bounds in whole_meetings(batches):
             for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 part = table.slice(start, stop - start)
                 hashes, ends = shingle_sets(words_of(part.column("text").combine_chunks()))
+                right = [own.tobytes() == i for own, i in zip(_set_ids(hashes, ends), part.column("set_id").to_pylist())]
+                if not all(right):  # rows that share a doc_id but have other texts
+                    part = part.filter(pa.array(right))
+                    hashes, ends = shingle_sets(words_of(part.column("text").combine_chunks()))
                 ids = part.column("set_id").to_pylist()
-                right = [own.tobytes() == wanted for own, wanted in zip(_set_ids(hashes, ends), ids)]  # ids may be repeated
                 counts = np.diff(ends)
                 numbers = np.unique(hashes, return_inverse=True)[1]
                 marked = np.zeros(len(hashes) + 1, dtype=np.int64)
@@ -258,10 +286,13 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, min_percent: int = MIN
                     common = sums[ends[others + 1]] - sums[ends[others]]
                     return 100 * common >= min_percent * (counts[i] + counts[others] - common)
 
-                edges = [(i, j) for i, j in forest(len(ids), overlap) if right[i] and right[j]]
-                yield _edges(ids, edges)
+                yield _edges(ids, stars(len(ids), overlap))
+
+    def connect(met):
+        texts = docs.select("doc_id", "text").join(met.select("doc_id", "set_id", "meeting"), "doc_id").select("meeting", "set_id", "text")
+        return texts.repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(run, "src binary, dst binary")
 
-    return texts.select("meeting", "set_id", "text").repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "src binary, dst binary")
+    return connect_members(sized, "cluster", connect)
 
 
 def near_duplicate_components(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -56,6 +56,23 @@ def test_components_equal_all_pairs(spark, monkeypatch):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_large_cluster_meets_its_hub_only(spark, monkeypatch):
+    """Each text of a cluster of many blocks is compared in one meeting, not in one for every other block."""
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:i], f"own{i}", *words[i + 1:]]) for i in range(0, 300, 2)]  # made-up near copies
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 10)
+    met, whole = [], near_duplicates.connect_members
+
+    def counted(members, group, connect):
+        return whole(members, group, lambda rows: met.append((group, rows.count())) or connect(rows))
+
+    monkeypatch.setattr(near_duplicates, "connect_members", counted)
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+    assert [n for group, n in met if group == "cluster"] == [150 + 14]
+
+
 def test_near_copies_at_lower_thresholds(spark):
     texts = []
     for i in range(60):  # made-up pairs that overlap by 85%, 80% and 65%
