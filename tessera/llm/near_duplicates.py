@@ -42,7 +42,9 @@ CHUNK_SIZES = (4, 3, 2)
 MISS_CHANCE = 3e-5
 #: Sizes of a block: signatures under one key, shingles of one cluster.
 BLOCK_SIGNATURES = 1_000
-BLOCK_SHINGLES = 300_000
+BLOCK_SHINGLES = 200_000
+#: Text summarised at once; hashing its words takes about 70 times as much memory.
+SLICE_BYTES = 2 << 20
 
 SETS = "doc_id long, n_shingles long, set_id binary, signature binary"
 
@@ -131,7 +133,7 @@ def summarise_sets(docs: DataFrame, symbols: int) -> DataFrame:
             ["doc_id", "n_shingles", "set_id", "signature"],
         )
 
-    return map_texts(docs, run, SETS)
+    return map_texts(docs, run, SETS, SLICE_BYTES)
 
 
 def chunk_keys(sets: DataFrame, scheme: Scheme) -> DataFrame:
