@@ -4,6 +4,10 @@ Documents in no known language go, then those that break the quality rules,
 then all but one of each group of near copies.  Secrets in what is left are
 masked, and the texts are packed into token windows.  Every stage's result
 is written to the shared work folder, so a later failure loses one stage.
+
+Null, empty and blank texts have no language and go in the first stage.  Of
+rows that repeat a doc_id and its text one stays.  Without documents, or
+without any labelled language to learn from, nothing is packed.
 """
 
 from __future__ import annotations

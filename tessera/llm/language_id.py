@@ -219,7 +219,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
 
     ``score`` is the language's probability among all languages.  A text that
     is null or has no letter is ``und`` with score 0 and rejected, as is every
-    text when there are no models.
+    text when there are no models.  Repeated rows are identified each by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

@@ -123,6 +123,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     ``score`` is between 0 and 1, higher where label 1 is likelier.  A null or
     empty text has no n-grams and gets the score of the intercept alone.
+    Repeated rows are scored each by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -198,7 +198,7 @@ def find_spans(text: str) -> list[Span]:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) of every row; a null or empty text has none."""
+    """(doc_id, spans) of every row; a null or empty text has none.  Repeated rows are searched each by itself."""
 
     def run(part):
         spans = [[s._asdict() for s in find_spans(t)] if t else [] for t in part.column("text").to_pylist()]

@@ -92,6 +92,20 @@ def test_pipeline_drops_near_copies_from_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, table, "").collect()] == [1]
 
 
+def test_the_whole_pipeline_on_odd_and_on_no_documents(spark, odd_documents, tmp_path):
+    rnd = random.Random(12)
+    words = "the river ran along an old road where people walked their dogs in the morning and talked about the weather of that day".split()
+    prose = [" ".join(rnd.choice(words) for _ in range(150)) for _ in range(60)]
+    docs = spark.createDataFrame([(100 + i, t, "en", "web") for i, t in enumerate(prose)] + [(160, prose[0], "en", "web")], "doc_id long, text string, lang string, source string")
+    odd = odd_documents.select("doc_id", "text", "lang", "source", "_bucket")
+    table = docs.unionByName(odd, allowMissingColumns=True).selectExpr("*", "bigint(length(text)) AS n_chars")
+    table.write.parquet(f"{tmp_path}/some/documents.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()}
+    assert len(packed & set(range(100, 160))) > 50 and not packed & {None, 1, 2, 3, 160}
+    table.where("false").write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_one_of_each_group_stays(odd_documents, no_documents):
     kept = near_duplicates.keep_one_of_each(odd_documents)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 9, 10]
