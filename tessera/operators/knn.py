@@ -23,6 +23,14 @@ from tessera.session import checkpointed
 HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
 
 
+def nearest_of(pairs: DataFrame, id_col: str, k: int) -> DataFrame:
+    """The ``k`` nearest pairs of each centre.  Every task drops all but its own
+    ``k`` of a centre before the shuffle."""
+    order = Window.partitionBy(id_col).orderBy("distance_m", "neighbour_id")
+    ranked = pairs.select(id_col, "neighbour_id", "distance_m", F.row_number().over(order).alias("neighbour_rank"))
+    return ranked.where(F.col("neighbour_rank") <= k)
+
+
 def k_nearest(
     points: DataFrame,
     k: int = 5,
@@ -44,15 +52,10 @@ def k_nearest(
         final = radius >= HALF_CIRCUMFERENCE_M
         r = HALF_CIRCUMFERENCE_M * 1.0001 if final else radius
         pairs = radius_join(others, remaining, r).where(F.col(id_col) != F.col("neighbour_id"))
-        w = Window.partitionBy(id_col).orderBy("distance_m", "neighbour_id")
-        ranked = pairs.select(
-            id_col, "neighbour_id", "distance_m",
-            F.row_number().over(w).alias("neighbour_rank"),
-            F.count(F.lit(1)).over(Window.partitionBy(id_col)).alias("_n"),
-        )
-        top = ranked.where(F.col("neighbour_rank") <= k)
-        done = top if final else top.where(F.col("_n") >= k)
-        done = checkpointed(done.drop("_n"))
+        done = checkpointed(nearest_of(pairs, id_col, k))
+        if not final:  # k neighbours within the radius can't be bettered from outside
+            complete = done.where(F.col("neighbour_rank") == k).select(id_col)
+            done = checkpointed(done.join(complete, id_col, "left_semi"))
         found.append(done)
         if final:
             break

@@ -149,8 +149,7 @@ def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, load_i
     """Upsert valid flat signals into the generational hourly store at ``root``.
 
     Only the (tile_prefix, year, month, day) partitions the load touches
-    are read (a semi join that prunes the scan) and rewritten, as a new
-    generation that is published in one directory move: readers see the
+    are read and rewritten, as a new generation that is published in one directory move: readers see the
     store before or after the merge, never half of it.  Each key keeps the
     latest fix, ties to the greater latitude, longitude, then the stored
     row.  A load whose ``load_id`` the store already has (a replayed update)
@@ -167,7 +166,10 @@ def merge_into_store(spark: SparkSession, root: str, new_rows: DataFrame, load_i
         S.write_generation(first.select(*S.HOURLY_COLUMNS), root, gen, sort_cols, load_id)
         return
     touched = load.select(*S.PARTITION_KEYS).distinct()
-    current = S.read_generations(spark, root).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
+    day = F.make_date("year", "month", "day")
+    prefixes, days = touched.agg(F.collect_set("tile_prefix"), F.collect_set(day)).first()
+    nearby = F.col("tile_prefix").isin(prefixes) & day.isin(days)  # prunes folders, which the join alone does not
+    current = S.read_generations(spark, root).where(nearby).join(size_checked_broadcast(touched), S.PARTITION_KEYS, "left_semi")
     both = current.withColumn("_stored", F.lit(1)).unionByName(load.select(*S.HOURLY_COLUMNS, "_stored"))
     merged = S.with_tile_prefix(latest_of(both, ["_stored"]), prefix_len).drop("_stored")
     S.write_generation(merged.select(*S.HOURLY_COLUMNS), root, gen, sort_cols, load_id)
@@ -186,8 +188,8 @@ def hourly_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def compact_store(spark: SparkSession, root: str, new_root: str, table: str | None = None) -> None:
     """Rewrite a store into fewer, sorted files under ``new_root``.
 
-    The old folder is left untouched; with ``table`` the catalog table is
-    switched to the new folder in one step once it is complete.
+    The old folder is left untouched; with ``table`` the catalog view of that
+    name is switched to the new folder in one step once it is complete.
     """
     rows = S.read_hourly_store(spark, root)
     S.write_partitioned(rows, new_root, ["geo_hash", "utc_timestamp", "device_id"], few_files=True)

@@ -139,16 +139,23 @@ def tile_stratified_sample(
 ) -> DataFrame:
     """Up to k uniformly drawn valid signals from every precision-5 tile.
 
-    Every row gets a uniform key hashed from the seed, its values and the
-    number of its copy, and the k smallest keys of a tile form the sample:
-    uniform without replacement, and the same for the same seed however the
-    rows are split over files.  The per-tile limit runs as a group limit before the shuffle,
-    so a hot tile ships at most k rows from each task.
+    Every row gets a random key, and the k smallest keys of a tile form the
+    sample: uniform without replacement, and the same for the same seed however
+    the rows are split over files.  Of a row with n copies only the k smallest
+    keys matter.  They are drawn directly: the steps between the smallest of n
+    exponential keys are exponential too, with rates n, n - 1 and so on.  The
+    per-tile limit runs as a group limit before the shuffle, so a hot tile
+    ships at most k rows from each task.
     """
     cols = ["utc_timestamp", "device_id", "latitude", "longitude"]
     copies = _tiled(spark, data_dir, precision).groupBy("geo_hash", *cols).agg(F.count(F.lit(1)).alias("_n"))
-    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(k)).cast("int"))))
-    keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *cols, "_copy"))
+    uniform = lambda i: (F.pmod(F.xxhash64(F.lit(seed), *cols, i), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    keys = F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.least(F.col("_n"), F.lit(k))),
+        F.array(F.lit(0.0)),
+        lambda drawn, i: F.concat(drawn, F.array(F.element_at(drawn, -1) - F.ln(uniform(i)) / (F.col("_n") - i + 1))),
+    )
+    keyed = copies.withColumn("_key", F.explode(F.slice(keys, 2, k)))
     rn = F.row_number().over(Window.partitionBy("geo_hash").orderBy("_key"))
     return keyed.withColumn("_rn", rn).where(F.col("_rn") <= k).select("geo_hash", *cols)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.validity import signal_reject_reason, valid_point, valid_signal
+from tessera.functions.validity import valid_point, valid_signal
 
 POINT = T.StructType(
     [T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())]
@@ -85,20 +85,6 @@ def flatten_signals(df: DataFrame, struct_name: str = "group", keep: list[str] |
     return df.select(*cols, *(keep or []))
 
 
-def split_valid_signals(df: DataFrame, struct_name: str | None = "group") -> tuple[DataFrame, DataFrame]:
-    """Split nested signal rows into (valid flat rows, rejects with a reason).
-
-    Both outputs are lazy filters of one projection; a job that needs both
-    should persist or checkpoint the input first.
-    """
-    keep = [struct_name] if struct_name else []
-    flat = flatten_signals(df, struct_name, keep) if struct_name else df
-    tagged = flat.withColumn("reject_reason", signal_reject_reason(struct_name))
-    good = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason", *keep)
-    bad = tagged.where(F.col("reject_reason").isNotNull()).drop(*keep)
-    return good, bad
-
-
 def valid_signals(spark: SparkSession, data_dir: str, table: str = "signal_raw", struct_name: str = "group") -> DataFrame:
     """Valid flat signals of a nested signal table in an input folder."""
     flat = flatten_signals(read_signals(spark, table_path(data_dir, table), struct_name), struct_name)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.timeparts import DAY_MS, floor_div
+from tessera.session import checkpointed
 
 FEED_SCHEMA = T.StructType(
     [
@@ -68,10 +69,6 @@ def event_day(ms: str = "utc_timestamp") -> Column:
     return floor_div(ms, DAY_MS)
 
 
-def device_bucket(buckets: int, device: str = "device_id") -> Column:
-    return F.pmod(F.xxhash64(F.col(device)), F.lit(buckets))
-
-
 def first_deliveries(rows: DataFrame) -> DataFrame:
     """One row per event key in a batch: its earliest delivery."""
     first = F.min(F.struct("received_ms", *[c for c in rows.columns if c not in EVENT_KEY and c != "received_ms"]))
@@ -79,7 +76,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return grouped.select(*EVENT_KEY, "_f.*")
 
 
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame | None:
     """The log table, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(root)
@@ -113,6 +110,24 @@ def append_new(batch_events: DataFrame, root: str, part: str, earlier: bool = Fa
     return touched
 
 
+def append_unseen(batch_events: DataFrame, root: str, part: str, batch_id: int) -> DataFrame:
+    """Log the events of a batch that no earlier batch had, and return them.
+
+    Only what earlier batches logged counts, so a batch that is run again finds
+    the same events new, and ends as it would have.
+    """
+    spark = batch_events.sparkSession
+    touched = [r[0] for r in batch_events.select(part).distinct().collect()]
+    log = read_log(spark, root, T.StructType([*batch_events.schema.fields, T.StructField("batch_id", T.LongType())]))
+    new = batch_events
+    if log is not None:
+        old = log.where(F.col(part).isin(touched) & (F.col("batch_id") < batch_id)).select(*EVENT_KEY)
+        new = batch_events.join(old, functools.reduce(lambda a, b: a & b, [batch_events[k].eqNullSafe(old[k]) for k in EVENT_KEY]), "left_anti")
+    new = checkpointed(new)
+    new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(part).parquet(root)
+    return new
+
+
 def append_version(df: DataFrame, root: str, part: str, batch_id: int) -> None:
     """Append rows recomputed for the touched ``part`` values as version ``batch_id``.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ from tessera.functions.validity import ZERO_DEVICE_ID, signal_reject_reason, val
 from tessera.operators.proximity import radius_join
 from tessera.operators.tracks import gap_sessions
 from tessera.plans.ingest import merge_into_store
-from tessera.session import work_dir
+from tessera.session import checkpointed, work_dir
 from tessera.sinks.store import read_generations
 from tessera.sources.signals import valid_pois
 from tessera.streaming import eventlog as E
@@ -250,32 +250,63 @@ def stream_poi_exposure(spark: SparkSession, data_dir: str, out_dir: str | None
 # -- device sessions -----------------------------------------------------------------------
 
 
-def start_device_sessions(spark: SparkSession, source_dir: str, out: str, gap_ms: int = GAP_MS, buckets: int = 64,
+SESSION_SCHEMA = "device_id string, start_ms long, end_ms long, events long, batch_id long, _day long"
+
+
+def _days_of(start_ms: str, end_ms: str, around_ms: int = 0) -> F.Column:
+    """The UTC days from ``start_ms`` to ``end_ms``, and those that lie within ``around_ms`` of them."""
+    return F.sequence(floor_div(F.col(start_ms) - around_ms, DAY_MS), floor_div(F.col(end_ms) + around_ms, DAY_MS))
+
+
+def current_sessions(stored: DataFrame) -> DataFrame:
+    """The newest form of every stored session.
+
+    Sessions only ever grow, so a stored interval that lies within another one
+    is an older form of it, or a copy in the folder of another day.
+    """
+    order = Window.partitionBy("device_id").orderBy("start_ms", F.desc("end_ms"), F.desc("batch_id"))
+    before = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = stored.select("device_id", "start_ms", "end_ms", "events", "batch_id").withColumn("_before", before)
+    return rows.where(F.col("_before").isNull() | (F.col("start_ms") > F.col("_before"))).drop("_before", "batch_id")
+
+
+def merge_sessions(sessions: DataFrame, gap_ms: int) -> DataFrame:
+    """Join sessions of a device that are at most ``gap_ms`` apart; ``fresh``, true
+    on those with new events, is true for a result that has one."""
+    order = Window.partitionBy("device_id").orderBy("start_ms", "end_ms")
+    before = F.max("end_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = sessions.withColumn("_starts", (F.col("start_ms") - before > gap_ms) | before.isNull())
+    numbered = starts.withColumn("_number", F.sum(F.col("_starts").cast("int")).over(order))
+    return numbered.groupBy("device_id", "_number").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("events").alias("events"), F.max("fresh").alias("fresh")
+    ).drop("_number")
+
+
+def start_device_sessions(spark: SparkSession, source_dir: str, out: str, gap_ms: int = GAP_MS,
                           glob: str = "*.parquet", available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Activity sessions per device in ``{out}/sessions``, late events included.
 
-    The event log is bucketed by device.  A batch rebuilds the sessions of
-    just the devices it carries, from their whole logged history (the log
-    scan is pruned to their buckets), and appends them as those devices'
-    new version; late events thereby merge or extend sessions already
-    written.  Readers take each device's newest version.
+    The state is the sessions themselves, as intervals in a folder for each UTC
+    day that they touch.  A batch makes sessions of its new events, reads the
+    stored ones of those days and devices, and appends what they join to; one
+    late event may so connect two of them.  No history of events is read again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _valid_events(batch).where(F.col("device_id") != F.lit(ZERO_DEVICE_ID))
-        events = E.first_deliveries(valid.select(*E.EVENT_KEY, "received_ms")).withColumn(
-            "_dev_bucket", E.device_bucket(buckets)
-        )
-        events = events.persist()
-        devices = events.select("device_id").distinct()
-        touched = E.append_new(events, f"{out}/events", "_dev_bucket")
-        if touched:
-            log = spark.read.parquet(f"{out}/events").where(F.col("_dev_bucket").isin(touched))
-            history = log.join(devices, "device_id", "left_semi")
-            sessions = gap_sessions(history, ["device_id", "_dev_bucket"], "utc_timestamp", gap_ms,
-                                    order=["utc_timestamp", "latitude", "longitude"])
-            E.append_version(sessions.withColumnRenamed("rows", "events"), f"{out}/sessions", "_dev_bucket", batch_id)
-        events.unpersist()
+        events = checkpointed(E.first_deliveries(valid.select(*E.EVENT_KEY, "received_ms")).withColumn("_day", E.event_day()))
+        new = E.append_unseen(events, f"{out}/events", "_day", batch_id)
+        if new.isEmpty():
+            return
+        found = gap_sessions(new, ["device_id"], "utc_timestamp", gap_ms, order=["utc_timestamp", "latitude", "longitude"], bucket=F.col("_day"))
+        sessions = checkpointed(found.withColumnRenamed("rows", "events").withColumn("fresh", F.lit(True)))
+        stored = E.read_log(spark, f"{out}/sessions", SESSION_SCHEMA)
+        if stored is not None:
+            days = [r[0] for r in sessions.select(F.explode(_days_of("start_ms", "end_ms", gap_ms))).distinct().collect()]
+            near = stored.where(F.col("_day").isin(days) & (F.col("batch_id") < batch_id)).join(sessions.select("device_id").distinct(), "device_id", "left_semi")
+            sessions = sessions.unionByName(current_sessions(near).withColumn("fresh", F.lit(False)))
+        merged = merge_sessions(sessions, gap_ms).where("fresh").drop("fresh").withColumn("_day", F.explode(_days_of("start_ms", "end_ms")))
+        E.append_version(merged, f"{out}/sessions", "_day", batch_id)
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
 
@@ -284,7 +315,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
     """Device activity sessions (gap 30 minutes) after the stream drains."""
     out = _out(spark, out_dir, "stream_device_sessions")
     _run(start_device_sessions(spark, _feed(data_dir), out, max_files_per_trigger=FILES_PER_BATCH))
-    return E.latest_version(spark, f"{out}/sessions", "device_id").select("device_id", "start_ms", "end_ms", "events")
+    return current_sessions(spark.read.schema(SESSION_SCHEMA).parquet(f"{out}/sessions"))
 
 
 # -- hourly store ingest ---------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tessera.functions.timeparts import utc_date
 from tessera.plans import devices, exposure, tiles
 from tests.helpers import duck_rows
 
@@ -30,6 +31,12 @@ def test_approx_tile_devices_within_bounds(spark, sf01):
     assert all(r.approx_devices <= r.signal_count for r in rows)
     total, _ = duck_rows(sf01, sql)[0]
     assert sum(r.signal_count for r in rows) == total
+    day = utc_date("utc_timestamp").alias("date")
+    exact = tiles._tiled(spark, sf01, 6).groupBy("geo_hash", day).agg(F.countDistinct("device_id").alias("devices")).collect()
+    devices = {(r.geo_hash, r.date): r.devices for r in exact}
+    assert devices.keys() == {(r.geo_hash, r.date) for r in rows}
+    bad = [r for r in rows if abs(r.approx_devices - devices[r.geo_hash, r.date]) > 0.05 * devices[r.geo_hash, r.date]]
+    assert len(bad) <= 0.01 * len(rows)
 
 
 def test_quantiles_are_ranked_values(spark, sf01):
@@ -63,3 +70,13 @@ def test_stratified_sample_properties(spark, sf01):
     cols = ["geo_hash", "utc_timestamp", "device_id", "latitude", "longitude"]
     extra = a.select(*cols).exceptAll(full.select(*cols))
     assert extra.count() == 0
+
+
+def test_stratified_sample_gives_each_copy_its_chance(spark, scratch):
+    """Made-up signals: one row 5,000 times and 100 others, all in one tile."""
+    rows = [(1, "often", (1.0, 1.0))] * 5000 + [(i, f"d{i}", (1.0, 1.0)) for i in range(100)]
+    table = spark.createDataFrame(rows, "utc_timestamp long, device_id string, `group` struct<latitude: double, longitude: double>")
+    table.repartition(7).write.parquet(f"{scratch}/signal_raw.parquet")
+    often = [tiles.tile_stratified_sample(spark, scratch, seed=seed).where("device_id = 'often'").count() for seed in range(5)]
+    assert 480 <= sum(often) <= 498  # 490 expected of 500 drawn
+    assert tiles.tile_stratified_sample(spark, scratch, k=6000).count() == 5100

@@ -83,11 +83,38 @@ def test_poi_exposure(spark, landing, scratch):
 
 def test_device_sessions(spark, landing, scratch):
     src, land = landing
-    run_with_restart(spark, land, scratch, J.start_device_sessions, buckets=8)
-    got = E.latest_version(spark, f"{scratch}/sessions", "device_id").select("device_id", "start_ms", "end_ms", "events")
+    run_with_restart(spark, land, scratch, J.start_device_sessions)
+    got = J.current_sessions(spark.read.schema(J.SESSION_SCHEMA).parquet(f"{scratch}/sessions"))
     assert_same_rows(got.collect(), duck_rows(src, reference_sql("stream_device_sessions")))
 
 
+def test_late_events_join_stored_sessions(spark, scratch):
+    """Made-up feed: the second file closes the gap between two sessions around
+    midnight, and repeats an event; the third touches another device only."""
+    hour, day = 3_600_000, 86_400_000
+    files = [
+        [("a", day - hour), ("a", day - hour + 60_000), ("a", day), ("b", 5 * day)],
+        [("a", day - hour // 2 + 30_000), ("a", day)],
+        [("b", 5 * day + 1000)],
+    ]
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for i, events in enumerate(files):
+        rows = [(ms, device, (1.0, 2.0), 5.0, "gps", ms + i, None) for device, ms in events]
+        path = os.path.join(feed, f"{i}.parquet")
+        pq.write_table(spark.createDataFrame(rows, E.FEED_SCHEMA).toArrow(), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)
+        J.start_device_sessions(spark, feed, scratch).awaitTermination()
+        stored = J.current_sessions(spark.read.schema(J.SESSION_SCHEMA).parquet(f"{scratch}/sessions"))
+        got = sorted(map(tuple, stored.collect()))
+        if i == 0:
+            assert got == [("a", day - hour, day - hour + 60_000, 2), ("a", day, day, 1), ("b", 5 * day, 5 * day, 1)]
+        else:
+            assert got == [("a", day - hour, day, 4), ("b", 5 * day, 5 * day + (i == 2) * 1000, i)]
+    touched = spark.read.schema(J.SESSION_SCHEMA).parquet(f"{scratch}/sessions").where("batch_id = 2")
+    assert {r.device_id for r in touched.collect()} == {"b"}
+
+
 def test_store_ingest(spark, landing, scratch):
     src, land = landing
     run_with_restart(spark, land, scratch, J.start_feed_ingest)
