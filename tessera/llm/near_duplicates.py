@@ -166,8 +166,8 @@ def connect_members(members: DataFrame, group: str, connect: Callable[[DataFrame
     aren't then meet with all other blocks, so the work grows with the group and
     not with its square.
     """
-    members = members.withColumn("_block", F.expr("int(pmod(xxhash64(set_id, 5), _blocks))"))
-    large = checkpointed(members.where("_blocks > 1"))
+    members = checkpointed(members.withColumn("_block", F.expr("int(pmod(xxhash64(set_id, 5), _blocks))")))
+    large = members.where("_blocks > 1")
     hubs = checkpointed(large.groupBy(group).agg(F.min_by(F.struct(*large.columns), "set_id").alias("_hub")).select("_hub.*"))
     guests = hubs.withColumn("_own", F.col("_block")).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     first = members.unionByName(guests.where("_block != _own").drop("_own"))
@@ -291,7 +291,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, min_percent: int = MIN
                 yield _edges(ids, stars(len(ids), overlap))
 
     def connect(met):
-        texts = docs.select("doc_id", "text").join(met.select("doc_id", "set_id", "meeting"), "doc_id").select("meeting", "set_id", "text")
+        wanted = size_checked_broadcast(met.select("doc_id", "set_id", "meeting"))  # so that other texts mostly stay where they are
+        texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("meeting", "set_id", "text")
         return texts.repartition("meeting").sortWithinPartitions("meeting", "set_id").mapInArrow(run, "src binary, dst binary")
 
     return connect_members(sized, "cluster", connect)
