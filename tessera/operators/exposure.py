@@ -1,5 +1,7 @@
-"""POI scoring: counts of signals near each POI, built on ``radius_join``.
+"""POI scoring: counts of signals near each POI.
 
+Plain counts add up the totals of grid cells (``tessera.operators.density``);
+counts of devices and of several radii come from ``radius_join``.
 Counts aggregate right after the join (partial aggregation happens before
 the shuffle, so a hot POI costs one partial row per task).  POIs with no
 match are added back with a join on the POI side, which is small.
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.density import counts_within
 from tessera.operators.proximity import radius_join
 
 
@@ -25,15 +28,15 @@ def poi_exposure(
     ``with_devices`` adds ``device_count``, distinct ``device_id`` values.
     ``keep`` names POI columns to carry to the output.
     """
-    cols = ["utc_timestamp", "device_id", "latitude", "longitude"] if with_devices else ["latitude", "longitude"]
-    pairs = radius_join(signals.select(*cols), pois.select("poi_id", "latitude", "longitude"), radius_m)
-    aggs = [F.count(F.lit(1)).alias("signal_count")]
+    centres = pois.select("poi_id", "latitude", "longitude")
     if with_devices:
-        aggs.append(F.countDistinct("device_id").alias("device_count"))
-    counts = pairs.groupBy("poi_id").agg(*aggs)
+        counts = radius_join(signals.select("device_id", "latitude", "longitude"), centres, radius_m).groupBy("poi_id").agg(
+            F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count")
+        )
+    else:
+        counts = counts_within(signals, centres, ["poi_id"], radius_m)
     out = pois.select("poi_id", *(keep or [])).join(counts, "poi_id", "left")
-    fills = {"signal_count": 0, "device_count": 0} if with_devices else {"signal_count": 0}
-    return out.fillna(fills)
+    return out.fillna(0, [c for c in counts.columns if c != "poi_id"])
 
 
 def total_exposure(scores: DataFrame, count_col: str = "signal_count") -> DataFrame:

@@ -16,6 +16,7 @@ from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import utc_date, utc_hour
 from tessera.functions.validity import ZERO_DEVICE_ID
 from tessera.operators import tracks
+from tessera.operators.occupancy import peak_occupancy
 from tessera.operators.proximity import radius_join
 from tessera.operators.trips import find_trips
 from tessera.session import checkpointed
@@ -257,6 +258,11 @@ def poi_dwell_by_hour(spark: SparkSession, data_dir: str, radius_m: float = 60.0
     )
 
 
+def poi_peak_occupancy(spark: SparkSession, data_dir: str, radius_m: float = 60.0, gap_ms: int = GAP_MS) -> DataFrame:
+    """Per POI with a visit: the most devices there at one instant, and when that first was."""
+    return peak_occupancy(visits_of(valid_signals(spark, data_dir, "signal_tracks"), valid_pois(spark, data_dir), radius_m, gap_ms))
+
+
 def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of every device between its stays, with ends, times and distance."""
     return find_trips(distinct_fixes(valid_signals(spark, data_dir, "signal_tracks")))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import label_padded, label_plain, utc_date, with_utc_parts
-from tessera.functions.validity import one_spelling
+from tessera.functions.validity import ZERO_DEVICE_ID, one_spelling
 from tessera.operators import proximity, tiles as T
+from tessera.operators.coverage import greedy_reach
 from tessera.session import checkpointed
 from tessera.sources.signals import (
     flatten_signals,
@@ -173,3 +174,17 @@ def approx_tile_devices(spark: SparkSession, data_dir: str, precision: int = 6,
         .agg(F.count(F.lit(1)).alias("signal_count"), F.approx_count_distinct("device_id", rsd).alias("_est"))
         .select("geo_hash", "date", "signal_count", F.least("_est", "signal_count").alias("approx_devices"))
     )
+
+
+def max_reach_tiles(spark: SparkSession, data_dir: str, places: int = 50, precision: int = 7) -> DataFrame:
+    """The 50 tiles that reach the most devices together, chosen one by one.
+
+    Spellings of an id that differ in case or outer white space are one device;
+    empty and opted-out ids and positions at (0, 0) are left out.
+    """
+    device = one_spelling("device_id")
+    real = ~device.isin("", ZERO_DEVICE_ID) & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    reach = valid_signals(spark, data_dir).where(real).select(
+        geohash("latitude", "longitude", precision).alias("place"), device.alias("device_id")
+    )
+    return greedy_reach(checkpointed(reach.distinct()), places).withColumnRenamed("place", "geo_hash")
