@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.geohash import geohash
 from tessera.operators import models, tracks
+from tessera.operators.forecast import hourly_forecast
 from tessera.operators.proximity import radius_join
 from tessera.plans.devices import ORDER, distinct_fixes
 from tessera.sources.signals import valid_pois, valid_signals
@@ -52,3 +55,13 @@ def next_tile_model(spark: SparkSession, data_dir: str, precision: int = 6, top:
     """First-order Markov model of the next precision-6 tile a device moves to:
     the top 3 next tiles of every origin tile with their probabilities."""
     return models.markov_next_tile(tile_moves(spark, data_dir, precision), top)
+
+
+def tile_demand_forecast(
+    spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.UTC),
+    cutoff: dt.datetime = dt.datetime(2026, 5, 25, tzinfo=dt.UTC), precision: int = 5,
+) -> DataFrame:
+    """Expected signals per precision-5 tile and hour of the week from the cut-off,
+    learnt from the signals before it."""
+    events = valid_signals(spark, data_dir).select("utc_timestamp", geohash("latitude", "longitude", precision).alias("geo_hash"))
+    return hourly_forecast(events, int(since.timestamp() * 1000), int(cutoff.timestamp() * 1000))
