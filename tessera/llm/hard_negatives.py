@@ -166,11 +166,15 @@ class PackedTree:
 
 
 def plant_trees(vectors: DataFrame, width: int) -> DataFrame:
-    """``vectors`` with ``tree``: neighbouring rows of one or a few labels in each."""
+    """``vectors`` with ``tree``: neighbouring rows of one or a few labels in each.
+
+    ``tree`` has the type that anchors are sent with, as Spark deals equal
+    numbers of different types to different partitions.
+    """
     spark = vectors.sparkSession
     vectors = checkpointed(vectors)
     n = max(spark.sparkContext.defaultParallelism, vectors.count() * width // TREE_NUMBERS + 1)
-    return checkpointed(vectors.repartitionByRange(n, "label", F.get("codes", F.lit(0)), "vec_id").withColumn("tree", F.spark_partition_id()))
+    return checkpointed(vectors.repartitionByRange(n, "label", F.get("codes", F.lit(0)), "vec_id").withColumn("tree", F.spark_partition_id().cast("long")))
 
 
 def outer_boxes(planted: DataFrame, width: int) -> list[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -104,6 +104,18 @@ def test_hard_negatives_equal_a_full_search(spark, monkeypatch):
     assert sorted(map(tuple, hard_negatives.mine_hard_negatives(doubled, F.col("vec_id") % 50 == 0).collect())) == plain_negatives(rows[:60], 50)
 
 
+def test_anchors_reach_every_tree_when_partitions_stay_apart(spark):
+    rnd = np.random.default_rng(8)
+    rows = [(i, int(rnd.integers(5)), rnd.normal(size=6).round(2).tolist()) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 50 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, got)) == plain_negatives(rows, 50)
+
+
 def test_a_search_skips_most_boxes_of_clustered_vectors():
     rnd = np.random.default_rng(1)
     codes = np.concatenate([rnd.integers(-5, 5, (2000, 6)) + rnd.integers(-200, 200, 6) for _ in range(40)])
