@@ -10,7 +10,7 @@ from tessera.functions.geodesy import haversine_m
 from tessera.functions.geohash import geohash
 from tessera.operators.exposure import poi_exposure, total_exposure
 from tessera.operators.geometry import within_radius
-from tessera.operators.proximity import cover_circles, radius_join
+from tessera.operators.proximity import cover_circles, pairs_by_centre, radius_join
 
 R = 6371000.0
 
@@ -204,3 +204,19 @@ def test_radius_filter_over_the_antimeridian_and_a_pole(spark):
     for lat, lon in ((0.0, 179.995), (0.0, -180.0), (89.995, 0.0), (0.005, 90.0)):
         plain = points.withColumn("d", haversine_m("latitude", "longitude", F.lit(lat), F.lit(lon))).where("d <= 3000").count()
         assert within_radius(points, lat, lon, 3000.0).count() == plain > 0
+
+
+@pytest.mark.parametrize("radius", [0.0, 60.0, 500.0, 8_000.0, 6_000_000.0])
+def test_pairs_by_centre_equal_brute_force_and_share_a_partition(points_and_pois, radius):
+    pts, pois, sig, poi = points_and_pois
+    pairs = pairs_by_centre(sig, poi, radius).withColumn("part", F.spark_partition_id())
+    rows = pairs.groupBy("poi_id").agg(F.count("*").alias("n"), F.countDistinct("part", "home").alias("places")).collect()
+    assert {r.poi_id: r.n for r in rows} == {k: v for k, v in brute(pts, pois, radius).items() if v}
+    assert all(r.places == 1 for r in rows)
+
+
+def test_pairs_of_a_centre_are_grouped_without_a_shuffle(points_and_pois):
+    _, _, sig, poi = points_and_pois
+    counts = pairs_by_centre(sig, poi, 60.0).groupBy("home", "poi_id").agg(F.countDistinct("latitude"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("ShuffledHashJoin")]
