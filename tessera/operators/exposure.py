@@ -1,9 +1,8 @@
 """POI scoring: counts of signals near each POI.
 
 Plain counts add up the totals of grid cells (``tessera.operators.density``);
-counts of devices and of several radii come from ``radius_join``.
-Counts aggregate right after the join (partial aggregation happens before
-the shuffle, so a hot POI costs one partial row per task).  POIs with no
+counts of devices come from ``pairs_by_centre``, so that no pair is shuffled,
+and those of several radii from ``radius_join``.  POIs with no
 match are added back with a join on the POI side, which is small.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.density import counts_within
-from tessera.operators.proximity import radius_join
+from tessera.operators.proximity import pairs_by_centre, radius_join
 
 
 def poi_exposure(
@@ -30,9 +29,9 @@ def poi_exposure(
     """
     centres = pois.select("poi_id", "latitude", "longitude")
     if with_devices:
-        counts = radius_join(signals.select("device_id", "latitude", "longitude"), centres, radius_m).groupBy("poi_id").agg(
+        counts = pairs_by_centre(signals.select("device_id", "latitude", "longitude"), centres, radius_m).groupBy("home", "poi_id").agg(
             F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count")
-        )
+        ).drop("home")
     else:
         counts = counts_within(signals, centres, ["poi_id"], radius_m)
     out = pois.select("poi_id", *(keep or [])).join(counts, "poi_id", "left")
