@@ -24,10 +24,12 @@ HOURS = [f"h{h:02d}" for h in range(24)]
 
 def hourly_features(pairs: DataFrame, centres: DataFrame, id_col: str = "poi_id") -> DataFrame:
     """``centres`` with 24 columns h00..h23 of matched signals by UTC hour and a
-    ``features`` vector of them (zeros for centres with no match)."""
+    ``features`` vector of them (zeros for centres with no match).
+
+    ``pairs`` come from ``pairs_by_centre``; grouped by ``home`` too, they stay in place."""
     counts = (
         pairs.withColumn("_h", utc_hour("utc_timestamp"))
-        .groupBy(id_col)
+        .groupBy("home", id_col)
         .pivot("_h", list(range(24)))
         .count()
     )

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from tessera.functions.geohash import geohash
 from tessera.operators import models, tracks
 from tessera.operators.forecast import hourly_forecast
-from tessera.operators.proximity import radius_join
+from tessera.operators.proximity import pairs_by_centre
 from tessera.plans.devices import ORDER, distinct_fixes
+from tessera.session import checkpointed
 from tessera.sources.signals import valid_pois, valid_signals
 
 
 def category_features(spark: SparkSession, data_dir: str, radius_m: float = 60.0) -> DataFrame:
-    """Valid POIs with their hourly signal counts within the radius as features."""
+    """Valid POIs with their hourly signal counts within the radius as features.
+
+    Kept in the checkpoint folder, as training and prediction each read them.
+    """
     pois = valid_pois(spark, data_dir, ["category"])
-    pairs = radius_join(valid_signals(spark, data_dir).select("utc_timestamp", "latitude", "longitude"), pois.select("poi_id", "latitude", "longitude"), radius_m)
-    return models.hourly_features(pairs, pois)
+    signals = valid_signals(spark, data_dir).select("utc_timestamp", "latitude", "longitude")
+    pairs = pairs_by_centre(signals, pois.select("poi_id", "latitude", "longitude"), radius_m)
+    return checkpointed(models.hourly_features(pairs, pois))
 
 
 def held_out(poi_id: str = "poi_id"):
