@@ -257,11 +257,11 @@ def poi_exposure_rolling(spark: SparkSession, data_dir: str, days: int = 7, radi
     daily = (
         _pairs(spark, data_dir, radius_m)
         .withColumn("date", utc_date("utc_timestamp"))
-        .groupBy("poi_id", "date")
+        .groupBy("home", "poi_id", "date")
         .agg(F.count(F.lit(1)).alias("signal_count"))
         .withColumn("_d", F.datediff("date", F.lit("1970-01-01").cast("date")))
     )
-    w = Window.partitionBy("poi_id").orderBy("_d").rangeBetween(-(days - 1), 0)
+    w = Window.partitionBy("home", "poi_id").orderBy("_d").rangeBetween(-(days - 1), 0)
     return daily.select(
         "poi_id", "date", "signal_count", F.sum("signal_count").over(w).cast("long").alias("rolling_count")
     )
