@@ -70,8 +70,9 @@ def poi_exposure_hourly_profile(spark: SparkSession, data_dir: str, radius_m: fl
     counts = checkpointed(
         _pairs(spark, data_dir, radius_m)
         .withColumn("hour_of_day", utc_hour("utc_timestamp"))
-        .groupBy("poi_id", "hour_of_day")
+        .groupBy("home", "poi_id", "hour_of_day")
         .agg(F.count(F.lit(1)).alias("signal_count"))
+        .drop("home")
     )
     totals = counts.groupBy("poi_id").agg(F.sum("signal_count").alias("_total"))
     grid = totals.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
