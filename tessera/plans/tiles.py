@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,16 +164,19 @@ def tile_stratified_sample(
 
 
 def approx_tile_devices(spark: SparkSession, data_dir: str, precision: int = 6, rsd: float = 0.01) -> DataFrame:
-    """Exact signals and HyperLogLog++ distinct devices per precision-6 tile and UTC day.
+    """Exact signals and HyperLogLog distinct devices per precision-6 tile and UTC day.
 
-    The sketch merges map-side, so a hot tile-day costs one small sketch
-    per task; the estimate is capped by the exact signal count.
+    The sketch merges map-side, so a hot tile-day costs one sketch per task.
+    It only grows with the devices it has seen, as most tile-days have few;
+    the estimate is capped by the exact signal count.
     """
+    # A sketch of 2^k registers has a relative error of about 1.04 / 2^(k/2).
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return (
         _tiled(spark, data_dir, precision)
         .withColumn("date", utc_date("utc_timestamp"))
         .groupBy("geo_hash", "date")
-        .agg(F.count(F.lit(1)).alias("signal_count"), F.approx_count_distinct("device_id", rsd).alias("_est"))
+        .agg(F.count(F.lit(1)).alias("signal_count"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("device_id"), size)).alias("_est"))
         .select("geo_hash", "date", "signal_count", F.least("_est", "signal_count").alias("approx_devices"))
     )
 
