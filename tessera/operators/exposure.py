@@ -1,8 +1,8 @@
 """POI scoring: counts of signals near each POI.
 
-Plain counts add up the totals of grid cells (``tessera.operators.density``);
-counts of devices come from ``pairs_by_centre``, so that no pair is shuffled,
-and those of several radii from ``radius_join``.  POIs with no
+Plain counts, at one radius or several, add up the totals of boxes of signals
+(``tessera.operators.density``); counts of devices come from
+``pairs_by_centre``, so that no pair is shuffled.  POIs with no
 match are added back with a join on the POI side, which is small.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.density import counts_within
-from tessera.operators.proximity import pairs_by_centre, radius_join
+from tessera.operators.density import counts_at_radii, counts_within
+from tessera.operators.proximity import pairs_by_centre
 
 
 def poi_exposure(
@@ -46,13 +46,7 @@ def total_exposure(scores: DataFrame, count_col: str = "signal_count") -> DataFr
 
 
 def multi_radius_exposure(signals: DataFrame, pois: DataFrame, radii: list[float]) -> DataFrame:
-    """Counts at several radii from one join at the largest radius."""
-    radii = sorted(radii)
-    pairs = radius_join(signals.select("latitude", "longitude"), pois.select("poi_id", "latitude", "longitude"), radii[-1])
-    aggs = [
-        F.count(F.when(F.col("distance_m") <= F.lit(float(r)), 1)).alias(f"count_{int(r) if float(r).is_integer() else r}")
-        for r in radii
-    ]
-    counts = pairs.groupBy("poi_id").agg(*aggs)
-    names = [a for a in counts.columns if a != "poi_id"]
-    return pois.select("poi_id").join(counts, "poi_id", "left").fillna({n: 0 for n in names})
+    """Signals near each POI at several radii, counted in one pass."""
+    names = {f"count_{int(r) if float(r).is_integer() else r}": float(r) for r in sorted(radii)}
+    counts = counts_at_radii(signals, pois.select("poi_id", "latitude", "longitude"), ["poi_id"], names)
+    return pois.select("poi_id").join(counts, "poi_id", "left").fillna(0, list(names))
