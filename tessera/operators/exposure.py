@@ -1,8 +1,8 @@
 """POI scoring: counts of signals near each POI.
 
 Plain counts, at one radius or several, add up the totals of boxes of signals
-(``tessera.operators.density``); counts of devices come from
-``pairs_by_centre``, so that no pair is shuffled.  POIs with no
+(``tessera.operators.density``); devices are counted near each POI
+(``tessera.operators.nearby``), so that no pair is shuffled.  POIs with no
 match are added back with a join on the POI side, which is small.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.density import counts_at_radii, counts_within
-from tessera.operators.proximity import pairs_by_centre
+from tessera.operators.nearby import visitors_within
 
 
 def poi_exposure(
@@ -29,9 +29,7 @@ def poi_exposure(
     """
     centres = pois.select("poi_id", "latitude", "longitude")
     if with_devices:
-        counts = pairs_by_centre(signals.select("device_id", "latitude", "longitude"), centres, radius_m).groupBy("home", "poi_id").agg(
-            F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count")
-        ).drop("home")
+        counts = visitors_within(signals, centres, radius_m)
     else:
         counts = counts_within(signals, centres, ["poi_id"], radius_m)
     out = pois.select("poi_id", *(keep or [])).join(counts, "poi_id", "left")
