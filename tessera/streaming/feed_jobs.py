@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.geohash import geohash
 from tessera.functions.timeparts import DAY_MS, HOUR_MS, floor_div, utc_date
 from tessera.functions.validity import ZERO_DEVICE_ID, signal_reject_reason, valid_signal
-from tessera.operators.proximity import radius_join
+from tessera.operators.nearby import visitors_within
 from tessera.operators.tracks import gap_sessions
 from tessera.plans.ingest import merge_into_store
 from tessera.session import checkpointed, work_dir
@@ -218,7 +218,7 @@ def start_poi_exposure(spark: SparkSession, source_dir: str, out: str, pois: Dat
     """Daily POI scores ``{out}/scores`` kept current as events arrive.
 
     Each batch logs its new distinct events, then rescores the touched
-    event days from the log (a tile-keyed join against the static POIs)
+    event days from the log (counted near each of the static POIs)
     and rewrites those days of the scores table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -229,10 +229,7 @@ def start_poi_exposure(spark: SparkSession, source_dir: str, out: str, pois: Dat
         if not touched:
             return
         log = spark.read.parquet(f"{out}/events").where(F.col("_day").isin(touched))
-        pairs = radius_join(log, pois, radius_m)
-        scores = pairs.groupBy("_day", "poi_id").agg(
-            F.count(F.lit(1)).alias("signal_count"), F.countDistinct("device_id").alias("device_count")
-        )
+        scores = visitors_within(log, pois, radius_m, "_day")
         E.append_version(scores, f"{out}/scores", "_day", batch_id)
 
     return _start(E.read_feed_stream(spark, source_dir, glob, max_files_per_trigger), handle, out, available_now)
