@@ -122,6 +122,30 @@ def test_avro_tree_round_trip(spark, scratch):
     assert sorted((r.lat, r.lon) for r in read_avro_points(spark, f"{scratch}/avro").collect()) == [(1.0, 2.0), (3.0, 4.0), (5.0, 6.0)]
 
 
+def test_avro_folders_are_written_alike_by_tasks_and_by_spark(spark, scratch):
+    from tessera.sinks.avro import FOLDER_KEYS, _read_with_spark, _write_with_spark
+
+    # Made-up points: one crowded tile and hour, which spans several batches, and many with one point.
+    crowd = spark.range(25_000).selectExpr("id / 1000D AS lat", "-id / 500D AS lon", "'u4pruyd' AS geo_hash", "'26' AS yy", "'03.01.08' AS mdh")
+    few = spark.range(60).selectExpr("0D AS lat", "double(id) AS lon", "format_string('%07d', id % 20) AS geo_hash", "'25' AS yy", "format_string('12.31.%02d', id % 24) AS mdh")
+    points = crowd.unionByName(few)
+    write_avro_tiles(points, f"{scratch}/tasks")
+    _write_with_spark(points.repartition(8, *FOLDER_KEYS), f"{scratch}/spark")
+
+    def folders(root):
+        return {os.path.relpath(at, root): len([n for n in names if n.endswith(".avro")]) for at, _, names in os.walk(root) if at != root}
+
+    assert folders(f"{scratch}/tasks") == folders(f"{scratch}/spark")
+    want = sorted(tuple(r) for r in points.select("lat", "lon", *FOLDER_KEYS).collect())
+    for written in ("tasks", "spark"):
+        assert sorted(tuple(r) for r in read_avro_tiles(spark, f"{scratch}/{written}").collect()) == want
+    assert sorted(tuple(r) for r in _read_with_spark(spark, f"{scratch}/tasks").collect()) == want
+    # Hadoop's local file system leaves a checksum file for each file of its own, and starts processes for both.
+    assert not [n for at, _, names in os.walk(f"{scratch}/tasks") for n in names if n.endswith(".crc") and at != f"{scratch}/tasks"]
+    with pytest.raises(Exception):
+        write_avro_tiles(points, f"{scratch}/tasks")
+
+
 def test_unify_sources_counts(spark, sf001):
     u = I.unify_signal_sources(spark, sf001)
     counts = {r.source: r["count"] for r in u.groupBy("source").count().collect()}
