@@ -218,12 +218,14 @@ def hourly_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str |
     """Rewrite the hourly store with the UTC hour as its last partition level,
     and list what each hour holds.
 
-    Spark keeps the rows of a folder in one task unless they are many, so a
-    folder gets one file and not one from every task.
+    The tile prefix has one letter here: an hour is a small part of a day, and
+    longer prefixes would give folders of a few rows each.  A task writes hours
+    that follow one another, each into one file.
     """
     out = _out(spark, out_dir, "hourly_partitioned_store")
-    stored = load_table(spark, data_dir, "hourly_positions").select(*S.HOURLY_COLUMNS)
-    S.write_partitioned(stored, f"{out}/store", ["geo_hash", "utc_timestamp", "device_id"], few_files=True, keys=[*S.PARTITION_KEYS, "hour"])
+    stored = S.with_tile_prefix(load_table(spark, data_dir, "hourly_positions").select(*S.HOURLY_COLUMNS), 1)
+    order = ["geo_hash", "utc_timestamp", "device_id"]
+    S.write_partitioned(stored, f"{out}/store", order, keys=[*S.PARTITION_KEYS, "hour"], whole_folders=True)
     return S.read_hourly_store(spark, f"{out}/store").groupBy("year", "month", "day", "hour").agg(
         F.count(F.lit(1)).alias("positions"), F.countDistinct("device_id").alias("devices"), F.countDistinct("geo_hash").alias("tiles"),
         F.min("utc_timestamp").alias("first_ms"), F.max("utc_timestamp").alias("last_ms"),

@@ -52,3 +52,15 @@ def test_one_hour_of_the_store_alone(spark, sf001, scratch):
     assert alone.count() == row.positions and alone.select("device_id").distinct().count() == row.devices
     folders = [names for d, _, names in os.walk(store) if "hour=" in d]
     assert all(sum(n.endswith(".parquet") for n in names) == 1 for names in folders)
+
+
+def test_an_hour_is_not_cut_into_folders_of_a_few_rows(spark, scratch):
+    # Made-up positions: 40 tiles with different longer prefixes, all seen in each of three hours.
+    rows = spark.range(120).selectExpr(
+        "concat('u', lpad(id % 40, 2, '0'), 'pruy') AS geo_hash", "2026 AS year", "3 AS month", "1 AS day", "int(id % 3) AS hour", "string(id) AS device_id",
+        "id AS utc_timestamp", "1D AS latitude", "2D AS longitude", "concat('u', lpad(id % 40, 2, '0')) AS tile_prefix",
+    )
+    rows.write.parquet(f"{scratch}/in/hourly_positions.parquet")
+    found = ingest.hourly_partitioned_store(spark, f"{scratch}/in", out_dir=f"{scratch}/out").collect()
+    assert sorted((r.hour, r.positions, r.tiles) for r in found) == [(0, 40, 40), (1, 40, 40), (2, 40, 40)]
+    assert len([d for d, _, _ in os.walk(f"{scratch}/out") if "hour=" in os.path.basename(d)]) == 3
