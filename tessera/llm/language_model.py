@@ -60,6 +60,19 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), np.insert(groups, words.bounds[1:], 0), np.diff(words.bounds) + 1
 
 
+def packed_numbers(numbers: np.ndarray, below: int) -> bytes:
+    """Numbers from 0 to ``below`` - 1, in no more bytes each than the largest needs."""
+    width = max(1, -(-(below - 1).bit_length() // 8))
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].tobytes()
+
+
+def unpacked_numbers(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``packed_numbers`` packed."""
+    numbers = np.zeros((count, 4), dtype=np.uint8)
+    numbers[:, :len(data) // max(count, 1)] = np.frombuffer(data, dtype=np.uint8).reshape(count, -1)
+    return numbers.view("<u4").ravel()
+
+
 def tokenised_blocks(docs: DataFrame, parts: int) -> DataFrame:
     """Blocks of documents as numbers into the block's own sorted vocabulary,
     with each token's count in the block's training documents.
@@ -71,11 +84,19 @@ def tokenised_blocks(docs: DataFrame, parts: int) -> DataFrame:
         ids = [i for p in pieces for i in p[0]]
         lengths = np.concatenate([p[3] for p in pieces])
         held = np.array([zlib.crc32(b"" if i is None else str(i).encode()) % parts == 0 for i in ids])
-        hashes, first, tokens = np.unique(np.concatenate([p[1] for p in pieces]), return_index=True, return_inverse=True)
-        groups = np.concatenate([p[2] for p in pieces])[first]
+        words = pa.array(np.concatenate([p[1] for p in pieces])).dictionary_encode()
+        seen = words.dictionary.to_numpy()
+        order = np.argsort(seen)
+        hashes, place, groups = seen[order], np.empty(len(seen), dtype=np.int64), np.empty(len(seen), dtype=np.uint8)
+        place[order] = np.arange(len(seen))
+        tokens = place[words.indices.to_numpy()]
+        groups[tokens] = np.concatenate([p[2] for p in pieces])
         counts = np.bincount(tokens[~np.repeat(held, lengths)], minlength=len(hashes))
-        packed = (held, lengths.astype("<u4"), tokens.astype("<u4"), hashes, counts.astype("<u4"), groups)
-        columns = [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in packed)]
+        packed = (
+            held.tobytes(), lengths.astype("<u4").tobytes(), packed_numbers(tokens, len(hashes)), hashes.tobytes(),
+            packed_numbers(counts, int(counts.max()) + 1), groups.tobytes(),
+        )
+        columns = [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), *(pa.array([x], pa.binary()) for x in packed)]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in BLOCKS.split(", ")])
 
     def run(batches):
@@ -101,7 +122,7 @@ def block_tokens(blocks: DataFrame) -> DataFrame:
                 hashes = np.frombuffer(row["hashes"], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes), pa.array(np.full(len(hashes), row["block"])),
-                     pa.array(np.frombuffer(row["counts"], dtype="<u4").astype(np.int64)),
+                     pa.array(unpacked_numbers(row["counts"], len(hashes)).astype(np.int64)),
                      pa.array(np.frombuffer(row["groups"], dtype=np.uint8).astype(np.int32))],
                     ["hash", "block", "count", "grp"],
                 )
@@ -174,9 +195,10 @@ def train_network(model: CorpusModel, blocks: DataFrame) -> None:
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = batch.slice(i, 1).to_pylist()[0]
-                    learnt = ~np.repeat(np.frombuffer(row["held_out"], dtype=bool), np.frombuffer(row["lengths"], dtype="<u4"))
+                    lengths = np.frombuffer(row["lengths"], dtype="<u4")
+                    learnt = ~np.repeat(np.frombuffer(row["held_out"], dtype=bool), lengths)
                     symbols = m.symbols_of(np.frombuffer(row["hashes"], dtype=np.uint64), np.frombuffer(row["groups"], dtype=np.uint8))
-                    tokens = symbols[np.frombuffer(row["tokens"], dtype="<u4")[learnt]]
+                    tokens = symbols[unpacked_numbers(row["tokens"], int(lengths.sum()))[learnt]]
                     network.train(np.concatenate(([0], tokens)), *rates)
                     trained += len(tokens)
             return total([(trained, trained * network.packed().astype(np.float64))] if trained else [])
@@ -210,7 +232,7 @@ def document_scores(docs: DataFrame, parts: int = 10) -> DataFrame:
         c = np.zeros(len(hashes))
         c[np.searchsorted(hashes, known.column("hash").to_numpy().view(np.uint64))] = known.column("count").to_numpy()
         lengths = np.frombuffer(row["lengths"], dtype="<u4").astype(np.int64)
-        tokens = np.frombuffer(row["tokens"], dtype="<u4")
+        tokens = unpacked_numbers(row["tokens"], int(lengths.sum()))
         starts = np.cumsum(lengths) - lengths
         base = np.log10((c + SMOOTHING) / (m.total + SMOOTHING * (m.distinct + 1)))
         groups = np.frombuffer(row["groups"], dtype=np.uint8)
@@ -225,7 +247,7 @@ def document_scores(docs: DataFrame, parts: int = 10) -> DataFrame:
         ]
         return pa.Table.from_arrays(columns, [c.split()[0] for c in LIKELIHOODS.split(", ")])
 
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, LIKELIHOODS)
+    return blocks.drop("counts").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, LIKELIHOODS)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,3 +167,10 @@ def test_language_model_learns_word_order_from_long_texts(spark):
     got = language_model.document_scores(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     held_out = [r for r in got if r.held_out]
     assert held_out and sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
+
+
+def test_token_numbers_take_no_more_bytes_than_they_need():
+    for below, width in ((1, 1), (256, 1), (257, 2), (500_000, 3), (1 << 24, 3), ((1 << 24) + 1, 4)):
+        numbers = np.array([0, below // 2, below - 1])
+        packed = language_model.packed_numbers(numbers, below)
+        assert len(packed) == 3 * width and language_model.unpacked_numbers(packed, 3).tolist() == numbers.tolist()
